@@ -20,15 +20,21 @@ from pyspark.sql import functions as F
 _PART_SHIFT = 1 << 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
-def ranked(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Rows of ``df`` (non-null ``value``) with ``rank``, 0-based within each key group by value."""
-    keys = list(keys)
-    base = df.select(*keys, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
-    order = keys + ["_v"]
+def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                carry: Sequence[str] = ()) -> DataFrame:
+    """Rows with ``rank``: 0-based position within each key group by ``order`` (ascending).
+
+    Ranks come from a range-partitioned sort plus a per-(group, partition)
+    offset table, so no group is ever gathered into one task.
+    """
+    keys, order = list(keys), list(order)
+    cols = list(dict.fromkeys(keys + order + list(carry)))
+    base = df.select(*cols)
+    by = keys + order
     # An explicit partition count keeps adaptive execution from re-cutting the
     # ranges differently for the two readers of this exchange.
     n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sorted_rows = base.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+    sorted_rows = base.repartitionByRange(n_parts, *by).sortWithinPartitions(*by)
     with_pos = sorted_rows.withColumn("_pid", F.spark_partition_id()) \
         .withColumn("_local", F.monotonically_increasing_id() - F.col("_pid").cast("long") * _PART_SHIFT)
     spans = with_pos.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_c"),
@@ -38,8 +44,12 @@ def ranked(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     # spans holds one row per (group, partition); adaptive execution broadcasts it by its measured size
     spans = spans.select(*keys, "_pid", "_offset", "_first")
     out = with_pos.join(spans, keys + ["_pid"])
-    return out.select(*keys, F.col("_v").alias(value),
-                      (F.col("_offset") + F.col("_local") - F.col("_first")).alias("rank"))
+    return out.select(*cols, (F.col("_offset") + F.col("_local") - F.col("_first")).alias("rank"))
+
+
+def ranked(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Rows of ``df`` (non-null ``value``) with ``rank``, 0-based within each key group by value."""
+    return rank_within(df.filter(F.col(value).isNotNull()), keys, [value])
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
