@@ -95,7 +95,12 @@ def ingest(readings: DataFrame, stations: DataFrame, out: str) -> DataFrame:
     classified = classify_readings(readings, stations)
     bad = classified.filter(F.col("reason").isNotNull())
     write_parquet(bad, f"{out}/quarantine")
-    clean = pick_winners(classified.filter(F.col("reason").isNull()))
+    # Range-partitioning on the reading key, time first, satisfies the grouping
+    # (no second shuffle) and gives each task a contiguous stretch of time, so a
+    # task writes into few month folders and files stay few and large.
+    good = classified.filter(F.col("reason").isNull()).repartitionByRange(
+        "measured_at", "station_code", "parameter")
+    clean = pick_winners(good)
     written = write_parquet(_with_year_month(clean), f"{out}/clean", partition_by=["year", "month"])
     return written.select(*CLEAN_COLUMNS)
 

@@ -89,8 +89,10 @@ def term_counts(docs: DataFrame) -> DataFrame:
     return terms.groupBy("review_id", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def vocabulary_frame(docs: DataFrame, tf: DataFrame, max_terms: int = 1000, max_df: float = 0.5) -> DataFrame:
-    n_docs = docs.count()
+def vocabulary_frame(docs: DataFrame, tf: DataFrame, max_terms: int = 1000, max_df: float = 0.5,
+                     n_docs: int | None = None) -> DataFrame:
+    if n_docs is None:
+        n_docs = docs.count()
     stats = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("n"))
     kept = stats.filter(F.col("df") <= F.lit(max_df * n_docs))
     top = kept.orderBy(F.desc("n"), "term").limit(max_terms)
@@ -103,14 +105,21 @@ def review_vocabulary(spark: SparkSession, root: str, max_terms: int = 1000) ->
     return vocabulary_frame(docs, term_counts(docs), max_terms).select("term", "df", "n", "rank")
 
 
+def weights_frame(tf: DataFrame, vocab: DataFrame, n_docs: int) -> DataFrame:
+    """Unit-length TF-IDF weights of the terms in ``vocab`` (columns term, df; at most the
+    vocabulary cap, so it is broadcast). Any further vocabulary columns are carried along."""
+    idf = F.log((F.lit(1.0 + n_docs)) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
+    extra = [c for c in vocab.columns if c not in ("term", "df")]
+    raw = tf.join(F.broadcast(vocab), "term").select("review_id", "term", *extra, (F.col("tf") * idf).alias("x"))
+    norm = F.sqrt(F.sum(F.col("x") * F.col("x")).over(Window.partitionBy("review_id")))
+    return raw.select("review_id", "term", *extra, (F.col("x") / norm).alias("weight"))
+
+
 def tfidf_frame(docs: DataFrame, max_terms: int = 1000) -> DataFrame:
     tf = term_counts(docs)
     n_docs = docs.count()
-    vocab = vocabulary_frame(docs, tf, max_terms).select("term", "df")
-    idf = F.log((F.lit(1.0 + n_docs)) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
-    raw = tf.join(F.broadcast(vocab), "term").select("review_id", "term", (F.col("tf") * idf).alias("x"))
-    norm = F.sqrt(F.sum(F.col("x") * F.col("x")).over(Window.partitionBy("review_id")))
-    return raw.select("review_id", "term", (F.col("x") / norm).alias("weight"))
+    vocab = vocabulary_frame(docs, tf, max_terms, n_docs=n_docs).select("term", "df")
+    return weights_frame(tf, vocab, n_docs)
 
 
 def review_tfidf(spark: SparkSession, root: str, max_terms: int = 1000) -> DataFrame:
@@ -120,39 +129,54 @@ def review_tfidf(spark: SparkSession, root: str, max_terms: int = 1000) -> DataF
 
 # --------------------------------------------------------------------------- topics
 
-def svd_topics(tfidf: DataFrame, k: int = 21):
-    """(singular values, terms, V) of the uncentred document-by-term matrix, top ``k``."""
+def svd_topics(tfidf: DataFrame, k: int = 21, terms: Sequence[str] | None = None):
+    """(singular values, terms, V) of the uncentred document-by-term matrix, top ``k``.
+
+    ``terms`` lists the matrix columns when the caller already holds the vocabulary;
+    otherwise it is read from ``tfidf`` (one extra pass).
+    """
     from pyspark.ml.linalg import SparseVector
     from pyspark.mllib.linalg import Vectors as MLlibVectors
     from pyspark.mllib.linalg.distributed import RowMatrix
 
-    terms = [r["term"] for r in tfidf.select("term").distinct().orderBy("term").collect()]
+    if terms is None:
+        terms = [r["term"] for r in tfidf.select("term").distinct().orderBy("term").collect()]
+    terms = sorted(terms)
     if not terms:
         return [], terms, None
-    index = {t: i for i, t in enumerate(terms)}
     spark = tfidf.sparkSession
-    idx = spark.createDataFrame([(t, i) for t, i in index.items()], "term string, j int")
+    idx = spark.createDataFrame(list(enumerate(terms)), "j int, term string")
     rows = tfidf.join(F.broadcast(idx), "term").groupBy("review_id").agg(
         F.array_sort(F.collect_list(F.struct("j", "weight"))).alias("e"))
     d = len(terms)
-    vectors = rows.rdd.map(lambda r: MLlibVectors.fromML(
+    vectors = rows.select("e").rdd.map(lambda r: MLlibVectors.fromML(
         SparseVector(d, [e["j"] for e in r["e"]], [e["weight"] for e in r["e"]])))
     # One tree-aggregated pass builds the d x d Gramian (d <= vocabulary cap);
     # its eigen-decomposition on the driver gives the singular values and V.
-    gram = RowMatrix(vectors).computeGramianMatrix().toArray()
+    # Giving the column count spares RowMatrix a pass to find it.
+    gram = RowMatrix(vectors, numCols=d).computeGramianMatrix().toArray()
     evals, evecs = np.linalg.eigh(gram)
     order = np.argsort(evals)[::-1][:k]
     s = [float(math.sqrt(max(evals[i], 0.0))) for i in order]
     return s, terms, evecs[:, order]
 
 
-def _tfidf(spark: SparkSession, root: str) -> DataFrame:
-    return tfidf_frame(stopwords_frame(_reviews(spark, root)))
+def _topic_svd(spark: SparkSession, root: str, k: int, max_terms: int = 1000):
+    """SVD of the review TF-IDF matrix; the vocabulary (at most ``max_terms`` rows) is
+    computed once and reused for the weights and the matrix columns."""
+    docs = stopwords_frame(_reviews(spark, root))
+    tf = term_counts(docs)
+    n_docs = docs.count()
+    vocab_rows = vocabulary_frame(docs, tf, max_terms, n_docs=n_docs).select("term", "df").collect()
+    if not vocab_rows:
+        return [], [], None
+    vocab = spark.createDataFrame([(r["term"], r["df"]) for r in vocab_rows], "term string, df long")
+    return svd_topics(weights_frame(tf, vocab, n_docs), k, [r["term"] for r in vocab_rows])
 
 
 def lsa_topics(spark: SparkSession, root: str, k: int = 21) -> DataFrame:
     """The ``k`` largest singular values of the review TF-IDF matrix."""
-    s, _, _ = svd_topics(_tfidf(spark, root), k)
+    s, _, _ = _topic_svd(spark, root, k)
     rows = [(i + 1, v) for i, v in enumerate(s) if v > 1e-9 * (s[0] if s else 1)]
     return spark.createDataFrame(rows, "topic int, singular_value double")
 
@@ -173,14 +197,14 @@ def topic_term_rows(s, terms, V, n: int = 7):
 def topic_terms(spark: SparkSession, root: str, k: int = 21, n: int = 7) -> DataFrame:
     """The ``n`` terms with the largest signed loading per topic (each topic's sign fixed
     so its largest-magnitude loading is positive)."""
-    s, terms, V = svd_topics(_tfidf(spark, root), k)
+    s, terms, V = _topic_svd(spark, root, k)
     rows = [(t, r, term, load) for t, _, r, term, load in topic_term_rows(s, terms, V, n)]
     return spark.createDataFrame(rows, "topic int, rank int, term string, loading double")
 
 
 def review_topics(spark: SparkSession, root: str, k: int = 21, n: int = 7) -> DataFrame:
     """Whole text job: clean, vocabulary, TF-IDF, topics and their top terms."""
-    s, terms, V = svd_topics(_tfidf(spark, root), k)
+    s, terms, V = _topic_svd(spark, root, k)
     return spark.createDataFrame(topic_term_rows(s, terms, V, n),
                                  "topic int, singular_value double, rank int, term string, loading double")
 
