@@ -229,21 +229,19 @@ def enriched_readings(spark: SparkSession, root: str, out: str | None = None) ->
 def monthly_zone_grid_frame(enriched: DataFrame, boroughs: DataFrame) -> DataFrame:
     """Mean per month, parameter and borough over every month in range; empty cells are 0.
 
-    Only the first and last month reach the driver; the grid is generated by
-    exploding literal month and parameter lists against the borough table.
+    The readings are aggregated once, to one row per cell. The first and last
+    month are scalar subqueries over that small table, so nothing returns to
+    the driver; the grid explodes the month range and the literal parameter
+    list against the borough table and left-joins the means.
     """
-    bounds = enriched.agg(F.min("measured_at").alias("lo"), F.max("measured_at").alias("hi")).first()
     means = enriched.groupBy("year", "month", "parameter", "borough_id").agg(
         F.avg("value").alias("mean_value"))
-    if bounds["lo"] is None:
-        return means.select("year", "month", "parameter", "borough_id",
-                            F.col("mean_value").cast("double"))
-    lo = bounds["lo"].year * 12 + bounds["lo"].month - 1
-    hi = bounds["hi"].year * 12 + bounds["hi"].month - 1
-    months = F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("m")
+    month_index = F.col("year") * 12 + F.col("month") - 1
+    lo = means.select(F.min(month_index)).scalar()
+    hi = means.select(F.max(month_index)).scalar()
     grid = boroughs.select("borough_id",
                            F.explode(F.array(*[F.lit(p) for p, _ in POLLUTANTS])).alias("parameter"))
-    grid = grid.select("borough_id", "parameter", months)
+    grid = grid.select("borough_id", "parameter", F.explode(F.sequence(lo, hi)).alias("m"))
     grid = grid.select((F.floor(F.col("m") / 12)).cast("int").alias("year"),
                        (F.col("m") % 12 + 1).cast("int").alias("month"), "parameter", "borough_id")
     joined = grid.join(means, ["year", "month", "parameter", "borough_id"], "left")
