@@ -2,7 +2,10 @@
 
 All columns of a table are profiled in one aggregation pass. NaN counts as
 missing in floating columns. The approximate variant swaps exact distinct
-counts (a shuffle of every distinct value) for HyperLogLog++ sketches.
+counts (a shuffle of every distinct value) for HyperLogLog++ sketches: each
+row is unpivoted into one hashed cell per column and the cells are grouped
+by column, so each task ships one small sketch per column and the
+aggregation buffer stays one sketch wide however many columns a table has.
 """
 
 from __future__ import annotations
@@ -26,28 +29,53 @@ def _present(df: DataFrame, name: str) -> Column:
 
 
 def profile_frame(df: DataFrame, table_name: str, exact: bool = True, rsd: float = 0.01) -> DataFrame:
+    if not exact:
+        return approx_profile_frame(df, table_name, rsd)
     cols = df.columns
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, name in enumerate(cols):
         v = _present(df, name)
         aggs.append(F.count(v).alias(f"_nn{i}"))
-        if exact:
-            aggs.append(F.count_distinct(v).alias(f"_d{i}"))
-        else:
-            aggs.append(F.approx_count_distinct(v, rsd).alias(f"_d{i}"))
+        aggs.append(F.count_distinct(v).alias(f"_d{i}"))
     agg = df.agg(*aggs)
     entries = []
     for i, name in enumerate(cols):
-        nulls = F.col("_rows") - F.col(f"_nn{i}")
-        entries.append(F.struct(
-            F.lit(name).alias("column_name"), F.lit(df.schema[name].dataType.simpleString()).alias("data_type"),
-            nulls.alias("n_nulls"),
-            (F.col(f"_d{i}") + F.when(nulls > 0, 1).otherwise(0)).cast("long").alias("n_distinct")))
+        entries.append(F.struct(F.lit(i).alias("i"), (F.col("_rows") - F.col(f"_nn{i}")).alias("n_nulls"),
+                                F.col(f"_d{i}").alias("d")))
     out = agg.select(F.col("_rows").alias("n_rows"), F.inline(F.array(*entries)))
+    return _finish(df, table_name, out)
+
+
+def approx_profile_frame(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
+    cells = []
+    for i, name in enumerate(df.columns):
+        v = _present(df, name)
+        if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
+            v = F.when(v == 0, F.lit(0.0).cast(df.schema[name].dataType)).otherwise(v)
+        cells.append(F.struct(F.lit(i).alias("i"), F.when(v.isNotNull(), F.xxhash64(v)).alias("h")))
+    long = df.select(F.inline(F.array(*cells)))
+    stats = long.groupBy("i").agg(F.count(F.lit(1)).alias("n_rows"),
+                                  (F.count(F.lit(1)) - F.count("h")).alias("n_nulls"),
+                                  F.approx_count_distinct("h", rsd).alias("d"))
+    # One row per column even for an empty table; the column list is the schema.
+    columns = df.sparkSession.range(len(df.columns)).select(F.col("id").cast("int").alias("i"))
+    out = columns.join(F.broadcast(stats), "i", "left").select(
+        F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "i",
+        F.coalesce("n_nulls", F.lit(0)).alias("n_nulls"), F.coalesce("d", F.lit(0)).alias("d"))
+    return _finish(df, table_name, out)
+
+
+def _finish(df: DataFrame, table_name: str, out: DataFrame) -> DataFrame:
+    """Name the column of each (n_rows, i, n_nulls, d) row; a null counts as one distinct value."""
+    names = F.array(*[F.lit(n) for n in df.columns])
+    types = F.array(*[F.lit(f.dataType.simpleString()) for f in df.schema.fields])
     completeness = F.round(F.try_divide((F.col("n_rows") - F.col("n_nulls")) * 100.0, F.col("n_rows")), 2)
-    return out.select(F.lit(table_name).alias("table_name"), "column_name", "data_type", "n_rows",
+    return out.select(F.lit(table_name).alias("table_name"),
+                      F.element_at(names, F.col("i") + 1).alias("column_name"),
+                      F.element_at(types, F.col("i") + 1).alias("data_type"),
+                      F.col("n_rows").cast("long").alias("n_rows"),
                       F.col("n_nulls").cast("long").alias("n_nulls"), completeness.alias("completeness"),
-                      "n_distinct")
+                      (F.col("d") + F.when(F.col("n_nulls") > 0, 1).otherwise(0)).cast("long").alias("n_distinct"))
 
 
 def _profile_tables(spark: SparkSession, root: str, tables: Sequence[str], exact: bool) -> DataFrame:
