@@ -44,6 +44,26 @@ PROFILE_FEATURES = [f"n_{k}" for k in FACILITY_KINDS] + ["has_station"]
 READING_KEY = ["station_code", "parameter", "measured_at"]
 CLEAN_COLUMNS = ["measured_at", "station_code", "parameter", "unit", "value", "loaded_at"]
 
+# The clean readings as plain SQL over the tables `readings` and `stations`,
+# a statement of what the ingest keeps, used to check it.
+CLEAN_READINGS_SQL = """
+WITH known AS (
+    SELECT DISTINCT upper(trim(station_code)) AS station_code FROM stations
+), good AS (
+    SELECT r.measured_at, upper(trim(r.station_code)) AS station_code, r.parameter, r.unit,
+           r.value, r.loaded_at
+    FROM readings r
+    JOIN known k ON upper(trim(r.station_code)) = k.station_code
+    WHERE r.value IS NOT NULL AND NOT isnan(r.value) AND r.value >= 0
+), ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY station_code, parameter, measured_at
+        ORDER BY loaded_at DESC NULLS LAST, value DESC, unit DESC NULLS LAST) AS pick
+    FROM good
+)
+SELECT measured_at, station_code, parameter, unit, value, loaded_at FROM ranked WHERE pick = 1
+"""
+
 
 # --------------------------------------------------------------------------- ingest
 

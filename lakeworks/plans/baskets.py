@@ -19,6 +19,58 @@ from lakeworks.sources.tables import read_table
 DATE_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{4})$"
 SWEEP_THRESHOLDS = [0.1, 0.01, 0.05, 0.08]
 
+# Baskets and their summaries in plain SQL over the table `purchases`: a
+# statement of what the basket jobs return, used to check them.
+BASKETS_SQL = """
+WITH parts AS (
+    SELECT member_number, lower(trim(item_description)) AS item,
+           regexp_extract(date, '^(\\d{1,2})-(\\d{1,2})-(\\d{4})$', 1) AS d,
+           regexp_extract(date, '^(\\d{1,2})-(\\d{1,2})-(\\d{4})$', 2) AS m,
+           regexp_extract(date, '^(\\d{1,2})-(\\d{1,2})-(\\d{4})$', 3) AS y
+    FROM purchases
+), dated AS (
+    SELECT member_number, item,
+           CASE WHEN y <> '' THEN try_cast(y || '-' || lpad(m, 2, '0') || '-' || lpad(d, 2, '0') AS DATE)
+           END AS basket_date
+    FROM parts
+)
+SELECT member_number, basket_date, list_sort(list(DISTINCT item)) AS items,
+       CAST(count(DISTINCT item) AS INTEGER) AS n_items
+FROM dated WHERE basket_date IS NOT NULL AND item IS NOT NULL
+GROUP BY member_number, basket_date
+"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+WITH baskets AS ({BASKETS_SQL})
+SELECT n_items, count(*) AS n_baskets FROM baskets GROUP BY n_items
+"""
+
+ITEM_SUPPORT_SQL = f"""
+WITH baskets AS ({BASKETS_SQL}),
+counts AS (
+    SELECT item, count(*) AS n_baskets, count(*) / (SELECT count(*) FROM baskets) AS support
+    FROM (SELECT unnest(items) AS item FROM baskets) GROUP BY item
+)
+SELECT item, n_baskets, support,
+       CAST(row_number() OVER (ORDER BY support DESC, item) AS INTEGER) AS rank
+FROM counts WHERE support >= 0.01
+"""
+
+TOP_ITEMS_SQL = """
+WITH counts AS (
+    SELECT lower(trim(item_description)) AS item, count(*) AS n_lines
+    FROM purchases WHERE item_description IS NOT NULL GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY n_lines DESC, item) AS INTEGER) AS rank, item, n_lines
+FROM counts ORDER BY n_lines DESC, item LIMIT 10
+"""
+
+LONGEST_BASKET_SQL = f"""
+WITH baskets AS ({BASKETS_SQL})
+SELECT member_number, basket_date, items, n_items FROM baskets
+ORDER BY n_items DESC, member_number, basket_date LIMIT 1
+"""
+
 
 def parse_day_month_year(text) -> "F.Column":
     """A real calendar date from 'd-m-yyyy' text (1-2 digit day and month), else null."""

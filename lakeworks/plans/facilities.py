@@ -10,6 +10,14 @@ from lakeworks.functions.geo import hex_axial, local_xy, parse_lat_lon
 from lakeworks.plans.air_quality import facility_boroughs
 from lakeworks.sources.tables import read_table
 
+# Facility counts per kind in plain SQL over `facilities`, used to check the job.
+FACILITY_KIND_COUNTS_SQL = """
+WITH counts AS (
+    SELECT kind, count(DISTINCT facility_id) AS n FROM facilities WHERE kind IS NOT NULL GROUP BY kind
+)
+SELECT kind, n, CAST(row_number() OVER (ORDER BY n DESC, kind) AS INTEGER) AS rank FROM counts
+"""
+
 
 def geo_points_frame(facilities: DataFrame) -> DataFrame:
     pts = facilities.select("facility_id", parse_lat_lon(F.col("geo_point")).alias("p")) \
@@ -71,8 +79,8 @@ def green_area_extents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kind_counts_frame(facilities: DataFrame) -> DataFrame:
-    counts = facilities.dropDuplicates(["facility_id"]).filter(F.col("kind").isNotNull()) \
-        .groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
+    counts = facilities.filter(F.col("kind").isNotNull()) \
+        .groupBy("kind").agg(F.count_distinct("facility_id").alias("n"))
     # One row per kind after the aggregate: a global order over a handful of rows.
     w = Window.orderBy(F.desc("n"), "kind")
     return counts.withColumn("rank", F.row_number().over(w))

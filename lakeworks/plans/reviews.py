@@ -22,6 +22,12 @@ from lakeworks.functions.text import (ENGLISH_STOP_WORDS, clean_words, vocabular
                                       without_words, word_tokens)
 from lakeworks.sources.tables import read_table
 
+# The class dictionary in plain SQL over `reviews`, used to check class_codes.
+CLASS_CODES_SQL = """
+WITH names AS (SELECT DISTINCT trim(class_name) AS class_name FROM reviews WHERE class_name IS NOT NULL)
+SELECT class_name, CAST(row_number() OVER (ORDER BY class_name) - 1 AS INTEGER) AS code FROM names
+"""
+
 
 def _reviews(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "reviews").select("review_id", "review_text", "class_name")

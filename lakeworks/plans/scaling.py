@@ -17,6 +17,28 @@ from lakeworks.operators.stats import pearson
 from lakeworks.session import broadcast_if_small
 from lakeworks.sources.tables import read_table
 
+# Series moments and the speed-up table in plain SQL over `timing_runs`: a
+# statement of what the jobs return, used to check them.
+SERIES_MOMENTS_SQL = """
+SELECT experiment, count(*) AS n, avg(processors) AS mean_x, var_pop(processors) AS var_x,
+       avg(seconds) AS mean_y, var_pop(seconds) AS var_y
+FROM timing_runs WHERE seconds IS NOT NULL GROUP BY experiment
+"""
+
+SCALING_METRICS_SQL = """
+WITH settings AS (
+    SELECT experiment, processors, avg(seconds) AS seconds
+    FROM timing_runs WHERE seconds IS NOT NULL GROUP BY experiment, processors
+), base AS (
+    SELECT experiment, arg_min(processors, processors) AS base_processors,
+           arg_min(seconds, processors) AS tb
+    FROM settings GROUP BY experiment
+)
+SELECT s.experiment, s.processors, s.seconds, b.base_processors, b.tb / s.seconds AS speed_up,
+       b.tb / s.seconds / s.processors AS efficiency, s.processors * s.seconds AS cost
+FROM settings s JOIN base b USING (experiment)
+"""
+
 
 def _points(runs: DataFrame) -> DataFrame:
     return runs.filter(F.col("seconds").isNotNull()).select(

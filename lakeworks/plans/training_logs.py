@@ -11,6 +11,27 @@ from pyspark.sql import functions as F
 
 from lakeworks.sources.tables import read_table
 
+# Per-epoch metrics and clip balance in plain SQL over `epoch_logits` and
+# `clips`: a statement of what the jobs return, used to check them.
+LOGIT_METRICS_SQL = """
+WITH scored AS (
+    SELECT model, epoch, split, label, logits, list_max(logits) AS m FROM epoch_logits
+), rows AS (
+    SELECT model, epoch, split,
+           m + ln(list_sum(list_transform(logits, lambda v: exp(v - m)))) - logits[label + 1] AS ce,
+           CASE WHEN list_position(logits, m) - 1 = label THEN 1.0 ELSE 0.0 END AS correct
+    FROM scored
+)
+SELECT model, epoch, split, count(*) AS n_rows, 100 * avg(ce) AS loss, 100 * avg(correct) AS accuracy
+FROM rows GROUP BY model, epoch, split
+"""
+
+SPEAKER_CLASS_BALANCE_SQL = """
+SELECT split, speakers, count(*) AS n_clips,
+       count(*) / sum(count(*)) OVER (PARTITION BY split) AS share
+FROM clips GROUP BY split, speakers
+"""
+
 
 def log_sum_exp(logits: Column) -> Column:
     m = F.array_max(logits)
