@@ -64,6 +64,27 @@ WITH known AS (
 SELECT measured_at, station_code, parameter, unit, value, loaded_at FROM ranked WHERE pick = 1
 """
 
+# The index and band of every clean reading of the five indexed pollutants in plain SQL.
+AIR_QUALITY_INDEX_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}),
+scored AS (
+    SELECT measured_at, station_code, parameter, value,
+           CAST(trunc(CASE parameter
+               WHEN 'O3' THEN value * 100 / 0.11
+               WHEN 'CO' THEN value * 100 / 11
+               WHEN 'SO2' THEN value * 100 / 0.13
+               WHEN 'NO2' THEN value * 100 / 0.21
+               WHEN 'PM10' THEN CASE WHEN value <= 120 THEN value * 0.833
+                                     WHEN value <= 320 THEN value * 0.5 + 40
+                                     ELSE value * 0.625 END
+           END) AS BIGINT) AS imeca
+    FROM clean WHERE parameter IN ('O3', 'CO', 'SO2', 'NO2', 'PM10')
+)
+SELECT *, CASE WHEN imeca < 100 THEN 'Satisfactorio' WHEN imeca <= 200 THEN 'No Satisfactorio'
+               WHEN imeca <= 300 THEN 'Mala' ELSE 'Muy mala' END AS band
+FROM scored
+"""
+
 
 # --------------------------------------------------------------------------- ingest
 
