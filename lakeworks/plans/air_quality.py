@@ -64,6 +64,71 @@ WITH known AS (
 SELECT measured_at, station_code, parameter, unit, value, loaded_at FROM ranked WHERE pick = 1
 """
 
+# The match key of a borough name in SQL: trim, collapse blanks, lower-case,
+# fold accented vowels, then resolve the four known aliases.
+def _sql_name_key(x: str) -> str:
+    folded = f"translate(lower(regexp_replace(trim({x}), '\\s+', ' ', 'g')), 'áéíóúü', 'aeiouu')"
+    return (f"coalesce(CASE {folded} WHEN 'b. ocotlan' THEN 'bosque ocotlan' "
+            f"WHEN 'la magdalena tepic' THEN 'magdalena tepic' "
+            f"WHEN 'sta. ursula ñuu' THEN 'santa ursula ñuu' "
+            f"WHEN 'cuautli' THEN 'cuautli del rio' END, {folded})")
+
+
+# Station-to-borough map and the borough profile in plain SQL over `stations`,
+# `boroughs`, `facilities` and `readings`.
+STATION_ZONE_MAP_SQL = f"""
+WITH bk AS (SELECT borough_id, borough_name, {_sql_name_key("borough_name")} AS k FROM boroughs)
+SELECT s.station_code, b.borough_id, b.borough_name,
+       CASE WHEN b.borough_id IS NULL THEN 0 ELSE 1 END AS in_area
+FROM stations s LEFT JOIN bk b ON {_sql_name_key("s.borough")} = b.k
+"""
+
+_MARKER_SQL = "regexp_extract(address, '(?i)DELEGACION ([^,]*)', 1)"
+
+BOROUGH_PROFILE_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}),
+bk AS (SELECT borough_id, borough_name, {_sql_name_key("borough_name")} AS k FROM boroughs),
+zm AS (
+    SELECT DISTINCT upper(trim(s.station_code)) AS station_code, b.borough_id
+    FROM stations s JOIN bk b ON {_sql_name_key("s.borough")} = b.k
+),
+fac AS (
+    SELECT f.facility_id, f.kind, b.borough_id
+    FROM (SELECT DISTINCT facility_id, kind,
+                 coalesce(borough, CASE WHEN trim({_MARKER_SQL}) <> '' THEN {_MARKER_SQL} END) AS named
+          FROM facilities) f
+    JOIN bk b ON {_sql_name_key("f.named")} = b.k
+),
+counts AS (
+    SELECT borough_id,
+           count(DISTINCT facility_id) FILTER (WHERE kind = 'parking_meter') AS n_parking_meter,
+           count(DISTINCT facility_id) FILTER (WHERE kind = 'school_public') AS n_school_public,
+           count(DISTINCT facility_id) FILTER (WHERE kind = 'school_private') AS n_school_private,
+           count(DISTINCT facility_id) FILTER (WHERE kind = 'market') AS n_market,
+           count(DISTINCT facility_id) FILTER (WHERE kind = 'dump_site') AS n_dump_site,
+           count(DISTINCT facility_id) FILTER (WHERE kind = 'green_area') AS n_green_area,
+           count(DISTINCT facility_id) FILTER (WHERE kind = 'weather_station') AS n_weather_station
+    FROM fac GROUP BY borough_id
+),
+means AS (
+    SELECT zm.borough_id,
+           avg(value) FILTER (WHERE parameter = 'SO2') AS so2, avg(value) FILTER (WHERE parameter = 'NO2') AS no2,
+           avg(value) FILTER (WHERE parameter = 'CO') AS co, avg(value) FILTER (WHERE parameter = 'O3') AS o3,
+           avg(value) FILTER (WHERE parameter = 'PM10') AS pm10,
+           avg(value) FILTER (WHERE parameter = 'PM2.5') AS pm25, avg(value) FILTER (WHERE parameter = 'NO') AS no
+    FROM clean JOIN zm USING (station_code) GROUP BY zm.borough_id
+)
+SELECT b.borough_id, b.borough_name,
+       coalesce(c.n_parking_meter, 0) AS n_parking_meter, coalesce(c.n_school_public, 0) AS n_school_public,
+       coalesce(c.n_school_private, 0) AS n_school_private, coalesce(c.n_market, 0) AS n_market,
+       coalesce(c.n_dump_site, 0) AS n_dump_site, coalesce(c.n_green_area, 0) AS n_green_area,
+       coalesce(c.n_weather_station, 0) AS n_weather_station,
+       CAST(CASE WHEN b.borough_id IN (SELECT borough_id FROM zm) THEN 1 ELSE 0 END AS INTEGER) AS has_station,
+       m.so2, m.no2, m.co, m.o3, m.pm10, m.pm25, m.no
+FROM boroughs b LEFT JOIN counts c USING (borough_id) LEFT JOIN means m USING (borough_id)
+"""
+
+
 # The index and band of every clean reading of the five indexed pollutants in plain SQL.
 AIR_QUALITY_INDEX_SQL = f"""
 WITH clean AS ({CLEAN_READINGS_SQL}),
@@ -173,7 +238,10 @@ def station_zone_map(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mapped_stations(zone_map: DataFrame) -> DataFrame:
-    return broadcast_if_small(zone_map.filter("in_area = 1").select("station_code", "borough_id"))
+    """In-area stations by the station code the clean readings carry (trimmed, upper-case)."""
+    codes = zone_map.filter("in_area = 1").select(F.upper(F.trim("station_code")).alias("station_code"),
+                                                  "borough_id").distinct()
+    return broadcast_if_small(codes)
 
 
 def facility_boroughs(facilities: DataFrame, boroughs: DataFrame) -> DataFrame:
