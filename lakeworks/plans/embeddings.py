@@ -19,6 +19,31 @@ from lakeworks.sources.tables import read_table
 
 DIM = 64
 
+# Gram matrix and per-label sums in plain SQL over `embeddings`, used to check the jobs.
+GRAM_MATRIX_SQL = """
+WITH a AS (
+    SELECT vec_id, row_number() OVER () AS rid, embedding FROM embeddings
+    WHERE embedding IS NOT NULL AND len(embedding) = 64
+),
+cells AS (SELECT rid, generate_subscripts(embedding, 1) - 1 AS k, CAST(unnest(embedding) AS DOUBLE) AS v FROM a)
+SELECT CAST(x.k AS INTEGER) AS i, CAST(y.k AS INTEGER) AS j, sum(x.v * y.v) AS value
+FROM cells x JOIN cells y USING (rid) GROUP BY x.k, y.k
+"""
+
+VECTOR_SUM_BY_LABEL_SQL = """
+WITH a AS (
+    SELECT row_number() OVER () AS rid, label, embedding FROM embeddings
+    WHERE embedding IS NOT NULL AND len(embedding) = 64
+),
+cells AS (
+    SELECT rid, label, generate_subscripts(embedding, 1) AS k, CAST(unnest(embedding) AS DOUBLE) AS v FROM a
+),
+sums AS (SELECT label, k, sum(v) AS s FROM cells GROUP BY label, k),
+counts AS (SELECT label, count(*) AS n FROM a GROUP BY label)
+SELECT c.label, c.n, list(s.s ORDER BY s.k) AS total
+FROM counts c JOIN sums s ON c.label IS NOT DISTINCT FROM s.label GROUP BY c.label, c.n
+"""
+
 
 def full_vectors(emb: DataFrame, dim: int = DIM) -> DataFrame:
     return emb.filter(F.col("embedding").isNotNull() & (F.size("embedding") == dim)) \

@@ -22,6 +22,54 @@ from lakeworks.functions.text import (ENGLISH_STOP_WORDS, clean_words, vocabular
                                       without_words, word_tokens)
 from lakeworks.sources.tables import read_table
 
+# Cleaning, stop-word removal, vocabulary and TF-IDF in plain SQL over `reviews`:
+# a statement of what the text jobs return, used to check them.
+REVIEW_CLEAN_TEXT_SQL = """
+SELECT review_id,
+       array_to_string(list_transform(list_filter(string_split(regexp_replace(review_text, '[^a-zA-Z#]', ' ', 'g'),
+                                                               ' '), lambda w: length(w) >= 4),
+                                      lambda w: lower(w)), ' ') AS clean_text
+FROM reviews WHERE review_text IS NOT NULL
+"""
+
+_STOP_LIST_SQL = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
+
+REMOVE_STOPWORDS_SQL = f"""
+SELECT review_id,
+       array_to_string(list_filter(list_transform(list_filter(
+           string_split(regexp_replace(review_text, '[^a-zA-Z#]', ' ', 'g'), ' '), lambda w: length(w) >= 4),
+           lambda w: lower(w)), lambda w: NOT list_contains({_STOP_LIST_SQL}, w)), ' ') AS clean_text
+FROM reviews WHERE review_text IS NOT NULL
+"""
+
+_TERM_COUNTS_SQL = f"""
+docs AS ({REMOVE_STOPWORDS_SQL}),
+terms AS (
+    SELECT review_id, unnest(list_filter(string_split_regex(clean_text, '[ #]'), lambda t: length(t) >= 2)) AS term
+    FROM docs
+),
+tf AS (SELECT review_id, term, count(*) AS tf FROM terms GROUP BY review_id, term),
+stats AS (SELECT term, count(*) AS df, sum(tf) AS n FROM tf GROUP BY term),
+vocab AS (
+    SELECT term, df, n, CAST(row_number() OVER (ORDER BY n DESC, term) AS INTEGER) AS rank
+    FROM stats WHERE df <= 0.5 * (SELECT count(*) FROM docs)
+    ORDER BY n DESC, term LIMIT 1000
+)"""
+
+REVIEW_VOCABULARY_SQL = f"""
+WITH {_TERM_COUNTS_SQL}
+SELECT term, df, n, rank FROM vocab
+"""
+
+REVIEW_TFIDF_SQL = f"""
+WITH {_TERM_COUNTS_SQL},
+raw AS (
+    SELECT tf.review_id, tf.term, tf.tf * (ln((1 + (SELECT count(*) FROM docs)) / (1 + v.df)) + 1) AS x
+    FROM tf JOIN vocab v USING (term)
+)
+SELECT review_id, term, x / sqrt(sum(x * x) OVER (PARTITION BY review_id)) AS weight FROM raw
+"""
+
 # The class dictionary in plain SQL over `reviews`, used to check class_codes.
 CLASS_CODES_SQL = """
 WITH names AS (SELECT DISTINCT trim(class_name) AS class_name FROM reviews WHERE class_name IS NOT NULL)

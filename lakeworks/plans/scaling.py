@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeworks.operators.quantiles import exact_quantiles
+from lakeworks.operators.quantiles import exact_quantiles, rank_within
 from lakeworks.operators.stats import pearson
 from lakeworks.session import broadcast_if_small
 from lakeworks.sources.tables import read_table
@@ -39,6 +39,38 @@ SELECT s.experiment, s.processors, s.seconds, b.base_processors, b.tb / s.second
 FROM settings s JOIN base b USING (experiment)
 """
 
+RELATIVE_SCALING_SQL = """
+WITH settings AS (
+    SELECT experiment, processors, avg(seconds) AS seconds
+    FROM timing_runs WHERE seconds IS NOT NULL GROUP BY experiment, processors
+), base AS (
+    SELECT experiment, max(seconds) FILTER (WHERE processors = 16) AS tb FROM settings GROUP BY experiment
+)
+SELECT s.experiment, s.processors, b.tb / s.seconds AS speed_up,
+       16 * (b.tb / s.seconds) / s.processors AS efficiency, s.processors / 16 AS ceiling
+FROM settings s JOIN base b USING (experiment)
+"""
+
+SERIES_REGRESSION_SQL = """
+WITH fits AS (
+    SELECT experiment, regr_slope(seconds, processors) AS slope, regr_intercept(seconds, processors) AS intercept,
+           CASE WHEN var_pop(seconds) > 0 THEN corr(seconds, processors) END AS r
+    FROM timing_runs WHERE seconds IS NOT NULL GROUP BY experiment HAVING count(DISTINCT processors) >= 2
+)
+SELECT experiment, CAST(x AS INTEGER) AS x, intercept + slope * x AS y_hat, slope, intercept, r
+FROM fits, range(0, 21) t(x)
+"""
+
+TRACE_SUMMARY_SQL = """
+WITH ordered AS (
+    SELECT value AS energy, row_number() OVER (ORDER BY ts NULLS FIRST, event_id NULLS FIRST, value NULLS FIRST) AS pos
+    FROM events
+)
+SELECT count(energy) AS n, avg(energy) AS mean, quantile_cont(energy, 0.5) AS median,
+       quantile_cont(energy, 0.025) AS lo, quantile_cont(energy, 0.975) AS hi
+FROM ordered WHERE pos > 100
+"""
+
 
 def _points(runs: DataFrame) -> DataFrame:
     return runs.filter(F.col("seconds").isNotNull()).select(
@@ -134,26 +166,41 @@ def corrected_scaling_metrics(spark: SparkSession, root: str,
 TRACE_QUANTILES = {"median": 0.5, "lo": 0.025, "hi": 0.975}
 
 
+def _literal(v, data_type):
+    return F.lit(v.isoformat(sep=" ") if hasattr(v, "isoformat") else v).cast(data_type)
+
+
 def trace_summary_frame(trace: DataFrame, order: Sequence[str], value: str, burn_in: int = 100) -> DataFrame:
     """Mean, median and central 95% interval of ``value`` after the first ``burn_in`` rows.
 
-    The burn-in boundary is the ``burn_in``-th row of the order, found with a
-    top-k (bounded by ``burn_in`` rows per task); no global row numbering is needed.
+    Rows are ordered by ``order`` then by ``value``, ascending with nulls first.
+    The burn-in boundary is the ``burn_in``-th row of that order, found with a
+    top-k (bounded by ``burn_in`` rows per task); the sample is every row after
+    it, plus the copies of the boundary row itself that lie past the burn-in,
+    which are ranked among themselves without gathering them in one task.
     """
-    order = list(order)
-    head = trace.select(*order).orderBy(*order).limit(burn_in).collect() if burn_in > 0 else []
+    keys = list(order) + [value]
+    head = trace.select(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in keys]) \
+        .limit(burn_in).collect() if burn_in > 0 else []
     sample = trace
     if burn_in > 0 and len(head) < burn_in:
         sample = trace.limit(0)
     elif burn_in > 0:
         last = head[-1]
-        after = None
-        for c in reversed(order):
-            v = last[c]
-            lit = F.lit(v.isoformat(sep=" ") if hasattr(v, "isoformat") else v) \
-                .cast(trace.schema[c].dataType)
-            after = (F.col(c) > lit) if after is None else (F.col(c) > lit) | ((F.col(c) == lit) & after)
-        sample = trace.filter(after)
+        after, equal = None, None
+        for c in reversed(keys):
+            col, v = F.col(c), last[c]
+            if v is None:
+                gt, eq = col.isNotNull(), col.isNull()
+            else:
+                lit = _literal(v, trace.schema[c].dataType)
+                gt, eq = F.coalesce(col > lit, F.lit(False)), F.coalesce(col == lit, F.lit(False))
+            after = gt if after is None else gt | (eq & after)
+            equal = eq if equal is None else eq & equal
+        in_head = sum(1 for r in head if all(r[c] == last[c] for c in keys))
+        copies = rank_within(trace.filter(equal).select(value), [], [value]) \
+            .filter(F.col("rank") >= in_head).select(value)
+        sample = trace.filter(after).select(value).unionByName(copies)
     vals = sample.select(F.col(value).alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
     q = exact_quantiles(vals, [], "v", TRACE_QUANTILES).drop("n").withColumn("_k", F.lit(1))
     m = vals.agg(F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean")).withColumn("_k", F.lit(1))
@@ -161,6 +208,7 @@ def trace_summary_frame(trace: DataFrame, order: Sequence[str], value: str, burn
 
 
 def trace_summary(spark: SparkSession, root: str, burn_in: int = 100) -> DataFrame:
-    """Summary of a sampler trace after burn-in; the events table stands in for the trace."""
+    """Summary of a sampler trace after burn-in; the events table stands in for the trace
+    (ordered by ts, then event_id, nulls first)."""
     events = read_table(spark, root, "events").select("ts", "event_id", F.col("value").alias("energy"))
     return trace_summary_frame(events, ["ts", "event_id"], "energy", burn_in)

@@ -32,6 +32,16 @@ SELECT split, speakers, count(*) AS n_clips,
 FROM clips GROUP BY split, speakers
 """
 
+LEARNING_CURVES_SQL = f"""
+WITH m AS ({LOGIT_METRICS_SQL})
+SELECT model, epoch,
+       max(loss) FILTER (WHERE split = 'train') AS train_loss,
+       max(accuracy) FILTER (WHERE split = 'train') AS train_acc,
+       max(loss) FILTER (WHERE split = 'validation') AS val_loss,
+       max(accuracy) FILTER (WHERE split = 'validation') AS val_acc
+FROM m GROUP BY model, epoch
+"""
+
 
 def log_sum_exp(logits: Column) -> Column:
     m = F.array_max(logits)
