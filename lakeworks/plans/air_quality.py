@@ -128,6 +128,36 @@ SELECT b.borough_id, b.borough_name,
 FROM boroughs b LEFT JOIN counts c USING (borough_id) LEFT JOIN means m USING (borough_id)
 """
 
+COMPLIANCE_LABELS_SQL = f"""
+WITH profile AS ({BOROUGH_PROFILE_SQL}),
+flags AS (
+    SELECT borough_id,
+           CASE WHEN o3 * 100 / 0.11 < 100 THEN 1 ELSE 0 END AS ok_o3,
+           CASE WHEN co * 100 / 11 < 100 THEN 1 ELSE 0 END AS ok_co,
+           CASE WHEN so2 * 100 / 0.13 < 100 THEN 1 ELSE 0 END AS ok_so2,
+           CASE WHEN no2 * 100 / 0.21 < 100 THEN 1 ELSE 0 END AS ok_no2,
+           CASE WHEN (CASE WHEN pm10 <= 120 THEN pm10 * 0.833 WHEN pm10 <= 320 THEN pm10 * 0.5 + 40
+                           ELSE pm10 * 0.625 END) < 100 THEN 1 ELSE 0 END AS ok_pm10
+    FROM profile
+)
+SELECT *, CASE WHEN (ok_o3 + ok_co + ok_so2 + ok_no2 + ok_pm10) / 5 >= 0.5 THEN 1 ELSE 0 END AS clean_air
+FROM flags
+"""
+
+ENRICHED_READINGS_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}),
+bk AS (SELECT borough_id, {_sql_name_key("borough_name")} AS k FROM boroughs),
+zm AS (
+    SELECT DISTINCT upper(trim(s.station_code)) AS station_code, b.borough_id
+    FROM stations s JOIN bk b ON {_sql_name_key("s.borough")} = b.k
+)
+SELECT c.measured_at, CAST(year(c.measured_at) AS INTEGER) AS year, CAST(month(c.measured_at) AS INTEGER) AS month,
+       CAST(day(c.measured_at) AS INTEGER) AS day, CAST(hour(c.measured_at) AS INTEGER) AS hour,
+       c.station_code, c.parameter, c.value, b.borough_id, b.borough_name, b.population, b.area_km2,
+       b.households, b.altitude_m, b.green_space_ha, b.median_age, b.vehicles
+FROM clean c JOIN zm USING (station_code) JOIN boroughs b ON b.borough_id = zm.borough_id
+"""
+
 
 # The index and band of every clean reading of the five indexed pollutants in plain SQL.
 AIR_QUALITY_INDEX_SQL = f"""

@@ -71,6 +71,31 @@ SELECT member_number, basket_date, items, n_items FROM baskets
 ORDER BY n_items DESC, member_number, basket_date LIMIT 1
 """
 
+_SUPPORT_SQL = f"""
+baskets AS ({BASKETS_SQL}),
+lines AS (SELECT member_number, basket_date, unnest(items) AS item FROM baskets),
+sup AS (SELECT item, count(*) / (SELECT count(*) FROM baskets) AS support FROM lines GROUP BY item)"""
+
+FREQUENT_ITEM_BASKETS_SQL = f"""
+WITH {_SUPPORT_SQL}
+SELECT l.member_number, l.basket_date, list(l.item ORDER BY s.support DESC, l.item) AS items
+FROM lines l JOIN sup s USING (item) WHERE s.support >= 0.01
+GROUP BY l.member_number, l.basket_date
+"""
+
+SUPPORT_SWEEP_SQL = f"""
+WITH {_SUPPORT_SQL},
+t AS (SELECT CAST(v AS DOUBLE) AS min_support FROM (VALUES (0.1), (0.01), (0.05), (0.08)) v(v)),
+per AS (
+    SELECT t.min_support, l.member_number, l.basket_date, count(*) AS k
+    FROM t JOIN sup s ON s.support >= t.min_support JOIN lines l ON l.item = s.item
+    GROUP BY t.min_support, l.member_number, l.basket_date
+)
+SELECT t.min_support, (SELECT count(*) FROM sup WHERE support >= t.min_support) AS n_items,
+       count(p.k) AS n_baskets, CAST(coalesce(max(p.k), 0) AS INTEGER) AS max_len
+FROM t LEFT JOIN per p ON p.min_support = t.min_support GROUP BY t.min_support
+"""
+
 
 def parse_day_month_year(text) -> "F.Column":
     """A real calendar date from 'd-m-yyyy' text (1-2 digit day and month), else null."""

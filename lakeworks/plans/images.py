@@ -30,6 +30,12 @@ SIDE = 64
 _DOUBLES = T.ArrayType(T.DoubleType())
 _INTS = T.ArrayType(T.IntegerType())
 
+# The smallest valid image shape in plain SQL over `scans`, used to check the job.
+MIN_IMAGE_SHAPE_SQL = """
+SELECT min(height) AS min_height, min(width) AS min_width, count(*) AS n_images
+FROM scans WHERE octet_length(pixels) = height * width * channels
+"""
+
 
 # --------------------------------------------------------------------------- pandas UDFs
 

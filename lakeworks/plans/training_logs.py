@@ -42,6 +42,38 @@ SELECT model, epoch,
 FROM m GROUP BY model, epoch
 """
 
+CLASSIFICATION_REPORT_SQL = """
+WITH last AS (SELECT model, max(epoch) AS epoch FROM epoch_logits WHERE split = 'validation' GROUP BY model),
+rows AS (
+    SELECT e.model, e.label, list_position(e.logits, list_max(e.logits)) - 1 AS pred
+    FROM epoch_logits e JOIN last l ON e.model = l.model AND e.epoch = l.epoch WHERE e.split = 'validation'
+),
+classes AS (SELECT model, label AS c FROM rows UNION SELECT model, pred FROM rows),
+per AS (
+    SELECT k.model, k.c,
+           count(*) FILTER (WHERE r.label = k.c AND r.pred = k.c) AS tp,
+           count(*) FILTER (WHERE r.pred = k.c) AS npred,
+           count(*) FILTER (WHERE r.label = k.c) AS support
+    FROM classes k JOIN rows r ON r.model = k.model GROUP BY k.model, k.c
+),
+pr AS (
+    SELECT model, c, support, CASE WHEN npred > 0 THEN tp / npred ELSE 0.0 END AS p,
+           CASE WHEN support > 0 THEN tp / support ELSE 0.0 END AS r
+    FROM per
+),
+metrics AS (SELECT *, CASE WHEN p + r > 0 THEN 2 * p * r / (p + r) ELSE 0.0 END AS f1 FROM pr),
+totals AS (
+    SELECT model, count(*) AS n, avg(CASE WHEN label = pred THEN 1.0 ELSE 0.0 END) AS acc
+    FROM rows GROUP BY model
+)
+SELECT model, CAST(c AS VARCHAR) AS row, p AS precision, r AS recall, f1, support FROM metrics
+UNION ALL SELECT model, 'accuracy', acc, acc, acc, n FROM totals
+UNION ALL SELECT m.model, 'macro avg', avg(p), avg(r), avg(f1), t.n
+    FROM metrics m JOIN totals t ON m.model = t.model GROUP BY m.model, t.n
+UNION ALL SELECT m.model, 'weighted avg', sum(p * support) / t.n, sum(r * support) / t.n, sum(f1 * support) / t.n, t.n
+    FROM metrics m JOIN totals t ON m.model = t.model GROUP BY m.model, t.n
+"""
+
 
 def log_sum_exp(logits: Column) -> Column:
     m = F.array_max(logits)
