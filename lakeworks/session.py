@@ -18,7 +18,13 @@ OUTPUT_DIR_KEY = "lakeworks.output.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a private one if unset."""
+    """Return the session's checkpoint folder.
+
+    A session without one gets a private temporary folder only when it runs in
+    local mode, where driver and executors share one machine; on a cluster the
+    folder must be named by ``spark.checkpoint.dir``, since a machine-local
+    folder would not survive the loss of that machine.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -26,8 +32,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="lakeworks-ckpt-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return sc.getCheckpointDir()
 
 
