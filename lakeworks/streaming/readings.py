@@ -14,11 +14,12 @@ one-row-per-key table whenever wanted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lakeworks.functions.air_index import INDEXED_PARAMETERS, imeca, index_band
 from lakeworks.plans.air_quality import CLEAN_COLUMNS, READING_KEY, classify_readings, pick_winners
-from lakeworks.session import fresh_path
+from lakeworks.session import broadcast_if_small, fresh_path
 from lakeworks.sources.tables import SCHEMAS, read_table
 
 def _winners_by(df: DataFrame, slice_col: str) -> DataFrame:
@@ -29,7 +30,7 @@ def _winners_by(df: DataFrame, slice_col: str) -> DataFrame:
 
 
 def resolve_table(spark: SparkSession, path: str) -> DataFrame:
-    """One row per key: the winner across every batch slice of a log-structured clean table."""
+    """One row per key: the winner across every batch or day of a log-structured clean table."""
     return pick_winners(spark.read.parquet(path).select(*CLEAN_COLUMNS))
 
 
@@ -50,23 +51,53 @@ def write_batch(batch: DataFrame, stations: DataFrame, out: str, batch_id) -> No
 
 # --------------------------------------------------------------------------- daily merge
 
+def _replace_days(spark: SparkSession, incoming: DataFrame, path: str) -> None:
+    """Replace, inside ``path`` (one folder per arrival month), the rows of every day in
+    ``incoming``; other days of the touched months are carried over unchanged.
+
+    Touched months are rebuilt in a fresh staging folder first and then swapped in
+    by dynamic partition overwrite, so a table is never read and overwritten by
+    the same job.
+    """
+    incoming = incoming.withColumn("month", F.substring("batch", 1, 7))
+    writer_opts = {"partitionOverwriteMode": "dynamic"}
+    try:
+        existing = spark.read.schema(incoming.schema).parquet(path)
+    except AnalysisException:  # no table yet: the first merge writes it directly
+        existing = None
+    if existing is None:
+        # range-partitioning by day gives each task a contiguous run of days and
+        # splits a heavy day over several tasks
+        incoming.repartitionByRange("batch").write.mode("overwrite").options(**writer_opts) \
+            .partitionBy("month").parquet(path)
+        return
+    days = broadcast_if_small(incoming.select("batch", "month").distinct(), 1_000_000)
+    months = days.select("month").distinct()
+    kept = existing.join(months, "month", "left_semi").join(days.select("batch"), "batch", "left_anti")
+    staging = fresh_path(spark, "merge-staging")
+    kept.select(*incoming.columns).unionByName(incoming).repartitionByRange("batch") \
+        .write.mode("overwrite").partitionBy("month").parquet(staging)
+    spark.read.schema(incoming.schema).parquet(staging).select(*incoming.columns) \
+        .write.mode("overwrite").options(**writer_opts) \
+        .partitionBy("month").parquet(path)
+
+
 def merge_daily_batches(readings: DataFrame, stations: DataFrame, out: str) -> None:
     """Merge the feed as daily arrival batches (calendar date of ``loaded_at``).
 
-    All days are processed in one job: each day's winners land in the
-    ``batch=<date>`` slice under dynamic partition overwrite, which is exactly
-    what merging that day alone would write, and re-running a day replaces
-    its slice with the same rows.
+    All given days are processed in one job: each day's winners are computed
+    per (day, key) and stored tagged with their day, one folder per arrival
+    month. That is exactly what merging the days one by one would store, since
+    the winner rule is associative; re-running a day replaces its rows with the
+    same rows, and ``resolve_table`` takes the winner per key across days.
     """
+    spark = readings.sparkSession
     day = F.date_format(F.to_date("loaded_at"), "yyyy-MM-dd")
     classified = classify_readings(readings, stations).withColumn("batch", day)
-    # clustering by batch first writes one file per daily slice
-    bad = classified.filter(F.col("reason").isNotNull()).repartition("batch")
-    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch") \
-        .parquet(f"{out}/quarantine")
-    good = _winners_by(classified.filter(F.col("reason").isNull()), "batch").repartition("batch")
-    good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch") \
-        .parquet(f"{out}/clean")
+    _replace_days(spark, classified.filter(F.col("reason").isNotNull()), f"{out}/quarantine")
+    # range-partitioning by day then key satisfies the per-(day, key) grouping: one shuffle
+    good = classified.filter(F.col("reason").isNull()).repartitionByRange("batch", *READING_KEY)
+    _replace_days(spark, _winners_by(good, "batch"), f"{out}/clean")
 
 
 def readings_incremental_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
