@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeworks.functions.geo import hex_axial, local_xy, parse_lat_lon
-from lakeworks.plans.air_quality import facility_boroughs
+from lakeworks.plans.air_quality import _MARKER_SQL, _sql_name_key, facility_boroughs
 from lakeworks.sources.tables import read_table
 
 # Facility counts per kind in plain SQL over `facilities`, used to check the job.
@@ -18,6 +18,53 @@ WITH counts AS (
 SELECT kind, n, CAST(row_number() OVER (ORDER BY n DESC, kind) AS INTEGER) AS rank FROM counts
 """
 
+# Located facilities, centroids per borough and kind, and hexagon counts in plain SQL.
+FACILITY_GEO_POINTS_SQL = r"""
+WITH parts AS (
+    SELECT DISTINCT facility_id,
+        TRY_CAST(regexp_extract(geo_point, '^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+))\s*,\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+))\s*$', 1)
+                 AS DOUBLE) AS latitude,
+        TRY_CAST(regexp_extract(geo_point, '^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+))\s*,\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+))\s*$', 2)
+                 AS DOUBLE) AS longitude
+    FROM facilities
+)
+SELECT facility_id, latitude, longitude FROM parts
+WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+"""
+
+BOROUGH_CENTROIDS_SQL = f"""
+WITH points AS ({FACILITY_GEO_POINTS_SQL}),
+bk AS (SELECT borough_id, {_sql_name_key("borough_name")} AS k FROM boroughs),
+fac AS (
+    SELECT DISTINCT f.facility_id, f.kind, b.borough_id
+    FROM (SELECT facility_id, kind,
+                 coalesce(borough, CASE WHEN trim({_MARKER_SQL}) <> '' THEN {_MARKER_SQL} END) AS named
+          FROM facilities) f
+    JOIN bk b ON {_sql_name_key("f.named")} = b.k
+)
+SELECT borough_id, kind, count(*) AS n_points, avg(latitude) AS mean_latitude, avg(longitude) AS mean_longitude
+FROM fac JOIN points USING (facility_id) GROUP BY borough_id, kind
+"""
+
+HEX_DENSITY_SQL = f"""
+WITH points AS ({FACILITY_GEO_POINTS_SQL}),
+xy AS (
+    SELECT (longitude + 99.1) * (111320.0 * cos(radians(19.4))) AS x, (latitude - 19.4) * 110574.0 AS y
+    FROM points
+),
+frac AS (SELECT (sqrt(3.0) / 3.0 * x - y / 3.0) / 200.0 AS q, (2.0 / 3.0 * y) / 200.0 AS r FROM xy),
+rounded AS (
+    SELECT q, r, -q - r AS s, round(q) AS rq, round(r) AS rr, round(-q - r) AS rs FROM frac
+),
+fixed AS (
+    SELECT CASE WHEN abs(rq - q) > abs(rr - r) AND abs(rq - q) > abs(rs - s) THEN -rr - rs ELSE rq END AS hq,
+           CASE WHEN NOT (abs(rq - q) > abs(rr - r) AND abs(rq - q) > abs(rs - s)) AND abs(rr - r) > abs(rs - s)
+                THEN -rq - rs ELSE rr END AS hr
+    FROM rounded
+)
+SELECT CAST(hq AS BIGINT) AS hex_q, CAST(hr AS BIGINT) AS hex_r, count(*) AS n FROM fixed GROUP BY 1, 2
+"""
+
 
 def geo_points_frame(facilities: DataFrame) -> DataFrame:
     pts = facilities.select("facility_id", parse_lat_lon(F.col("geo_point")).alias("p")) \
