@@ -20,6 +20,18 @@ from lakeworks.sources.tables import read_table
 
 PROFILED_TABLES = ["facilities", "readings", "reviews"]
 
+# Non-null counts of the scan columns per modality in plain SQL, used to check the job.
+SCAN_NON_NULL_COUNTS_SQL = """
+SELECT modality, column_name, n_non_null FROM (
+    SELECT modality, count(scan_id) AS scan_id, count(path) AS path, count(modality) AS modality_n,
+           count(finding) AS finding, count("view") AS "view", count(height) AS height, count(width) AS width,
+           count(channels) AS channels, count(pixels) AS pixels, count(mask) AS mask,
+           count(volume_id) AS volume_id, count(slice_no) AS slice_no
+    FROM scans GROUP BY modality
+) UNPIVOT (n_non_null FOR column_name IN (scan_id, path, modality_n AS 'modality', finding, "view", height, width,
+                                           channels, pixels, mask, volume_id, slice_no))
+"""
+
 
 def _present(df: DataFrame, name: str) -> Column:
     c = F.col(f"`{name}`")
