@@ -88,3 +88,60 @@ def test_profile_counts_nan_as_null(spark):
     approx = {r.column_name: r for r in profile_frame(df, "t", exact=False).collect()}
     assert abs(approx["id"].n_distinct - 100) <= 5
     assert F is not None
+
+
+def test_approx_profile_matches_exact_within_five_percent(spark, data_root):
+    import os
+
+    from lakeworks.plans import profiling
+
+    for sub in ("sf0.01", "odd"):
+        root = os.path.join(data_root, sub)
+        if not os.path.isdir(root):
+            continue
+        exact = {(r.table_name, r.column_name): r for r in profiling.table_profile(spark, root).collect()}
+        approx = {(r.table_name, r.column_name): r for r in profiling.approx_table_profile(spark, root).collect()}
+        assert exact.keys() == approx.keys()
+        for k, e in exact.items():
+            a = approx[k]
+            assert (a.data_type, a.n_rows, a.n_nulls, a.completeness) == (e.data_type, e.n_rows, e.n_nulls,
+                                                                          e.completeness)
+            assert abs(a.n_distinct - e.n_distinct) <= 0.05 * e.n_distinct
+            assert a.n_distinct >= 1 or e.n_rows == 0
+
+
+def test_approx_profile_of_built_rows_with_nulls_and_nan(spark):
+    rows = [(1, 0.0, "a"), (2, -0.0, "a"), (3, float("nan"), None), (3, float("nan"), None), (4, None, "b")]
+    df = spark.createDataFrame(rows, "k long, x double, s string")
+    got = {r.column_name: r for r in profile_frame(df, "t", exact=False).collect()}
+    want = {r.column_name: r for r in profile_frame(df, "t", exact=True).collect()}
+    for c in ("k", "x", "s"):
+        assert (got[c].n_rows, got[c].n_nulls, got[c].n_distinct) == (want[c].n_rows, want[c].n_nulls,
+                                                                      want[c].n_distinct)
+
+
+def test_approx_quartiles_lie_within_rank_bound(spark, data_root):
+    import os
+
+    from lakeworks.plans import readings_stats
+
+    root = os.path.join(data_root, "sf0.01")
+    clean = readings_stats._clean(spark, root)
+    values = {}
+    for r in clean.select("parameter", "value").collect():
+        values.setdefault(r.parameter, []).append(r.value)
+    exact = {r.parameter: r for r in readings_stats.describe_readings(spark, root).collect()}
+    for r in readings_stats.approx_describe_readings(spark, root).collect():
+        v = sorted(values[r.parameter])
+        n = len(v)
+        e = exact[r.parameter]
+        assert (r.n, r.min, r.max) == (e.n, e.min, e.max)
+        assert np.isclose(r.mean, e.mean) and np.isclose(r.stddev, e.stddev)
+        assert r.q1 <= r.median <= r.q3
+        for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+            q = getattr(r, name)
+            lo = np.searchsorted(v, q, side="left")
+            hi = np.searchsorted(v, q, side="right") - 1
+            target = (n - 1) * p
+            assert hi >= lo, (name, q)
+            assert min(abs(lo - target), abs(hi - target), 0 if lo <= target <= hi else n) <= 0.01 * n
