@@ -24,6 +24,34 @@ from lakeworks.sources.tables import read_table
 
 # Cleaning, stop-word removal, vocabulary and TF-IDF in plain SQL over `reviews`:
 # a statement of what the text jobs return, used to check them.
+# Word tokens: split on runs of Unicode white space, delete the token punctuation,
+# drop empty pieces, capitalise.
+REVIEW_TOKENS_SQL = r"""
+WITH pieces AS (
+    SELECT review_id,
+           list_filter(list_transform(
+               regexp_split_to_array(review_text, '[\t\n\x{0B}\f\r\x{85}\p{Z}]+'),
+               lambda p: translate(p, '!¡?¿.,;:"''“”', '')), lambda p: length(p) > 0) AS toks
+    FROM reviews WHERE review_text IS NOT NULL
+),
+words AS (
+    SELECT review_id, list_transform(toks, lambda p: upper(substring(p, 1, 1)) || lower(substring(p, 2))) AS toks
+    FROM pieces
+)
+SELECT review_id, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS position, unnest(toks) AS token FROM words
+"""
+
+REVIEW_TOKEN_REPORT_SQL = f"""
+WITH t AS ({REVIEW_TOKENS_SQL})
+SELECT r.review_id, count(t.token) AS n_tokens, count(DISTINCT t.token) AS n_types
+FROM reviews r LEFT JOIN t USING (review_id) WHERE r.review_text IS NOT NULL GROUP BY r.review_id
+"""
+
+REVIEW_WORD_FREQUENCIES_SQL = f"""
+WITH t AS ({REVIEW_TOKENS_SQL})
+SELECT review_id, token, count(*) AS n FROM t GROUP BY review_id, token
+"""
+
 REVIEW_CLEAN_TEXT_SQL = """
 SELECT review_id,
        array_to_string(list_transform(list_filter(string_split(regexp_replace(review_text, '[^a-zA-Z#]', ' ', 'g'),
