@@ -16,10 +16,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeworks.sources.tables import read_table
+from lakeworks.sources.tables import SCHEMAS, read_table
 
 PROFILED_TABLES = ["facilities", "readings", "reviews"]
 
+
+
+def _table_profile_sql(table: str) -> str:
+    """Plain-SQL profile of one declared table, one SELECT per column."""
+    parts = []
+    for f in SCHEMAS[table].fields:
+        c = f'"{f.name}"'
+        v = f"CASE WHEN NOT isnan({c}) THEN {c} END" if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else c
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
+            f"count(*) AS n_rows, count(*) - count({v}) AS n_nulls, "
+            f"round(100.0 * count({v}) / count(*), 2) AS completeness, "
+            f"count(DISTINCT {v}) + CASE WHEN count(*) > count({v}) THEN 1 ELSE 0 END AS n_distinct FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+# The exact profile of the three profiled tables in plain SQL, used to check table_profile.
+TABLE_PROFILE_SQL = "\nUNION ALL\n".join(_table_profile_sql(t) for t in PROFILED_TABLES)
+
 # Non-null counts of the scan columns per modality in plain SQL, used to check the job.
 SCAN_NON_NULL_COUNTS_SQL = """
 SELECT modality, column_name, n_non_null FROM (

@@ -28,6 +28,35 @@ def codon_table() -> dict[str, str]:
 
 GENE_TAG = r"\[gene=([^\]]*)\]"
 
+# Parsed records, tag selection and transcription in plain SQL over
+# `fasta_records`, used to check the jobs. White space is Java's: space, tab,
+# newline, vertical tab, form feed and carriage return.
+FASTA_PARSE_SQL = r"""
+WITH one AS (SELECT DISTINCT ON (seq_id) seq_id, header, residues FROM fasta_records ORDER BY seq_id),
+parsed AS (
+    SELECT seq_id,
+           trim(CASE WHEN starts_with(regexp_replace(header, '^>', ''), seq_id)
+                     THEN substring(regexp_replace(header, '^>', ''), length(seq_id) + 1)
+                     ELSE regexp_replace(header, '^>', '') END) AS description,
+           CASE WHEN regexp_matches(header, '\[gene=([^\]]*)\]')
+                THEN regexp_extract(header, '\[gene=([^\]]*)\]', 1) END AS gene,
+           upper(regexp_replace(residues, '[ \t\n\x{0B}\f\r]', '', 'g')) AS sequence
+    FROM one
+)
+SELECT seq_id, description, gene,
+       CASE WHEN regexp_full_match(sequence, '[ACGTN]+') THEN 'nucleotide' ELSE 'protein' END AS kind,
+       sequence, CAST(length(sequence) AS INTEGER) AS length
+FROM parsed
+"""
+
+SELECT_BY_TAG_SQL = f"""
+SELECT seq_id, sequence FROM ({FASTA_PARSE_SQL}) WHERE gene = 'S'
+"""
+
+TRANSCRIBE_SEQUENCES_SQL = f"""
+SELECT seq_id, replace(sequence, 'T', 'U') AS rna FROM ({FASTA_PARSE_SQL}) WHERE kind = 'nucleotide'
+"""
+
 
 def parse_frame(records: DataFrame) -> DataFrame:
     one_each = records.dropDuplicates(["seq_id"])
