@@ -57,6 +57,23 @@ TRANSCRIBE_SEQUENCES_SQL = f"""
 SELECT seq_id, replace(sequence, 'T', 'U') AS rna FROM ({FASTA_PARSE_SQL}) WHERE kind = 'nucleotide'
 """
 
+_CODON_MAP_SQL = "MAP {" + ", ".join(f"'{c}': '{a}'" for c, a in codon_table().items()) + "}"
+
+TRANSLATE_SEQUENCES_SQL = f"""
+WITH n AS (SELECT seq_id, sequence FROM ({FASTA_PARSE_SQL}) WHERE kind = 'nucleotide'),
+t AS (
+    SELECT seq_id, array_to_string(list_transform(range(0, length(sequence) // 3),
+               lambda i: coalesce(element_at({_CODON_MAP_SQL}, substring(sequence, 3 * i + 1, 3))[1], 'X')),
+               '') AS protein
+    FROM n
+)
+SELECT seq_id, protein, CAST(length(protein) AS INTEGER) AS length FROM t
+"""
+
+EXTRACT_REGIONS_SQL = f"""
+SELECT seq_id, substring(protein, 455, 51) AS region FROM ({TRANSLATE_SEQUENCES_SQL}) WHERE length >= 505
+"""
+
 
 def parse_frame(records: DataFrame) -> DataFrame:
     one_each = records.dropDuplicates(["seq_id"])
