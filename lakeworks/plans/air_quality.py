@@ -158,6 +158,26 @@ SELECT c.measured_at, CAST(year(c.measured_at) AS INTEGER) AS year, CAST(month(c
 FROM clean c JOIN zm USING (station_code) JOIN boroughs b ON b.borough_id = zm.borough_id
 """
 
+MONTHLY_ZONE_GRID_SQL = f"""
+WITH e AS ({ENRICHED_READINGS_SQL}),
+means AS (SELECT year, month, parameter, borough_id, avg(value) AS m FROM e GROUP BY year, month, parameter, borough_id),
+b AS (SELECT min(year * 12 + month - 1) AS lo, max(year * 12 + month - 1) AS hi FROM means),
+months AS (SELECT unnest(range(lo, hi + 1)) AS mi FROM b WHERE lo IS NOT NULL),
+params AS (SELECT p FROM (VALUES ('SO2'), ('NO2'), ('CO'), ('O3'), ('PM10'), ('PM2.5'), ('NO')) t(p)),
+grid AS (
+    SELECT CAST(mi // 12 AS INTEGER) AS year, CAST(mi % 12 + 1 AS INTEGER) AS month, p AS parameter, bo.borough_id
+    FROM months, params, boroughs bo
+)
+SELECT g.year, g.month, g.parameter, g.borough_id, coalesce(m.m, 0.0) AS mean_value
+FROM grid g LEFT JOIN means m USING (year, month, parameter, borough_id)
+"""
+
+AIR_QUALITY_STUDY_SQL = f"""
+WITH profile AS ({BOROUGH_PROFILE_SQL}), labels AS ({COMPLIANCE_LABELS_SQL})
+SELECT p.*, l.ok_o3, l.ok_co, l.ok_so2, l.ok_no2, l.ok_pm10, l.clean_air
+FROM profile p JOIN labels l USING (borough_id)
+"""
+
 
 # The index and band of every clean reading of the five indexed pollutants in plain SQL.
 AIR_QUALITY_INDEX_SQL = f"""
