@@ -40,11 +40,21 @@ def word_tokens(text: Column, keep_empty: bool = False) -> Column:
                                                     F.lower(F.substring(p, 2, 1 << 30))))
 
 
+def clean_text(text: Column, min_length: int = 4) -> Column:
+    """Words of ``min_length`` or more ASCII letters or '#' (every other character
+    separates words), lower-cased and joined by single spaces.
+
+    The words are the maximal runs the pattern matches, so no per-word
+    function runs; the kept text is ASCII, so lower-casing it whole is exact.
+    """
+    runs = F.regexp_extract_all(text, F.lit(f"[a-zA-Z#]{{{min_length},}}"), 0)
+    return F.lower(F.array_join(runs, " "))
+
+
 def clean_words(text: Column, min_length: int = 4) -> Column:
-    """Lower-case words of ``min_length`` or more ASCII letters or '#'; others become spaces."""
-    spaced = F.regexp_replace(text, r"[^a-zA-Z#]", " ")
-    words = F.filter(F.split(spaced, " "), lambda w: F.length(w) >= min_length)
-    return F.transform(words, lambda w: F.lower(w))
+    """The words of ``clean_text`` as an array (empty when there are none)."""
+    joined = clean_text(text, min_length)
+    return F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, " "))
 
 
 def without_words(words: Column, stop_words: list[str]) -> Column:

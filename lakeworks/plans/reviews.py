@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeworks.functions.text import (ENGLISH_STOP_WORDS, clean_words, vocabulary_terms,
+from lakeworks.functions.text import (ENGLISH_STOP_WORDS, clean_text, clean_words, vocabulary_terms,
                                       without_words, word_tokens)
 from lakeworks.sources.tables import read_table
 
@@ -142,7 +142,7 @@ def review_word_frequencies(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_text_frame(reviews: DataFrame) -> DataFrame:
     return reviews.filter(F.col("review_text").isNotNull()).select(
-        "review_id", F.array_join(clean_words(F.col("review_text")), " ").alias("clean_text"))
+        "review_id", clean_text(F.col("review_text")).alias("clean_text"))
 
 
 def review_clean_text(spark: SparkSession, root: str) -> DataFrame:
