@@ -36,6 +36,32 @@ SELECT min(height) AS min_height, min(width) AS min_width, count(*) AS n_images
 FROM scans WHERE octet_length(pixels) = height * width * channels
 """
 
+# Seeded splits of the valid scans in plain SQL: u is the first eight hexadecimal
+# digits of MD5('42:<scan_id>') over 2^32.
+_SPLIT_ROWS_SQL = """
+valid AS (
+    SELECT scan_id,
+           CASE WHEN modality = 'xray' THEN nullif(regexp_extract(path, '^xray/([^/]+)/', 1), '') ELSE finding END
+               AS label,
+           ('0x' || substr(md5('42:' || CAST(scan_id AS VARCHAR)), 1, 8))::UBIGINT / 4294967296.0 AS u
+    FROM scans WHERE octet_length(pixels) = height * width * channels
+)"""
+
+HOLDOUT_SPLIT_SQL = f"""
+WITH {_SPLIT_ROWS_SQL}
+SELECT scan_id, CASE WHEN u < 0.3 THEN 'test' ELSE 'train' END AS split FROM valid
+"""
+
+STRATIFIED_SPLIT_SQL = f"""
+WITH {_SPLIT_ROWS_SQL},
+ranked AS (
+    SELECT scan_id, label, row_number() OVER (PARTITION BY label ORDER BY u, scan_id) - 1 AS rk,
+           count(*) OVER (PARTITION BY label) AS n
+    FROM valid WHERE label IS NOT NULL
+)
+SELECT scan_id, label, CASE WHEN rk < floor(n * 0.3 + 0.5) THEN 'test' ELSE 'train' END AS split FROM ranked
+"""
+
 
 # --------------------------------------------------------------------------- pandas UDFs
 
