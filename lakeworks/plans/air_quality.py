@@ -453,6 +453,16 @@ DEFAULT_WEIGHTS = {"n_green_area": 0.05, "n_dump_site": -0.2, "n_parking_meter":
                    "has_station": 0.5}
 DEFAULT_INTERCEPT = -0.25
 
+# The default scoring in plain SQL over the borough profile, used to check logistic_score.
+_DEFAULT_Z_SQL = " + ".join([repr(DEFAULT_INTERCEPT)] + [f"{DEFAULT_WEIGHTS[n]!r} * {n}" for n in PROFILE_FEATURES
+                                                          if DEFAULT_WEIGHTS.get(n)])
+LOGISTIC_SCORE_SQL = f"""
+WITH p AS ({BOROUGH_PROFILE_SQL})
+SELECT borough_id, 1 / (1 + exp(-({_DEFAULT_Z_SQL}))) AS probability,
+       CASE WHEN 1 / (1 + exp(-({_DEFAULT_Z_SQL}))) > 0.5 THEN 1 ELSE 0 END AS predicted
+FROM p
+"""
+
 
 def logistic_score_frame(profile: DataFrame, weights: dict[str, float], intercept: float) -> DataFrame:
     z = F.lit(float(intercept))
