@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeworks.session import cut_lineage
+
 
 _PART_SHIFT = 1 << 33  # monotonically_increasing_id puts the partition index above bit 33
 
@@ -37,6 +39,11 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     sorted_rows = base.repartitionByRange(n_parts, *by).sortWithinPartitions(*by)
     with_pos = sorted_rows.withColumn("_pid", F.spark_partition_id()) \
         .withColumn("_local", F.monotonically_increasing_id() - F.col("_pid").cast("long") * _PART_SHIFT)
+    # Positions and partition ids are read twice below (per-partition counts and
+    # the final join). Column pruning gives the two reads different plans, each
+    # with its own range exchange and sampled bounds, so the rows are fixed once
+    # in the shared checkpoint folder and both reads see the same positions.
+    with_pos = cut_lineage(with_pos)
     spans = with_pos.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_c"),
                                                 F.min("_local").alias("_first"))
     w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -62,6 +62,36 @@ ranked AS (
 SELECT scan_id, label, CASE WHEN rk < floor(n * 0.3 + 0.5) THEN 'test' ELSE 'train' END AS split FROM ranked
 """
 
+# CT pixels with their mask bytes, per-label statistics and the balanced sample in
+# plain SQL; bytes are read as pairs of hexadecimal digits of the blob.
+PIXEL_TABLE_SQL = """
+WITH ct AS (
+    SELECT scan_id, height, width, hex(pixels) AS ph, hex(mask) AS mh FROM scans
+    WHERE modality = 'ct' AND octet_length(pixels) = height * width AND octet_length(mask) = height * width
+),
+px AS (SELECT scan_id, width, ph, mh, unnest(range(0, height * width)) AS k FROM ct)
+SELECT scan_id, CAST(k // width AS INTEGER) AS y, CAST(k % width AS INTEGER) AS x,
+       CAST(('0x' || substr(ph, 2 * k + 1, 2))::UBIGINT AS INTEGER) AS value,
+       CAST(('0x' || substr(mh, 2 * k + 1, 2))::UBIGINT AS INTEGER) AS label
+FROM px
+"""
+
+MASK_STATISTICS_SQL = f"""
+WITH p AS ({PIXEL_TABLE_SQL}),
+per_slice AS (SELECT scan_id, count(DISTINCT label) AS k FROM p GROUP BY scan_id)
+SELECT label, count(*) AS n_pixels, CAST((SELECT max(k) FROM per_slice) AS INTEGER) AS max_classes
+FROM p GROUP BY label
+"""
+
+BALANCE_PIXEL_CLASSES_SQL = f"""
+WITH p AS ({PIXEL_TABLE_SQL})
+SELECT scan_id, y, x, value, label FROM (
+    SELECT p.*, row_number() OVER (PARTITION BY label ORDER BY scan_id, y, x) AS rk,
+           (SELECT min(c) FROM (SELECT count(*) AS c FROM p GROUP BY label)) AS n
+    FROM p
+) WHERE rk <= n
+"""
+
 
 # --------------------------------------------------------------------------- pandas UDFs
 
