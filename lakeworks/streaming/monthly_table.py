@@ -1,0 +1,63 @@
+"""A table of monthly folders whose rows are replaced in one step.
+
+A change writes new versions of the months that it touches and then one small
+manifest file that names the current folder of every month. Readers follow the
+newest manifest, so a stop at any point leaves the table as it was before the
+change. Folders of earlier versions stay until the owner of the table clears
+them away.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from lakeworks.operators.io import path_exists
+
+MANIFEST_SCHEMA = "month string, folder string, version long"
+
+
+class MonthlyTable:
+    """Rows with a ``measured_at`` time, stored under ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType) -> None:
+        self.spark, self.path, self.schema = spark, path, schema
+
+    def folders(self, before: int | None = None) -> dict[str, str]:
+        """Current folder of each month, or that before a version; one entry for each month stored."""
+        manifests = f"{self.path}/manifest"
+        if not path_exists(self.spark, manifests):
+            return {}
+        rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(manifests)
+        rows = rows if before is None else rows.where(F.col("version") < before)
+        newest = rows.agg(F.max("version")).first()[0]
+        return {r.month: r.folder for r in rows.where(F.col("version") == newest).collect()}
+
+    def next_version(self) -> int:
+        manifests = f"{self.path}/manifest"
+        newest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(manifests).agg(F.max("version")).first()[0] \
+            if path_exists(self.spark, manifests) else None
+        return 0 if newest is None else newest + 1
+
+    def read(self, months: list[str] | None = None, before: int | None = None) -> DataFrame:
+        """All rows, or those of some months, as of now or before a version."""
+        folders = self.folders(before)
+        paths = [f"{self.path}/{folder}" for month, folder in folders.items() if months is None or month in months]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths \
+            else self.spark.createDataFrame([], self.schema)
+
+    def replace_months(self, rows: DataFrame, months: list[str], version: int) -> None:
+        """Make ``rows`` the content of ``months``. Repeating a version after a stop writes the same again."""
+        data = f"data/version={version}"
+        (rows.select(*self.schema.names, month_of(F.col("measured_at")).alias("month"))
+         .write.mode("overwrite").partitionBy("month").parquet(f"{self.path}/{data}"))
+        filled = [m for m in months if path_exists(self.spark, f"{self.path}/{data}/month={m}")]
+        folders = {m: f for m, f in self.folders(version).items() if m not in months} | {
+            m: f"{data}/month={m}" for m in filled}
+        manifest = self.spark.createDataFrame([(m, f, version) for m, f in folders.items()], MANIFEST_SCHEMA)
+        manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/manifest/change={version}")
+
+
+def month_of(time: Column) -> Column:
+    return F.date_format(time, "yyyy-MM")

@@ -1,138 +1,99 @@
 """Incremental and streaming ingestion of the pollutant feed.
 
-The winner rule of the clean table -- per (station, parameter, time) the
-latest ``loaded_at``, then the larger value -- is a maximum over a struct, so
-it is associative, commutative and idempotent. The clean table is therefore
-kept log-structured: every batch writes its own winners into its own slice
-(``batch=<id>``), overwriting that slice only, and the table is read through
-``resolve_table``, which takes the winner per key across slices. Replaying a
-batch rewrites identical rows into the same slice, so re-runs and restarts
-neither lose nor double a row; ``compact`` folds the slices into one
-one-row-per-key table whenever wanted.
+Per (station, parameter, time) the latest ``loaded_at`` wins, then the larger
+value. Each batch is merged by that rule into the stored months that it touches,
+so the stored table always has one row per key and applying a batch again
+changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lakeworks.functions.air_index import INDEXED_PARAMETERS, imeca, index_band
-from lakeworks.plans.air_quality import CLEAN_COLUMNS, READING_KEY, classify_readings, pick_winners
-from lakeworks.session import broadcast_if_small, fresh_path
-from lakeworks.sources.tables import SCHEMAS, read_table
+from lakeworks.operators.io import is_folder
+from lakeworks.plans.air_quality import READING_KEY, classify_readings, index_frame, pick_winners
+from lakeworks.session import cut_lineage, fresh_path
+from lakeworks.sources.tables import SCHEMAS, read_table, table_path
+from lakeworks.streaming.monthly_table import MonthlyTable, month_of
 
-def _winners_by(df: DataFrame, slice_col: str) -> DataFrame:
-    best = F.max(F.struct("loaded_at", "value", "unit")).alias("w")
-    return df.groupBy(slice_col, *READING_KEY).agg(best).select(
-        slice_col, "measured_at", "station_code", "parameter", F.col("w.unit").alias("unit"),
-        F.col("w.value").alias("value"), F.col("w.loaded_at").alias("loaded_at"))
+CLEAN_SCHEMA = T.StructType([SCHEMAS["readings"][c] for c in (
+    "measured_at", "station_code", "parameter", "unit", "value", "loaded_at")])
+INDEX_SCHEMA = T.StructType([*(SCHEMAS["readings"][c] for c in ("measured_at", "station_code", "parameter", "value")),
+                             T.StructField("imeca", T.LongType()), T.StructField("band", T.StringType())])
 
 
-def resolve_table(spark: SparkSession, path: str) -> DataFrame:
-    """One row per key: the winner across every batch or day of a log-structured clean table."""
-    return pick_winners(spark.read.parquet(path).select(*CLEAN_COLUMNS))
+def clean_table(spark: SparkSession, out: str) -> MonthlyTable:
+    return MonthlyTable(spark, f"{out}/clean", CLEAN_SCHEMA)
 
 
-def compact(spark: SparkSession, log_path: str, out: str) -> DataFrame:
-    """Write the resolved table (one row per key) to ``out`` and read it back."""
-    resolve_table(spark, log_path).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+def index_table(spark: SparkSession, out: str) -> MonthlyTable:
+    return MonthlyTable(spark, f"{out}/index", INDEX_SCHEMA)
 
 
-def write_batch(batch: DataFrame, stations: DataFrame, out: str, batch_id) -> None:
-    """Quarantine one batch's bad rows and write its winners into the batch's own slice."""
-    classified = classify_readings(batch, stations)
-    classified.filter(F.col("reason").isNotNull()).write.mode("overwrite") \
-        .parquet(f"{out}/quarantine/batch={batch_id}")
-    pick_winners(classified.filter(F.col("reason").isNull())).write.mode("overwrite") \
-        .parquet(f"{out}/clean/batch={batch_id}")
+def merge_batch(batch: DataFrame, stations: DataFrame, out: str, name: str, version: int | None = None,
+                with_index: bool = False) -> None:
+    """Merge one batch of feed rows into the clean table, and on request into the index table.
 
-
-# --------------------------------------------------------------------------- daily merge
-
-def _replace_days(spark: SparkSession, incoming: DataFrame, path: str) -> None:
-    """Replace, inside ``path`` (one folder per arrival month), the rows of every day in
-    ``incoming``; other days of the touched months are carried over unchanged.
-
-    Touched months are rebuilt in a fresh staging folder first and then swapped in
-    by dynamic partition overwrite, so a table is never read and overwritten by
-    the same job.
+    Bad rows go to the quarantine folder of the batch's ``name``, replacing those of
+    an earlier run. ``version`` numbers the change; a stream passes its batch number,
+    so that a repeated batch starts from the table as it was before.
     """
-    incoming = incoming.withColumn("month", F.substring("batch", 1, 7))
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
-    try:
-        existing = spark.read.schema(incoming.schema).parquet(path)
-    except AnalysisException:  # no table yet: the first merge writes it directly
-        existing = None
-    if existing is None:
-        # range-partitioning by day gives each task a contiguous run of days and
-        # splits a heavy day over several tasks
-        incoming.repartitionByRange("batch").write.mode("overwrite").options(**writer_opts) \
-            .partitionBy("month").parquet(path)
-        return
-    days = broadcast_if_small(incoming.select("batch", "month").distinct(), 1_000_000)
-    months = days.select("month").distinct()
-    kept = existing.join(months, "month", "left_semi").join(days.select("batch"), "batch", "left_anti")
-    staging = fresh_path(spark, "merge-staging")
-    kept.select(*incoming.columns).unionByName(incoming).repartitionByRange("batch") \
-        .write.mode("overwrite").partitionBy("month").parquet(staging)
-    spark.read.schema(incoming.schema).parquet(staging).select(*incoming.columns) \
-        .write.mode("overwrite").options(**writer_opts) \
-        .partitionBy("month").parquet(path)
-
-
-def merge_daily_batches(readings: DataFrame, stations: DataFrame, out: str) -> None:
-    """Merge the feed as daily arrival batches (calendar date of ``loaded_at``).
-
-    All given days are processed in one job: each day's winners are computed
-    per (day, key) and stored tagged with their day, one folder per arrival
-    month. That is exactly what merging the days one by one would store, since
-    the winner rule is associative; re-running a day replaces its rows with the
-    same rows, and ``resolve_table`` takes the winner per key across days.
-    """
-    spark = readings.sparkSession
-    day = F.date_format(F.to_date("loaded_at"), "yyyy-MM-dd")
-    classified = classify_readings(readings, stations).withColumn("batch", day)
-    _replace_days(spark, classified.filter(F.col("reason").isNotNull()), f"{out}/quarantine")
-    # range-partitioning by day then key satisfies the per-(day, key) grouping: one shuffle
-    good = classified.filter(F.col("reason").isNull()).repartitionByRange("batch", *READING_KEY)
-    _replace_days(spark, _winners_by(good, "batch"), f"{out}/clean")
-
+    spark = batch.sparkSession
+    table = clean_table(spark, out)
+    version = table.next_version() if version is None else version
+    classified = cut_lineage(classify_readings(batch, stations))
+    classified.where("reason is not null").write.mode("overwrite").parquet(f"{out}/quarantine/batch={name}")
+    good = classified.where("reason is null").select(*CLEAN_SCHEMA.names)
+    months = [r.month for r in good.select(month_of(F.col("measured_at")).alias("month")).distinct().collect()]
+    # ranges of the key, time first, split a heavy month and give each task few months to write
+    rows = table.read(months, before=version).unionByName(good).repartitionByRange(*READING_KEY)
+    table.replace_months(pick_winners(rows), months, version)
+    if with_index:
+        index_table(spark, out).replace_months(index_frame(table.read(months)), months, version)
+
+
+# --------------------------------------------------------------------------- arrival batches
 
 def readings_incremental_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Merge the feed in daily arrival batches into the clean table; return the resolved table."""
+    """Load the feed in batches by date of arrival into the clean table and return it.
+
+    A first load takes a year of arrival days at a time, in order; the result does
+    not depend on where batches begin. Daily loads call ``merge_batch`` with a day.
+    """
     out = out or fresh_path(spark, "readings_incremental_merge")
-    merge_daily_batches(read_table(spark, root, "readings"), read_table(spark, root, "stations"), out)
-    return resolve_table(spark, f"{out}/clean")
+    readings, stations = read_table(spark, root, "readings"), read_table(spark, root, "stations")
+    years = readings.select(F.year("loaded_at").alias("year")).distinct().orderBy("year").collect()
+    for (year,) in years:
+        arrived = F.col("loaded_at") >= F.lit(f"{year}-01-01").cast("timestamp_ntz")
+        before = F.col("loaded_at") < F.lit(f"{year + 1}-01-01").cast("timestamp_ntz")
+        merge_batch(readings.where(arrived & before), stations, out, str(year))
+    return clean_table(spark, out).read()
 
 
 # --------------------------------------------------------------------------- structured streaming
 
-def feed_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """The feed landing in ``folder`` as a stream with a declared schema, oldest files first."""
-    return (spark.readStream.schema(SCHEMAS["readings"])
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("latestFirst", False)
-            .option("pathGlobFilter", pattern)
-            .parquet(folder))
+def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 200) -> DataFrame:
+    """The feed at ``path``, one file or a folder of part files, as a stream with a declared schema."""
+    stream = spark.readStream.schema(SCHEMAS["readings"]).option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_folder(spark, path):
+        return stream.parquet(path)
+    folder, _, name = path.rpartition("/")
+    return stream.option("pathGlobFilter", name).parquet(folder)
 
 
-def run_stream_ingest(spark: SparkSession, folder: str, stations: DataFrame, out: str,
-                      available_now: bool = True, max_batches: int | None = None,
-                      pattern: str = "*.parquet"):
+def run_stream_ingest(spark: SparkSession, path: str, stations: DataFrame, out: str, available_now: bool = True,
+                      max_batches: int | None = None, max_files_per_trigger: int = 200, with_index: bool = False):
     """Run (or resume) the streaming ingest from its checkpoint under ``out``.
 
     With ``available_now`` the query drains what has arrived and stops;
     ``max_batches`` stops it earlier, as an interruption would.
     """
-    stations = stations.select("station_code").cache()
-
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, stations, out, batch_id)
+        merge_batch(batch, stations, out, str(batch_id), batch_id, with_index)
 
-    writer = feed_stream(spark, folder, pattern).writeStream.foreachBatch(each_batch) \
+    writer = feed_stream(spark, path, max_files_per_trigger).writeStream.foreachBatch(each_batch) \
         .option("checkpointLocation", f"{out}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()
@@ -146,29 +107,18 @@ def run_stream_ingest(spark: SparkSession, folder: str, stations: DataFrame, out
     return query
 
 
-READINGS_FILE = "readings.parquet"
-
-
 def readings_stream_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Stream the feed through the cleaning rules into the clean table; return the resolved table."""
+    """Stream the feed through the cleaning rules into the clean table and return it."""
     out = out or fresh_path(spark, "readings_stream_ingest")
-    run_stream_ingest(spark, root, read_table(spark, root, "stations"), out, pattern=READINGS_FILE)
-    return resolve_table(spark, f"{out}/clean")
-
-
-def index_view(clean: DataFrame) -> DataFrame:
-    rows = clean.filter(F.col("parameter").isin(*INDEXED_PARAMETERS))
-    return rows.select("measured_at", "station_code", "parameter", "value",
-                       imeca(F.col("parameter"), F.col("value")).alias("imeca")) \
-        .withColumn("band", index_band(F.col("imeca")))
+    run_stream_ingest(spark, table_path(root, "readings"), read_table(spark, root, "stations"), out)
+    return clean_table(spark, out).read()
 
 
 def air_quality_index_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Streaming index: the cleaned stream resolved per key, scored on the index and banded.
+    """Keep a stored table of index and band current as the feed streams in, and return it.
 
-    Corrections replace earlier rows of their key because the resolved view
-    always takes the key's winner; the index follows from the winning value.
+    A correction replaces the row of its key.
     """
     out = out or fresh_path(spark, "air_quality_index_stream")
-    run_stream_ingest(spark, root, read_table(spark, root, "stations"), out, pattern=READINGS_FILE)
-    return index_view(resolve_table(spark, f"{out}/clean"))
+    run_stream_ingest(spark, table_path(root, "readings"), read_table(spark, root, "stations"), out, with_index=True)
+    return index_table(spark, out).read()

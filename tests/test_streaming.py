@@ -57,29 +57,56 @@ def test_stream_survives_stop_and_restart(spark):
     feed_dir, out = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="stream-out-")
     _write_chunks(rows, feed_dir, 5)
     stations = _stations(spark)
-    rs.run_stream_ingest(spark, feed_dir, stations, out, max_batches=2)
-    rs.run_stream_ingest(spark, feed_dir, stations, out)
-    rs.run_stream_ingest(spark, feed_dir, stations, out)
-    streamed = rs.resolve_table(spark, f"{out}/clean")
+    run = lambda **how: rs.run_stream_ingest(spark, feed_dir, stations, out, max_files_per_trigger=1, with_index=True, **how)
+    run(max_batches=2)
+    run()
+    run()
+    stored = rs.clean_table(spark, out).read()
     batch = aq.clean_readings(spark.createDataFrame(rows, SCHEMAS["readings"]), stations)
-    assert streamed.count() == batch.count() == 41
-    assert _same(streamed, batch)
-    fix = streamed.filter("measured_at = '2023-03-01 00:00:00'").first()
-    assert fix.value == 0.09
+    assert stored.count() == batch.count() == 41
+    assert _same(stored, batch)
+    assert stored.filter("measured_at = '2023-03-01 00:00:00'").first().value == 0.09
     reasons = {r.reason for r in spark.read.parquet(f"{out}/quarantine").collect()}
     assert reasons == {"null_value", "unknown_station"}
-    assert _same(rs.index_view(streamed), aq.index_frame(batch))
+    index = rs.index_table(spark, out).read()
+    assert index.count() == aq.index_frame(batch).count() and _same(index, aq.index_frame(batch))
 
 
-def test_daily_merge_is_rerunnable_and_boundary_free(spark):
-    rows = _feed()
-    readings = spark.createDataFrame(rows, SCHEMAS["readings"])
-    stations = _stations(spark)
+def test_a_repeated_batch_number_starts_from_the_state_before_it(spark):
+    readings, stations = spark.createDataFrame(_feed(), SCHEMAS["readings"]), _stations(spark)
     out = tempfile.mkdtemp(prefix="merge-out-")
-    rs.merge_daily_batches(readings, stations, out)
-    first = sorted(rs.resolve_table(spark, f"{out}/clean").collect())
-    one_day = readings.filter("to_date(loaded_at) = date'2023-03-02'")
-    rs.merge_daily_batches(one_day, stations, out)
-    again = sorted(rs.resolve_table(spark, f"{out}/clean").collect())
-    batch = sorted(aq.clean_readings(readings, stations).collect())
-    assert first == batch and again == batch
+    rs.merge_batch(readings.limit(20), stations, out, "0", 0)
+    for _ in range(2):
+        rs.merge_batch(readings, stations, out, "1", 1)
+    assert _same(rs.clean_table(spark, out).read(), aq.clean_readings(readings, stations))
+
+
+def test_stream_reads_one_file_or_a_folder_of_parts(spark):
+    rows, stations = _feed(), _stations(spark)
+    for n_files in (1, 3):
+        root = tempfile.mkdtemp(prefix="tables-")
+        os.mkdir(f"{root}/parts")
+        _write_chunks(rows, f"{root}/parts", n_files)
+        os.rename(f"{root}/parts/feed_000.parquet" if n_files == 1 else f"{root}/parts", f"{root}/readings.parquet")
+        stations.write.parquet(f"{root}/stations.parquet")
+        assert _same(rs.readings_stream_ingest(spark, root), aq.readings_ingest(spark, root))
+
+
+def test_merging_batches_again_changes_nothing(spark):
+    readings, stations = spark.createDataFrame(_feed(), SCHEMAS["readings"]), _stations(spark)
+    out = tempfile.mkdtemp(prefix="merge-out-")
+    days = [r[0] for r in readings.selectExpr("to_date(loaded_at) d").distinct().orderBy("d").collect()]
+    for day in [*days, days[1]]:
+        rs.merge_batch(readings.where(f"to_date(loaded_at) = date'{day}'"), stations, out, str(day))
+    stored = rs.clean_table(spark, out).read()
+    assert stored.count() == 41 and _same(stored, aq.clean_readings(readings, stations))
+    assert spark.read.parquet(f"{out}/quarantine").count() == 2
+
+
+def test_a_feed_of_bad_rows_gives_empty_tables(spark):
+    bad = spark.createDataFrame([(*r[:6], None, r[7]) for r in _feed()], SCHEMAS["readings"])
+    clean = aq.ingest(bad, _stations(spark), out := tempfile.mkdtemp(prefix="bad-"))
+    assert clean.count() == 0 and clean.columns == aq.CLEAN_COLUMNS
+    assert spark.read.parquet(f"{out}/quarantine").count() == len(_feed())
+    rs.merge_batch(bad, _stations(spark), out + "/merge", "0")
+    assert rs.clean_table(spark, out + "/merge").read().count() == 0
