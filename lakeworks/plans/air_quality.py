@@ -380,7 +380,8 @@ def _enriched_inputs(spark: SparkSession, root: str) -> DataFrame:
 def enriched_readings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Clean readings inside the study area with calendar parts and borough attributes."""
     out = out or fresh_path(spark, "enriched_readings")
-    return write_parquet(_enriched_inputs(spark, root), out, partition_by=["year", "month"])
+    rows = _enriched_inputs(spark, root).repartitionByRange("measured_at", "station_code")
+    return write_parquet(rows, out, partition_by=["year", "month"])
 
 
 # --------------------------------------------------------------------------- dense monthly grid

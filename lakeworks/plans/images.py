@@ -23,7 +23,7 @@ from lakeworks.functions import pixels as px
 from lakeworks.functions.hashing import unit_hash
 from lakeworks.operators.io import write_parquet
 from lakeworks.operators.quantiles import rank_within
-from lakeworks.session import fresh_path
+from lakeworks.session import cut_lineage, fresh_path
 from lakeworks.sources.tables import read_table
 
 SIDE = 64
@@ -294,16 +294,20 @@ def kmeans_1d(values: np.ndarray, weights: np.ndarray, k: int, max_iter: int = 1
     centres = np.array([values[min(np.searchsorted(cum, (i + 0.5) / k), len(values) - 1)] for i in range(k)],
                        dtype=float)
     centres = np.unique(centres)
-    while len(centres) < k and len(centres) < len(values):
-        centres = np.unique(np.append(centres, values[len(centres) * len(values) // k]))
+    farthest = lambda: values[np.abs(values[:, None] - centres[None, :]).min(axis=1).argmax()]
+    while len(centres) < min(k, len(values)):
+        centres = np.sort(np.append(centres, farthest()))
     for _ in range(max_iter):
         assign = np.argmin(np.abs(values[:, None] - centres[None, :]), axis=1)
-        new = np.array([np.average(values[assign == j], weights=weights[assign == j])
-                        if weights[assign == j].sum() > 0 else centres[j] for j in range(len(centres))])
+        mass = np.bincount(assign, weights, len(centres))
+        new = np.bincount(assign, weights * values, len(centres)) / np.where(mass > 0, mass, 1)
+        if (mass == 0).any():
+            new[np.argmin(mass)] = farthest()
+            new = np.where((mass == 0) & (np.arange(len(new)) != np.argmin(mass)), centres, new)
         if np.allclose(new, centres, atol=1e-12, rtol=0):
             break
-        centres = new
-    return np.sort(centres)
+        centres = np.sort(new)
+    return centres
 
 
 def kmeans_frame(pixels: DataFrame, k: int = 4) -> DataFrame:
@@ -368,10 +372,10 @@ def stratified_split(spark: SparkSession, root: str, seed: int = 42, fraction: f
 
 def labelled_split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """(train, test) image features with non-null labels, split by the seeded hold-out."""
-    feats = features_frame(read_table(spark, root, "scans")).filter(F.col("label").isNotNull())
-    split = split_frame(feats)
-    both = feats.join(split, "scan_id")
-    return both.filter("split = 'train'").drop("split"), both.filter("split = 'test'").drop("split")
+    rows = write_parquet(features_frame(read_table(spark, root, "scans")).filter(F.col("label").isNotNull()),
+                         fresh_path(spark, "labelled-features"))
+    in_test = unit_hash(F.col("scan_id"), 42) < 0.3
+    return rows.filter(~in_test), rows.filter(in_test)
 
 
 # --------------------------------------------------------------------------- neighbours
@@ -394,6 +398,11 @@ def knn_frame(train: DataFrame, test: DataFrame, k: int = 6, block_rows: int = 1
     te = test.select(F.col("scan_id").alias("query_id"), F.col(vector).alias("v")) \
         .withColumn("qb", F.pmod(F.xxhash64("query_id"), F.lit(bq))) \
         .withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(bt - 1)).cast("array<bigint>")))
+    return nearest_in_groups(te, tr, k)
+
+
+def nearest_in_groups(te: DataFrame, tr: DataFrame, k: int) -> DataFrame:
+    """The k nearest rows of ``tr`` for each row of ``te`` among those that share a group ``(qb, tb)``."""
     schema = "query_id long, scan_id long, label string, d2 double"
 
     def nearest(q: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
@@ -448,12 +457,48 @@ def random_projection(df: DataFrame, dims: int, out_dims: int = 256, seed: int =
     return df.withColumn("projected", project(F.col(vector)))
 
 
-def approx_knn_classify(spark: SparkSession, root: str, k: int = 6, out_dims: int = 256) -> DataFrame:
-    """k-NN vote with neighbours searched in a random projection of the features."""
+def approx_knn_frame(train: DataFrame, test: DataFrame, k: int = 6, probes: int = 8, candidates: int = 10,
+                     max_cells: int = 4096) -> DataFrame:
+    """About the k nearest training rows per test row, found through an index of coarse cells.
+
+    Cells are centred on about sqrt(n) training rows, at most ``max_cells``, picked by
+    hash. A test row is compared with the rows of its ``probes`` nearest cells in a
+    random projection, and the best ``candidates`` x k are ranked by full distance.
+    """
+    spark, n_cells = train.sparkSession, min(max_cells, max(1, math.isqrt(train.count())))
+    near, far = (cut_lineage(random_projection(df, SIDE * SIDE)) for df in (train, test))
+    centres = [r[0] for r in near.orderBy(F.xxhash64("scan_id"), "scan_id").limit(n_cells).select("projected").collect()]
+    if not centres:
+        return spark.createDataFrame([], "query_id long, nn array<struct<d2: double, scan_id: long, label: string>>")
+    shared = spark.sparkContext.broadcast(np.array(centres))
+
+    def cells(n: int):
+        @F.pandas_udf("array<long>")
+        def nearest_cells(v: pd.Series) -> pd.Series:
+            X, C = np.vstack(v.to_numpy()), shared.value
+            d2 = (C ** 2).sum(axis=1) - 2 * X @ C.T
+            return pd.Series(list(np.argsort(d2, axis=1, kind="stable")[:, :n]))
+        return F.explode(nearest_cells("projected"))
+
+    tr = near.select("scan_id", "label", F.col("projected").alias("v"), F.lit(0).alias("qb"), cells(1).alias("tb"))
+    te = far.select(F.col("scan_id").alias("query_id"), F.col("projected").alias("v"), F.lit(0).alias("qb"),
+                    cells(probes).alias("tb"))
+    found = nearest_in_groups(te, tr, candidates * k).select("query_id", F.explode("nn.scan_id").alias("scan_id"))
+    pairs = (found.join(train.select("scan_id", "label", F.col("features").alias("a")), "scan_id")
+             .join(test.select(F.col("scan_id").alias("query_id"), F.col("features").alias("b")), "query_id"))
+
+    @F.pandas_udf("double")
+    def distance(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([float(((np.asarray(x, float) - np.asarray(y, float)) ** 2).sum()) for x, y in zip(a, b)])
+
+    ranked = pairs.select("query_id", F.struct(distance("a", "b").alias("d2"), "scan_id", "label").alias("n"))
+    return ranked.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list("n")), 1, k).alias("nn"))
+
+
+def approx_knn_classify(spark: SparkSession, root: str, k: int = 6) -> DataFrame:
+    """k-NN vote with neighbours found through an index of coarse cells."""
     train, test = labelled_split(spark, root)
-    train = random_projection(train, SIDE * SIDE, out_dims)
-    test = random_projection(test, SIDE * SIDE, out_dims)
-    return knn_predictions(train, test, k, vector="projected")
+    return test.select("scan_id", "label").join(vote(approx_knn_frame(train, test, k)), "scan_id", "left")
 
 
 # --------------------------------------------------------------------------- naive Bayes
@@ -608,7 +653,7 @@ def svm_frame(train: DataFrame, test: DataFrame, components: int = 512, seed: in
     rng = np.random.default_rng(seed)
     W = rng.standard_normal((d, components)) * math.sqrt(2.0 * gamma)
     b = rng.uniform(0, 2 * math.pi, components)
-    tr_f, te_f = fourier_features(train, W, b), fourier_features(test, W, b)
+    tr_f, te_f = (cut_lineage(fourier_features(df, W, b)) for df in (train, test))
     results = []
     two = tr_f.withColumn("label", F.when(F.col("label") == "normal", "normal").otherwise("abnormal"))
     two_te = te_f.withColumn("label", F.when(F.col("label") == "normal", "normal").otherwise("abnormal"))
@@ -635,6 +680,8 @@ def batch_predict(spark: SparkSession, root: str) -> DataFrame:
     frames = [nb_predictions(train, test, kind).withColumn("model", F.lit(f"{kind}_nb"))
               for kind in ("gaussian", "multinomial", "bernoulli")]
     frames.append(knn_predictions(train, test).withColumn("model", F.lit("knn")))
+    frames.append(mlp_frame(train, test).withColumn("model", F.lit("mlp")))
+    frames.append(svm_frame(train, test).withColumn("model", F.concat(F.lit("svm_"), "task")).drop("task"))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
