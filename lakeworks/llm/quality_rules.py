@@ -75,7 +75,7 @@ def rejections() -> dict[str, Column]:
     text = F.coalesce("text", F.lit(""))
     return {
         "symbols": F.col("n_symbols") > 0.1 * F.col("n_words"),
-        "repeated_lines": F.col("n_dup_lines") > 0.3 * F.col("n_lines"),
+        "repeated_lines": F.col("n_dup_lines") > 0.5 * F.col("n_lines"),
         "word_length": ~F.col("word_chars").between(2 * F.col("n_words"), 20 * F.col("n_words")),
         "capitals": F.length(F.regexp_replace(text, "[^A-Z]+", "")) > 0.3 * F.col("word_chars"),
         "shouting": F.regexp_count(text, F.lit(r"[!?]{2,}")) > 0.1 * F.col("n_words"),
