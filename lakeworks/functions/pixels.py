@@ -80,33 +80,33 @@ def block_means(pixels: bytes, h: int, w: int, c: int, block: int = 8) -> np.nda
 
 
 def slic(img: np.ndarray, n_segments: int = 400, compactness: float = 10.0, iterations: int = 10) -> np.ndarray:
-    """Simple linear iterative clustering on a grey image: labels per pixel.
+    """Simple linear iterative clustering of an image (row, column, channel; values in [0, 1]): a label per pixel.
 
-    Centres start on a regular grid of step S; each round assigns every pixel to
-    the nearest centre within 2S by distance sqrt(dc^2 + (ds / S)^2 m^2), then
-    moves centres to their members' means. No connectivity pass.
+    Segments start as the cells of a regular grid of step S. Each round assigns
+    every pixel to the best of the nine segments that began around its cell, by
+    distance sqrt(dc^2 + (ds / S)^2 m^2), then moves centres to their members'
+    means. No connectivity pass.
     """
-    h, w = img.shape
+    h, w, channels = img.shape
     step = max(1.0, np.sqrt(h * w / float(n_segments)))
-    gy = np.arange(step / 2, h, step)
-    gx = np.arange(step / 2, w, step)
-    cy, cx = [a.ravel() for a in np.meshgrid(gy, gx, indexing="ij")]
-    cv = img[np.clip(cy.astype(int), 0, h - 1), np.clip(cx.astype(int), 0, w - 1)]
-    yy, xx = np.mgrid[0:h, 0:w]
-    py, px, pv = yy.ravel().astype(float), xx.ravel().astype(float), img.ravel()
-    labels = np.zeros(h * w, dtype=np.int64)
+    rows, cols = max(1, round(h / step)), max(1, round(w / step))
+    y, x = (a.ravel() for a in np.mgrid[0:h, 0:w])
+    cell_y, cell_x = y * rows // h, x * cols // w
+    places = np.stack([y, x], axis=1) / step * (compactness / 255.0)
+    points = np.hstack([img.reshape(-1, channels), places])
+    labels, centres = cell_y * cols + cell_x, np.zeros((rows * cols, points.shape[1]))
     for _ in range(iterations):
-        dy = py[:, None] - cy[None, :]
-        dx = px[:, None] - cx[None, :]
-        ds2 = dy * dy + dx * dx
-        dc2 = (pv[:, None] - cv[None, :]) ** 2
-        d = dc2 + ds2 / (step * step) * (compactness / 255.0) ** 2
-        d[(np.abs(dy) > 2 * step) | (np.abs(dx) > 2 * step)] = np.inf
-        labels = np.argmin(d, axis=1)
-        counts = np.bincount(labels, minlength=len(cy))
-        keep = counts > 0
-        cy = np.where(keep, np.bincount(labels, py, len(cy)) / np.maximum(counts, 1), cy)
-        cx = np.where(keep, np.bincount(labels, px, len(cx)) / np.maximum(counts, 1), cx)
-        cv = np.where(keep, np.bincount(labels, pv, len(cv)) / np.maximum(counts, 1), cv)
-    _, dense = np.unique(labels, return_inverse=True)
-    return dense.astype(np.int32)
+        counts = np.bincount(labels, minlength=rows * cols)
+        sums = np.stack([np.bincount(labels, p, rows * cols) for p in points.T], axis=1)
+        # a segment without pixels keeps its centre
+        centres = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], centres)
+        nearest = np.full(h * w, np.inf)
+        for down in (-1, 0, 1):
+            for right in (-1, 0, 1):
+                near_y, near_x = cell_y + down, cell_x + right
+                inside = (near_y >= 0) & (near_y < rows) & (near_x >= 0) & (near_x < cols)
+                segment = np.where(inside, near_y * cols + near_x, 0)
+                distance = np.where(inside, ((points - centres[segment]) ** 2).sum(axis=1), np.inf)
+                labels = np.where(distance < nearest, segment, labels)
+                nearest = np.minimum(distance, nearest)
+    return np.unique(labels, return_inverse=True)[1].astype(np.int32)

@@ -1,11 +1,10 @@
 """Exact and approximate quantiles per group.
 
-Exact quantiles need each value's rank inside its group. A window partitioned
-by group would put a whole group (possibly a third of the table) in one task,
-so ranks are computed from a range-partitioned sort instead: every task sorts
-one key range, a tiny (group, partition) count table gives each partition's
-offset, and a row's rank is its offset plus its position in the partition.
-Only rows sitting at a wanted rank survive the final filter.
+Exact quantiles need each value's rank inside its group. Values are first counted,
+so equal ones cost one row, and ranks are running totals of these counts. A window
+partitioned by group could put a whole group (possibly a third of the table) in one
+task, so totals come from ranges of the sorted order instead: every task sums one
+range, and a tiny (group, partition) table gives each range's offset.
 """
 
 from __future__ import annotations
@@ -54,33 +53,47 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return out.select(*cols, (F.col("_offset") + F.col("_local") - F.col("_first")).alias("rank"))
 
 
-def ranked(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Rows of ``df`` (non-null ``value``) with ``rank``, 0-based within each key group by value."""
-    return rank_within(df.filter(F.col(value).isNotNull()), keys, [value])
-
-
-def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
-                    probs: dict[str, float]) -> DataFrame:
-    """Per key group: ``n`` and each named quantile, interpolated linearly between the
-    sorted values at 0-based positions floor((n - 1) p) and ceil((n - 1) p)."""
-    keys = list(keys)
-    counts = df.filter(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    wanted = []
-    for name, p in probs.items():
-        pos = (F.col("n") - 1) * F.lit(float(p))
-        wanted.append(F.struct(F.lit(name).alias("q"), pos.alias("pos")))
-    targets = counts.select(*keys, "n", F.explode(F.array(*wanted)).alias("t")) \
-        .select(*keys, "n", "t.q", "t.pos")
-    targets = targets.withColumn("lo", F.floor("pos").cast("long")).withColumn("hi", F.ceil("pos").cast("long"))
-    needed = targets.select(*keys, F.explode(F.array("lo", "hi")).alias("rank")).distinct()
-    hits = ranked(df, keys, value).join(needed, keys + ["rank"])
-    lo = hits.select(*keys, F.col("rank").alias("lo"), F.col(value).alias("v_lo"))
-    hi = hits.select(*keys, F.col("rank").alias("hi"), F.col(value).alias("v_hi"))
-    t = targets.join(lo, keys + ["lo"]).join(hi, keys + ["hi"])
-    t = t.withColumn("qv", F.col("v_lo") + (F.col("pos") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo")))
-    wide = t.groupBy(*keys, "n").agg(*[F.max(F.when(F.col("q") == name, F.col("qv"))).alias(name)
-                                       for name in probs])
-    return wide
+def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:
+    """``rows`` with ``before``, the sum of ``weight`` over earlier rows of the group, and its ``total``.
+
+    ``order`` must be unique within each group of ``keys``.
+    """
+    keys, order = list(keys), list(order)
+    n_parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # both readers below must see the same ranges
+    fixed = cut_lineage(rows.repartitionByRange(n_parts, *keys, *order).withColumn("_part", F.spark_partition_id()))
+    group, earlier = Window.partitionBy(*keys), (Window.unboundedPreceding, -1)
+    spans = fixed.groupBy(*keys, "_part").agg(F.sum(weight).alias("_sum")).select(
+        *keys, "_part", F.sum("_sum").over(group).alias("total"),
+        F.coalesce(F.sum("_sum").over(group.orderBy("_part").rowsBetween(*earlier)), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy(*keys, "_part").orderBy(*order).rowsBetween(*earlier)
+    return (fixed.withColumn("before", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
+            .join(spans, [*keys, "_part"]).withColumn("before", F.col("before") + F.col("_offset"))
+            .drop("_part", "_offset"))
+
+
+def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """``(*keys, value, n)``: how often each non-null value occurs in its group."""
+    return df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n"))
+
+
+def counted_quantiles(counts: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float]) -> DataFrame:
+    """Per key group of value counts: ``n`` and each named quantile, interpolated linearly between
+    the sorted values at 0-based positions floor((n - 1) p) and ceil((n - 1) p)."""
+    cells = running_totals(counts, keys, [value], "n")
+    place = lambda p: (F.col("total") - 1) * F.lit(float(p))
+    value_at = lambda rank: F.max(F.when((F.col("before") <= rank) & (rank < F.col("before") + F.col("n")), F.col(value)))
+    found = cells.groupBy(*keys).agg(F.max("total").alias("total"), *(
+        column for name, p in probs.items() for column in (
+            value_at(F.floor(place(p))).alias(f"{name}_lo"), value_at(F.ceil(place(p))).alias(f"{name}_hi"))))
+    return found.select(*keys, F.col("total").alias("n"), *(
+        (F.col(f"{name}_lo") + (place(p) - F.floor(place(p))) * (F.col(f"{name}_hi") - F.col(f"{name}_lo"))).alias(name)
+        for name, p in probs.items()))
+
+
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float]) -> DataFrame:
+    """``counted_quantiles`` of the non-null values of ``df``."""
+    return counted_quantiles(value_counts(df, keys, value), keys, value, probs)
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float],

@@ -15,14 +15,14 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeworks.functions import pixels as px
 from lakeworks.functions.hashing import unit_hash
 from lakeworks.operators.io import write_parquet
-from lakeworks.operators.quantiles import rank_within
+from lakeworks.operators.quantiles import rank_within, running_totals
 from lakeworks.session import cut_lineage, fresh_path
 from lakeworks.sources.tables import read_table
 
@@ -129,8 +129,9 @@ def bytes_udf(data: pd.Series) -> pd.Series:
 
 
 @F.pandas_udf(_INTS)
-def slic_udf(grey: pd.Series, h: pd.Series, w: pd.Series) -> pd.Series:
-    return pd.Series([px.slic(np.asarray(g, dtype=float).reshape(a, b)) for g, a, b in zip(grey, h, w)])
+def slic_udf(pixels: pd.Series, h: pd.Series, w: pd.Series, c: pd.Series) -> pd.Series:
+    return pd.Series([px.slic(np.frombuffer(p, np.uint8).reshape(a, b, d) / 255.0)
+                      for p, a, b, d in zip(pixels, h, w, c)])
 
 
 # --------------------------------------------------------------------------- validation and features
@@ -195,9 +196,9 @@ def box_blur(spark: SparkSession, root: str) -> DataFrame:
 
 
 def superpixels(spark: SparkSession, root: str) -> DataFrame:
-    """About 400 compact superpixels per grey image: a segment label per pixel."""
-    g = grey_frame(read_table(spark, root, "scans"))
-    seg = g.select("scan_id", "height", "width", slic_udf("grey", "height", "width").alias("segments"))
+    """About 400 compact superpixels of similar colour per image: a segment label per pixel."""
+    seg = valid_scans(read_table(spark, root, "scans")).select(
+        "scan_id", "height", "width", slic_udf("pixels", "height", "width", "channels").alias("segments"))
     return seg.withColumn("n_segments", F.array_max("segments") + 1)
 
 
@@ -243,13 +244,20 @@ def mask_statistics(spark: SparkSession, root: str) -> DataFrame:
 def balance_frame(pixels: DataFrame) -> DataFrame:
     """The first n pixels (by scan_id, y, x) of every label, n the smallest label's size.
 
-    Ranks within each label come from a range-partitioned sort, so a label
-    holding most pixels is spread over many tasks.
+    Counts per scan tell in which scan a label's n-th pixel lies. Earlier scans are
+    taken whole, so only that one scan's pixels are ranked.
     """
-    sizes = pixels.groupBy("label").agg(F.count(F.lit(1)).alias("c"))
-    n = sizes.agg(F.min("c")).first()[0] or 0
-    ranked = rank_within(pixels, ["label"], ["scan_id", "y", "x"], ["value"])
-    return ranked.filter(F.col("rank") < n).select("scan_id", "y", "x", "value", "label")
+    counts = cut_lineage(pixels.groupBy("label", "scan_id").agg(F.count(F.lit(1)).alias("n")))
+    size = counts.groupBy("label").agg(F.sum("n").alias("n")).agg(F.min("n")).first()[0] or 0
+    ends = (running_totals(counts, ["label"], ["scan_id"], "n")
+            .filter((F.col("before") < size) & (F.col("before") + F.col("n") >= size))
+            .select("label", F.struct("scan_id").alias("end"), (F.lit(size) - F.col("before")).alias("left")))
+    # one row for each label, of which a mask byte has at most 256
+    near = pixels.join(F.broadcast(ends), "label").withColumn("scan", F.struct("scan_id"))
+    last = (near.filter("scan = end")
+            .withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("y", "x"))).filter("rank <= left"))
+    columns = ["scan_id", "y", "x", "value", "label"]
+    return near.filter("scan < end").select(*columns).unionByName(last.select(*columns))
 
 
 def balance_pixel_classes(spark: SparkSession, root: str) -> DataFrame:
@@ -380,7 +388,7 @@ def labelled_split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
 
 # --------------------------------------------------------------------------- neighbours
 
-def knn_frame(train: DataFrame, test: DataFrame, k: int = 6, block_rows: int = 1024,
+def knn_frame(train: DataFrame, test: DataFrame, k: int = 6, block_rows: int = 2048,
               vector: str = "features") -> DataFrame:
     """Exact k nearest training rows per test row, by blocked co-grouped distance search.
 
@@ -408,15 +416,21 @@ def nearest_in_groups(te: DataFrame, tr: DataFrame, k: int) -> DataFrame:
     def nearest(q: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
         if q.empty or t.empty:
             return pd.DataFrame({"query_id": [], "scan_id": [], "label": [], "d2": []})
-        X = np.vstack(t["v"].to_numpy()).astype(float)
-        ids = t["scan_id"].to_numpy()
-        labels = t["label"].to_numpy()
-        out = []
-        for qid, qv in zip(q["query_id"].to_numpy(), q["v"].to_numpy()):
-            d2 = ((X - np.asarray(qv, dtype=float)) ** 2).sum(axis=1)
-            best = np.lexsort((ids, d2))[:k]
-            out.append(pd.DataFrame({"query_id": qid, "scan_id": ids[best], "label": labels[best], "d2": d2[best]}))
-        return pd.concat(out, ignore_index=True)
+        X, Q = (np.vstack(side["v"].to_numpy()).astype(float) for side in (t, q))
+        ids, labels = t["scan_id"].to_numpy(), t["label"].to_numpy()
+        squares = (X ** 2).sum(axis=1)
+        # less the query's own square, which does not change the order
+        rough = squares - 2 * Q @ X.T
+        kth = np.partition(rough, min(k, len(X)) - 1, axis=1)[:, min(k, len(X)) - 1]
+        # all that rounding could have kept from the k best; these are measured exactly
+        slack = 1e-9 * (squares.max() + (Q ** 2).sum(axis=1))
+        found = []
+        for i, qid in enumerate(q["query_id"].to_numpy()):
+            close = np.flatnonzero(rough[i] <= kth[i] + slack[i])
+            d2 = ((X[close] - Q[i]) ** 2).sum(axis=1)
+            best = np.lexsort((ids[close], d2))[:k]
+            found.append((np.full(len(best), qid), ids[close[best]], labels[close[best]], d2[best]))
+        return pd.DataFrame(dict(zip(("query_id", "scan_id", "label", "d2"), map(np.concatenate, zip(*found)))))
 
     cand = te.groupBy("qb", "tb").cogroup(tr.groupBy("qb", "tb")).applyInPandas(nearest, schema)
     top = cand.groupBy("query_id").agg(
@@ -535,7 +549,7 @@ def nb_scorer(kind: str, labels: list, stats: dict):
         const = -0.5 * np.log(2 * np.pi * var).sum(axis=1)
 
         def score(X):
-            return log_prior + const - 0.5 * (((X[:, None, :] - mu[None, :, :]) ** 2) / var[None, :, :]).sum(axis=2)
+            return log_prior + const - 0.5 * np.stack([((X - m) ** 2 / v).sum(axis=1) for m, v in zip(mu, var)], axis=1)
     elif kind == "multinomial":
         N = np.vstack([stats[c]["sum"] for c in labels])
         d = N.shape[1]

@@ -4,17 +4,19 @@ Per-review work is array expressions on one row. Corpus statistics (document
 frequency, term counts) aggregate partially before their shuffle. TF-IDF
 repartitions documents by id once, so term counts and per-document norms
 reuse that partitioning. Topics come from the SVD of the TF-IDF matrix, via
-its Gramian (``RowMatrix.computeGramianMatrix``), tree-aggregated from sparse
-rows in one pass; only the vocabulary-sized Gramian reaches the driver.
+its Gramian, summed from Arrow batches of sparse rows in one pass; only the
+vocabulary-sized Gramian reaches the driver.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -211,16 +213,36 @@ def review_tfidf(spark: SparkSession, root: str, max_terms: int = 1000) -> DataF
 
 # --------------------------------------------------------------------------- topics
 
+#: Documents whose dense weight rows are multiplied at once.
+GRAM_ROWS = 1024
+
+
+def gramian(rows: DataFrame, d: int) -> np.ndarray:
+    """AᵀA of the matrix whose sparse rows are ``(j, weight)``, arrays of columns and values."""
+
+    def partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((d, d))
+        for batch in batches:
+            for start in range(0, len(batch), GRAM_ROWS):
+                columns, weights = (batch[name][start:start + GRAM_ROWS] for name in ("j", "weight"))
+                dense = np.zeros((len(columns), d))
+                row = np.repeat(np.arange(len(columns)), columns.value_lengths().to_numpy())
+                dense[row, columns.flatten().to_numpy()] = weights.flatten().to_numpy()
+                total += dense.T @ dense
+        lines = pa.ListArray.from_arrays(pa.array(np.arange(d + 1) * d, pa.int32()), pa.array(total.ravel()))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(d), pa.int32()), lines], names=["i", "line"])
+
+    parts = rows.select("j", "weight").mapInArrow(partial_gram, "i int, line array<double>")
+    sums = parts.groupBy("i").agg(Summarizer.sum(array_to_vector("line")).alias("line")).orderBy("i").collect()
+    return np.array([r["line"].toArray() for r in sums]) if sums else np.zeros((d, d))
+
+
 def svd_topics(tfidf: DataFrame, k: int = 21, terms: Sequence[str] | None = None):
     """(singular values, terms, V) of the uncentred document-by-term matrix, top ``k``.
 
     ``terms`` lists the matrix columns when the caller already holds the vocabulary;
     otherwise it is read from ``tfidf`` (one extra pass).
     """
-    from pyspark.ml.linalg import SparseVector
-    from pyspark.mllib.linalg import Vectors as MLlibVectors
-    from pyspark.mllib.linalg.distributed import RowMatrix
-
     if terms is None:
         terms = [r["term"] for r in tfidf.select("term").distinct().orderBy("term").collect()]
     terms = sorted(terms)
@@ -229,14 +251,10 @@ def svd_topics(tfidf: DataFrame, k: int = 21, terms: Sequence[str] | None = None
     spark = tfidf.sparkSession
     idx = spark.createDataFrame(list(enumerate(terms)), "j int, term string")
     rows = tfidf.join(F.broadcast(idx), "term").groupBy("review_id").agg(
-        F.array_sort(F.collect_list(F.struct("j", "weight"))).alias("e"))
-    d = len(terms)
-    vectors = rows.select("e").rdd.map(lambda r: MLlibVectors.fromML(
-        SparseVector(d, [e["j"] for e in r["e"]], [e["weight"] for e in r["e"]])))
-    # One tree-aggregated pass builds the d x d Gramian (d <= vocabulary cap);
-    # its eigen-decomposition on the driver gives the singular values and V.
-    # Giving the column count spares RowMatrix a pass to find it.
-    gram = RowMatrix(vectors, numCols=d).computeGramianMatrix().toArray()
+        F.collect_list("j").alias("j"), F.collect_list("weight").alias("weight"))
+    # The d x d Gramian (d <= vocabulary cap) comes from one pass; its eigen-decomposition
+    # on the driver gives the singular values and V.
+    gram = gramian(rows, len(terms))
     evals, evecs = np.linalg.eigh(gram)
     order = np.argsort(evals)[::-1][:k]
     s = [float(math.sqrt(max(evals[i], 0.0))) for i in order]

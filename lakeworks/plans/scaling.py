@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeworks.operators.quantiles import exact_quantiles, rank_within
+from lakeworks.operators.quantiles import counted_quantiles
 from lakeworks.operators.stats import pearson
 from lakeworks.session import broadcast_if_small
 from lakeworks.sources.tables import read_table
@@ -176,13 +176,15 @@ def trace_summary_frame(trace: DataFrame, order: Sequence[str], value: str, burn
     Rows are ordered by ``order`` then by ``value``, ascending with nulls first.
     The burn-in boundary is the ``burn_in``-th row of that order, found with a
     top-k (bounded by ``burn_in`` rows per task); the sample is every row after
-    it, plus the copies of the boundary row itself that lie past the burn-in,
-    which are ranked among themselves without gathering them in one task.
+    it, plus the copies of the boundary row itself that lie past the burn-in.
+    A null or NaN value is missing: its row has a place in the order, first among
+    equals, but does not enter the figures.
     """
+    trace = trace.withColumn(value, F.when(~F.isnan(value), F.col(value)))
     keys = list(order) + [value]
     head = trace.select(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in keys]) \
         .limit(burn_in).collect() if burn_in > 0 else []
-    sample = trace
+    sample, in_burn_in = trace, F.lit(0)
     if burn_in > 0 and len(head) < burn_in:
         sample = trace.limit(0)
     elif burn_in > 0:
@@ -198,12 +200,13 @@ def trace_summary_frame(trace: DataFrame, order: Sequence[str], value: str, burn
             after = gt if after is None else gt | (eq & after)
             equal = eq if equal is None else eq & equal
         in_head = sum(1 for r in head if all(r[c] == last[c] for c in keys))
-        copies = rank_within(trace.filter(equal).select(value), [], [value]) \
-            .filter(F.col("rank") >= in_head).select(value)
-        sample = trace.filter(after).select(value).unionByName(copies)
-    vals = sample.select(F.col(value).alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
-    q = exact_quantiles(vals, [], "v", TRACE_QUANTILES).drop("n").withColumn("_k", F.lit(1))
-    m = vals.agg(F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean")).withColumn("_k", F.lit(1))
+        sample = trace.filter(after | equal)
+        in_burn_in = F.when(F.col(value).eqNullSafe(F.lit(last[value])), in_head).otherwise(0)
+    counts = (sample.groupBy(value).agg((F.count(F.lit(1)) - in_burn_in).alias("n"))
+              .filter(F.col(value).isNotNull() & (F.col("n") > 0)).select(F.col(value).alias("v"), "n"))
+    q = counted_quantiles(counts, [], "v", TRACE_QUANTILES).drop("n").withColumn("_k", F.lit(1))
+    m = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), (F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("mean")) \
+        .withColumn("_k", F.lit(1))
     return m.join(q, "_k", "left").select("n", "mean", "median", "lo", "hi")
 
 

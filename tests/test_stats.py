@@ -3,7 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from lakeworks.operators.quantiles import exact_quantiles, rank_within
+from lakeworks.operators.quantiles import exact_quantiles, rank_within, running_totals
 from lakeworks.plans import scaling as sc
 from lakeworks.plans.profiling import profile_frame
 from lakeworks.sources.tables import SCHEMAS
@@ -145,3 +145,24 @@ def test_approx_quartiles_lie_within_rank_bound(spark, data_root):
             target = (n - 1) * p
             assert hi >= lo, (name, q)
             assert min(abs(lo - target), abs(hi - target), 0 if lo <= target <= hi else n) <= 0.01 * n
+
+
+def test_running_totals_of_a_group_over_many_ranges(spark):
+    rows = [("hot", i, i % 7) for i in range(500)] + [("small", 3, 5)]
+    found = running_totals(spark.createDataFrame(rows, ["g", "i", "w"]), ["g"], ["i"], "w").collect()
+    assert len(found) == 501
+    for r in found:
+        same = [(i, w) for g, i, w in rows if g == r.g]
+        assert (r.before, r.total) == (sum(w for i, w in same if i < r.i), sum(w for _, w in same))
+
+
+def test_trace_summary_of_missing_and_repeated_rows(spark):
+    """NaN and null come first among equals, and copies of the boundary row lie on both sides of it."""
+    rows = [(1, 1, float("nan")), (1, 1, None), (1, 1, -5.0)] + [(2, 2, 7.0)] * 4 + [(3, 3, float("nan")), (4, 4, 1.0)]
+    frame = spark.createDataFrame(rows, "ts int, event_id int, energy double")
+    r = sc.trace_summary_frame(frame, ["ts", "event_id"], "energy", 5).first()
+    kept = [7.0, 7.0, 1.0]
+    assert (r.n, r.median) == (3, 7.0) and abs(r.mean - np.mean(kept)) < 1e-12
+    assert abs(r.lo - np.quantile(kept, 0.025)) < 1e-12
+    none = sc.trace_summary_frame(frame, ["ts", "event_id"], "energy", 50).first()
+    assert tuple(none) == (0, None, None, None, None)
