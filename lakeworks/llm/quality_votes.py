@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm.samples import bounded_sample, fold
+from lakeworks.llm.samples import fold, labelled_sample
 from lakeworks.sources.tables import read_table
 
 HELD_OUT_FOLD, FOLDS = 2, 4
@@ -79,9 +79,9 @@ def to_latent(terms: np.ndarray, projection: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
-def learn_quality(labelled: DataFrame, per_label: int = LABELLED_PER_LABEL) -> LabelledVectors:
-    """Latent vectors of about ``per_label`` documents of each label in ``labelled(doc_id, text, quality)``."""
-    rows = (bounded_sample(labelled, "quality", per_label)
+def learn_quality(docs: DataFrame, labels: DataFrame, per_label: int = LABELLED_PER_LABEL) -> LabelledVectors:
+    """Latent vectors of about ``per_label`` documents of each label in ``labels(doc_id, quality)``."""
+    rows = (labelled_sample(docs, labels, "quality", per_label)
             .select("doc_id", "quality", term_vector(F.col("text")).alias("terms")).orderBy("doc_id").collect())
     terms = np.array([np.frombuffer(r.terms, np.float32) for r in rows]).reshape(len(rows), N_TERMS)
     weights = np.log((1 + len(rows)) / (1 + (terms > 0).sum(axis=0))) + 1
@@ -119,9 +119,7 @@ def quality_score(text: Column, model: LabelledVectors, spark: SparkSession) ->
 def neighbour_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document; one fold of the labels is held out from learning."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    labels = (read_table(spark, root, "labels").where("quality is not null")
-              .groupBy("doc_id").agg(F.max("quality").alias("quality")))
     held_out = fold(F.col("doc_id"), FOLDS) == HELD_OUT_FOLD
-    model = learn_quality(docs.join(labels.where(~held_out), "doc_id"))
+    model = learn_quality(docs, read_table(spark, root, "labels").where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), quality_score(F.col("text"), model, spark).alias("score"))
             .withColumn("predicted", (F.col("score") >= HIGH_QUALITY).cast("int")))

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeworks.session import broadcast_if_small
+
 
 def fold(doc_id: Column, folds: int) -> Column:
     """Fold of a document, from the CRC-32 of its id written as text."""
@@ -23,3 +25,15 @@ def bounded_sample(rows: DataFrame, label: str, per_label: int, key: str = "doc_
     chosen = [F.col(label).eqNullSafe(F.lit(value)) & (F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(
         min(1.0, per_label / n) * (1 << 30))) for value, n in counts]
     return rows.where(reduce(Column.__or__, chosen, F.lit(False)))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: int) -> DataFrame:
+    """``(doc_id, text, label)`` of about ``per_label`` documents of each label.
+
+    ``labels`` may repeat a ``doc_id``, whose largest label then counts. They are
+    sampled before they meet the texts, so no text of ``docs(doc_id, text)`` is moved
+    except those that are picked.
+    """
+    one_each = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias(label))
+    chosen = broadcast_if_small(bounded_sample(one_each, label, per_label))
+    return docs.select("doc_id", "text").join(chosen, "doc_id")

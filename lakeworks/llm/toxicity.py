@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm.samples import bounded_sample, fold
+from lakeworks.llm.samples import fold, labelled_sample
 from lakeworks.sources.tables import read_table
 
 HELD_OUT_FOLD, FOLDS = 2, 4
@@ -107,14 +107,14 @@ def fit_machine(rows: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Fa
     return machine
 
 
-def learn_toxicity(labelled: DataFrame, per_label: int = LABELLED_PER_LABEL) -> FactorizationMachine:
-    """Fit the machine to about ``per_label`` documents of each label in ``labelled(doc_id, text, toxic)``."""
+def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = LABELLED_PER_LABEL) -> FactorizationMachine:
+    """Fit the machine to about ``per_label`` documents of each label in ``labels(doc_id, toxic)``."""
 
     @F.arrow_udf("binary")
     def hashes(texts: pa.Array) -> pa.Array:
         return pa.array([term_hashes(t.as_py()).tobytes() for t in texts.cast(pa.binary())], pa.binary())
 
-    rows = (bounded_sample(labelled, "toxic", per_label)
+    rows = (labelled_sample(docs, labels, "toxic", per_label)
             .select("doc_id", "toxic", hashes("text").alias("terms")).orderBy("doc_id").collect())
     return fit_machine([np.frombuffer(r.terms, np.uint64) for r in rows], np.array([r.toxic for r in rows], float))
 
@@ -133,10 +133,8 @@ def toxicity_score(text: Column, machine: FactorizationMachine, spark: SparkSess
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document; one fold of the labels is held out from learning."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    labels = (read_table(spark, root, "labels").where("toxic is not null")
-              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     held_out = fold(F.col("doc_id"), FOLDS) == HELD_OUT_FOLD
-    machine = learn_toxicity(docs.join(labels.where(~held_out), "doc_id"))
+    machine = learn_toxicity(docs, read_table(spark, root, "labels").where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"),
                         toxicity_score(F.col("text"), machine, spark).alias("score"))
             .withColumn("predicted", (F.col("score") >= TOXIC).cast("int")))

@@ -8,7 +8,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lakeworks.llm import html_text, language, mixing, quality_rules, quality_votes, tokens, toxicity
+from lakeworks.llm import html_text, language, mixing, quality_rules, quality_votes, samples, tokens, toxicity
 
 ENGLISH = "the house and the garden are where they were when we left them there this morning".split()
 GERMAN = "das haus und der garten sind noch da wo wir sie heute morgen zurück gelassen haben".split()
@@ -116,11 +116,21 @@ def test_without_labels_nothing_is_known(documents):
                                    "lang": F.lit(None).cast("string")})
     assert language.learn_languages(unlabelled).languages == []
     assert language.in_known_language(unlabelled).count() == 0
-    for score in (quality_votes.quality_score(F.col("text"), quality_votes.learn_quality(unlabelled), docs.sparkSession),
-                  toxicity.toxicity_score(F.col("text"), toxicity.learn_toxicity(unlabelled), docs.sparkSession)):
+    for score in (quality_votes.quality_score(F.col("text"), quality_votes.learn_quality(docs, unlabelled), docs.sparkSession),
+                  toxicity.toxicity_score(F.col("text"), toxicity.learn_toxicity(docs, unlabelled), docs.sparkSession)):
         assert [r[0] for r in docs.select(score).collect()] == [0.5, 0.5]
 
 
+def test_labelled_sample_is_bounded_and_takes_the_largest_label(spark, documents):
+    docs = documents([f"text {i}" for i in range(4000)])
+    labels = spark.range(4000).selectExpr("id AS doc_id", "cast(id % 2 AS int) AS quality")
+    labels = labels.unionByName(spark.createDataFrame([(0, 1), (9999, 1), (3, None)], labels.schema))
+    found = {r.doc_id: r for r in samples.labelled_sample(docs, labels, "quality", 10 ** 6).collect()}
+    assert len(found) == 4000 and found[0].quality == 1 and found[2].quality == 0 and found[3].text == "text 3"
+    some = samples.labelled_sample(docs, labels, "quality", 200).groupBy("quality").count().collect()
+    assert len(some) == 2 and all(130 < r["count"] < 270 for r in some)
+
+
 def test_classifiers_on_held_out_rows(spark, medium):
     from lakeworks.sources.tables import read_table
     labels = read_table(spark, medium, "labels")
