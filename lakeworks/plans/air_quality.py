@@ -17,14 +17,15 @@ broadcast, and every aggregate runs partial-then-final.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.functions.air_index import INDEXED_PARAMETERS, imeca, index_band, meets_norm
-from lakeworks.functions.air_index import linear_sub_index, pm10_sub_index
+from lakeworks.functions.air_index import linear_sub_index, pm10_sub_index, sub_index
 from lakeworks.functions.names import extract_after_marker, match_key
 from lakeworks.operators.io import write_csv, write_parquet
-from lakeworks.session import broadcast_if_small, fresh_path
+from lakeworks.session import broadcast_if_small, cut_lineage, fresh_path
 from lakeworks.sources.tables import read_table
 
 # Measured parameters and the profile column that holds each one's mean.
@@ -429,6 +430,25 @@ def air_quality_index(spark: SparkSession, root: str) -> DataFrame:
     return index_frame(clean_readings(read_table(spark, root, "readings"), stations))
 
 
+def pollution_ranking_frame(enriched: DataFrame) -> DataFrame:
+    """Per month the boroughs by their worst sub-index of monthly means, with the pollutant behind it."""
+    month = ["year", "month"]
+    means = (enriched.filter(F.col("parameter").isin(*INDEXED_PARAMETERS))
+             .groupBy(*month, "borough_id", "borough_name", "parameter").agg(F.avg("value").alias("mean")))
+    worst = F.min(F.struct((-sub_index(F.col("parameter"), F.col("mean"))).alias("less"), "parameter"))
+    # a month has at most one row for each borough
+    order = Window.partitionBy(*month).orderBy("worst.less", "borough_id")
+    return (means.groupBy(*month, "borough_id", "borough_name").agg(worst.alias("worst"))
+            .withColumn("imeca", (-F.col("worst.less")).cast("long"))
+            .select(*month, "borough_id", "borough_name", F.col("worst.parameter").alias("worst_parameter"), "imeca",
+                    index_band(F.col("imeca")).alias("band"), F.row_number().over(order).alias("rank")))
+
+
+def borough_pollution_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """The most polluted boroughs of every month, by their worst air-quality index."""
+    return pollution_ranking_frame(_enriched_inputs(spark, root))
+
+
 # --------------------------------------------------------------------------- compliance
 
 def compliance_frame(profile: DataFrame, scale: float = 100.0) -> DataFrame:
@@ -449,38 +469,61 @@ def compliance_labels(spark: SparkSession, root: str) -> DataFrame:
     return compliance_frame(borough_profile_frame(*_profile_inputs(spark, root)))
 
 
-# Illustrative scoring weights over the profile features (missing names weigh 0).
-DEFAULT_WEIGHTS = {"n_green_area": 0.05, "n_dump_site": -0.2, "n_parking_meter": -0.01,
-                   "has_station": 0.5}
-DEFAULT_INTERCEPT = -0.25
-
-# The default scoring in plain SQL over the borough profile, used to check logistic_score.
-_DEFAULT_Z_SQL = " + ".join([repr(DEFAULT_INTERCEPT)] + [f"{DEFAULT_WEIGHTS[n]!r} * {n}" for n in PROFILE_FEATURES
-                                                          if DEFAULT_WEIGHTS.get(n)])
+# Borough features that the logistic score weighs.
+SCORE_FEATURES = ["n_school_public", "n_school_private", "n_green_area", "so2", "no2", "co", "o3", "pm10"]
+# A choice of weights (missing names weigh 0) and the score they give in plain SQL, used to check logistic_score.
+EXAMPLE_WEIGHTS = {"n_green_area": 0.05, "n_school_public": -0.02, "o3": -9.5, "pm10": 0.01}
+EXAMPLE_INTERCEPT = -0.25
+_EXAMPLE_Z_SQL = " + ".join([repr(EXAMPLE_INTERCEPT)] + [f"{w!r} * coalesce({n}, 0)" for n, w in EXAMPLE_WEIGHTS.items()])
 LOGISTIC_SCORE_SQL = f"""
 WITH p AS ({BOROUGH_PROFILE_SQL})
-SELECT borough_id, 1 / (1 + exp(-({_DEFAULT_Z_SQL}))) AS probability,
-       CASE WHEN 1 / (1 + exp(-({_DEFAULT_Z_SQL}))) > 0.5 THEN 1 ELSE 0 END AS predicted
+SELECT borough_id, 1 / (1 + exp(-({_EXAMPLE_Z_SQL}))) AS probability,
+       CASE WHEN 1 / (1 + exp(-({_EXAMPLE_Z_SQL}))) > 0.5 THEN 1 ELSE 0 END AS predicted
 FROM p
 """
 
 
 def logistic_score_frame(profile: DataFrame, weights: dict[str, float], intercept: float) -> DataFrame:
     z = F.lit(float(intercept))
-    for name in PROFILE_FEATURES:
-        w = float(weights.get(name, 0.0))
-        if w:
-            z = z + F.lit(w) * F.col(name).cast("double")
+    for name in SCORE_FEATURES:
+        z = z + F.lit(float(weights.get(name, 0.0))) * F.coalesce(F.col(name).cast("double"), F.lit(0.0))
     prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
     return profile.select("borough_id", prob.alias("probability")) \
         .withColumn("predicted", F.when(F.col("probability") > 0.5, 1).otherwise(0))
 
 
+def fit_score_weights(profile: DataFrame) -> tuple[dict[str, float], float]:
+    """Weights and intercept that minimise the summed log-loss of the clean-air label plus half their squares.
+
+    The profile has one row for each borough, which Newton's method fits on the driver.
+    """
+    rows = profile.join(compliance_frame(profile).select("borough_id", "clean_air"), "borough_id").select(
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in SCORE_FEATURES], "clean_air").collect()
+    data = np.array(rows, dtype=float).reshape(len(rows), len(SCORE_FEATURES) + 1)
+    x, y = np.hstack([data[:, :-1], np.ones((len(data), 1))]), data[:, -1]
+    loss = lambda w: np.logaddexp(0, x @ w).sum() - y @ x @ w + w @ w / 2
+    w = np.zeros(x.shape[1])
+    for _ in range(200):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -500, 500)))
+        slope = x.T @ (p - y) + w
+        step = np.linalg.solve((x.T * (p * (1 - p))) @ x + np.eye(len(w)), slope)
+        size = 1.0
+        while size > 1e-12 and loss(w - size * step) > loss(w) - 1e-4 * size * (slope @ step):
+            size /= 2
+        if slope @ step < 1e-20 or size <= 1e-12:
+            break
+        w = w - size * step
+    return dict(zip(SCORE_FEATURES, map(float, w))), float(w[-1])
+
+
 def logistic_score(spark: SparkSession, root: str, weights: dict[str, float] | None = None,
-                   intercept: float = DEFAULT_INTERCEPT) -> DataFrame:
-    """Score boroughs with given logistic weights; positive above one half."""
-    profile = borough_profile_frame(*_profile_inputs(spark, root))
-    return logistic_score_frame(profile, DEFAULT_WEIGHTS if weights is None else weights, intercept)
+                   intercept: float | None = None) -> DataFrame:
+    """Score boroughs with logistic weights; positive above one half. What is not given is fitted to the clean-air label."""
+    profile = cut_lineage(borough_profile_frame(*_profile_inputs(spark, root)))
+    if weights is None or intercept is None:
+        fitted, constant = fit_score_weights(profile)
+        weights, intercept = fitted if weights is None else weights, constant if intercept is None else intercept
+    return logistic_score_frame(profile, weights, intercept)
 
 
 def fit_compliance_model(labelled: DataFrame):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.operators.io import write_parquet
-from lakeworks.session import fresh_path
+from lakeworks.session import cut_lineage, fresh_path
 from lakeworks.sources.tables import read_table
 
 DATE_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{4})$"
@@ -230,6 +230,26 @@ def frequent_itemsets(spark: SparkSession, root: str, min_support: float = 0.01)
     return frequent_itemsets_frame(_baskets(spark, root), min_support)
 
 
+def association_rules_frame(sets: DataFrame) -> DataFrame:
+    """Every rule "the rest of an itemset predicts this item" of the frequent ``sets``.
+
+    All parts of a frequent itemset are frequent too, so their counts are in ``sets``.
+    """
+    part = sets.select("items", F.col("n_baskets").alias("n_part"), F.col("support").alias("part_support"))
+    rules = (sets.filter("size > 1").select("items", "n_baskets", "support", F.explode("items").alias("consequent"))
+             .withColumn("antecedent", F.array_remove("items", F.col("consequent"))).drop("items"))
+    return (rules.join(part.select(F.col("items").alias("antecedent"), "n_part"), "antecedent")
+            .join(part.filter(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), "part_support"), "consequent")
+            .withColumn("confidence", F.col("n_baskets") / F.col("n_part"))
+            .select("antecedent", "consequent", "n_baskets", "support", "confidence",
+                    (F.col("confidence") / F.col("part_support")).alias("lift")))
+
+
+def association_rules(spark: SparkSession, root: str, min_support: float = 0.01) -> DataFrame:
+    """Which products predict another in the same basket, with confidence and lift."""
+    return association_rules_frame(cut_lineage(frequent_itemsets(spark, root, min_support)))
+
+
 def top_items_frame(purchases: DataFrame, k: int = 10) -> DataFrame:
     items = purchases.select(normalise_item(F.col("item_description")).alias("item")) \
         .filter(F.col("item").isNotNull())
