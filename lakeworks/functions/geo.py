@@ -24,6 +24,16 @@ def parse_lat_lon(text: Column) -> Column:
     return F.when(ok, F.struct(lat_d.alias("latitude"), lon_d.alias("longitude")))
 
 
+EARTH_RADIUS_KM = 6371.0
+
+
+def great_circle_km(a: Column, b: Column) -> Column:
+    """Distance on a sphere between two structs of latitude and longitude in degrees (haversine formula)."""
+    half_sine = lambda name: F.pow(F.sin(F.radians(b[name] - a[name]) / 2), 2)
+    h = half_sine("latitude") + F.cos(F.radians(a["latitude"])) * F.cos(F.radians(b["latitude"])) * half_sine("longitude")
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+
 # Local tangent-plane origin and metres per degree used by the hexagon grid.
 ORIGIN_LAT, ORIGIN_LON = 19.4, -99.1
 METRES_PER_DEG_LON = 111320.0

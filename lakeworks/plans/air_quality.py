@@ -430,6 +430,38 @@ def air_quality_index(spark: SparkSession, root: str) -> DataFrame:
     return index_frame(clean_readings(read_table(spark, root, "readings"), stations))
 
 
+UNSATISFACTORY = 100
+
+
+def episodes_frame(index: DataFrame, limit: int = UNSATISFACTORY) -> DataFrame:
+    """Longest runs of neighbouring readings with an index of ``limit`` or more, per station and parameter.
+
+    Readings of one run have the same number of lower readings before them. That
+    number comes from a window over each month plus the counts of earlier months, so
+    no station's whole history meets in one task.
+    """
+    series, month = ["station_code", "parameter"], F.date_trunc("month", "measured_at")
+    low = F.when(F.col("imeca") >= limit, 0).otherwise(1)
+    rows = index.select(*series, month.alias("month"), "measured_at", "imeca", low.alias("low"))
+    earlier = Window.partitionBy(*series).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy(*series, "month").agg(F.sum("low").alias("n")).select(
+        *series, "month", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    so_far = F.sum("low").over(Window.partitionBy(*series, "month").orderBy("measured_at"))
+    in_month = (rows.withColumn("so_far", so_far).filter("low = 0").groupBy(*series, "month", "so_far").agg(
+        F.min("measured_at").alias("started_at"), F.max("measured_at").alias("ended_at"),
+        F.count(F.lit(1)).alias("n_readings"), F.min(F.struct((-F.col("imeca")).alias("less"), "measured_at")).alias("peak")))
+    return (in_month.join(before, [*series, "month"]).groupBy(*series, (F.col("before") + F.col("so_far")).alias("run"))
+            .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+                 F.sum("n_readings").alias("n_readings"), F.min("peak").alias("peak"))
+            .select(*series, "started_at", "ended_at", "n_readings", (-F.col("peak.less")).alias("peak_imeca"),
+                    F.col("peak.measured_at").alias("peak_at")))
+
+
+def pollution_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Every unbroken spell of unsatisfactory air per station and pollutant, with its peak."""
+    return episodes_frame(air_quality_index(spark, root))
+
+
 def pollution_ranking_frame(enriched: DataFrame) -> DataFrame:
     """Per month the boroughs by their worst sub-index of monthly means, with the pollutant behind it."""
     month = ["year", "month"]

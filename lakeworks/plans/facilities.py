@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeworks.functions.geo import hex_axial, local_xy, parse_lat_lon
-from lakeworks.plans.air_quality import _MARKER_SQL, _sql_name_key, facility_boroughs
+from lakeworks.functions.geo import great_circle_km, hex_axial, local_xy, parse_lat_lon
+from lakeworks.plans.air_quality import (UNSATISFACTORY, _MARKER_SQL, _sql_name_key, air_quality_index,
+                                         facility_boroughs)
 from lakeworks.sources.tables import read_table
 
 # Facility counts per kind in plain SQL over `facilities`, used to check the job.
@@ -125,6 +126,37 @@ def green_area_extents(spark: SparkSession, root: str) -> DataFrame:
     return green_area_frame(read_table(spark, root, "facilities"))
 
 
+SCHOOLS = ["school_public", "school_private"]
+
+
+def school_exposure_frame(facilities: DataFrame, stations: DataFrame, index: DataFrame) -> DataFrame:
+    """Each located school with its nearest measuring station and the share of unsatisfactory readings there.
+
+    The stations of a city fit in one array, a scalar subquery that each school is compared with.
+    """
+    air = index.groupBy("station_code").agg(
+        F.count(F.lit(1)).alias("n_readings"), F.avg((F.col("imeca") >= UNSATISFACTORY).cast("double")).alias("share"))
+    places = stations.groupBy(F.upper(F.trim("station_code")).alias("station_code")).agg(
+        F.min_by(F.struct("latitude", "longitude"), "station_id").alias("p"))
+    measuring = places.join(air, "station_code").filter("p.latitude is not null and p.longitude is not null")
+    every = measuring.agg(F.collect_list(F.struct("station_code", "p", "n_readings", "share"))).scalar()
+    near = F.array_min(F.transform(
+        "stations", lambda s: F.struct(great_circle_km(F.col("at"), s["p"]).alias("km"), s["station_code"].alias("station_code"),
+                           s["n_readings"].alias("n_readings"), s["share"].alias("share"))))
+    schools = (facilities.filter(F.col("kind").isin(*SCHOOLS))
+               .select("facility_id", "kind", parse_lat_lon(F.col("geo_point")).alias("at"))
+               .filter("at is not null").dropDuplicates(["facility_id"]))
+    return schools.withColumn("stations", every).withColumn("near", near).filter("near is not null").select(
+        "facility_id", "kind", "near.station_code", F.col("near.km").alias("distance_km"), "near.n_readings",
+        F.col("near.share").alias("unsatisfactory_share"))
+
+
+def school_air_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest station of every school that measures air quality, and how often its air is unsatisfactory."""
+    return school_exposure_frame(read_table(spark, root, "facilities"), read_table(spark, root, "stations"),
+                                 air_quality_index(spark, root))
+
+
 def kind_counts_frame(facilities: DataFrame) -> DataFrame:
     counts = facilities.filter(F.col("kind").isNotNull()) \
         .groupBy("kind").agg(F.count_distinct("facility_id").alias("n"))

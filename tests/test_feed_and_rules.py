@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import numpy as np
 from pyspark.sql import functions as F
 
-from lakeworks.plans import air_quality, baskets, readings_stats
+from lakeworks.plans import air_quality, baskets, facilities, readings_stats
 
 FEED = ("measured_at timestamp_ntz, station_code string, station_name string, parameter string, unit string, "
         "value double, loaded_at timestamp_ntz")
@@ -75,3 +75,30 @@ def test_rules_match_direct_counts(spark):
         whole = share([*r.antecedent, r.consequent])
         confidence = whole / share(r.antecedent)
         assert np.allclose([r.support, r.confidence, r.lift], [whole, confidence, confidence / share([r.consequent])])
+
+
+def test_episodes_match_a_walk_over_the_readings(spark):
+    """Made-up index values on many months, with spells across month ends and a gap of months."""
+    random = np.random.default_rng(4)
+    rows = [(code, "O3", NOON + timedelta(hours=15 * i + 5000 * (i > 200)), int(random.choice([40, 99, 100, 130, 180], p=share)))
+            for code, share in (("A", [.2, .2, .2, .2, .2]), ("B", [.01, .01, .4, .3, .28])) for i in range(400)]
+    want = []
+    for (code, high), run in itertools.groupby(rows, lambda r: (r[0], r[3] >= 100)):
+        if high:
+            run = list(run)
+            peak = max(r[3] for r in run)
+            want.append((code, "O3", run[0][2], run[-1][2], len(run), peak, next(r[2] for r in run if r[3] == peak)))
+    index = spark.createDataFrame(rows, "station_code string, parameter string, measured_at timestamp_ntz, imeca long")
+    assert sorted(map(tuple, air_quality.episodes_frame(index.repartition(5)).collect())) == sorted(want)
+
+
+def test_schools_take_the_nearest_measuring_station(spark):
+    schools = spark.createDataFrame([(1, "school_public", "19.0,-99.0"), (1, "school_public", "19.0,-99.0"), (2, "market", "19.0,-99.0"),
+                                     (3, "school_private", "20.0,-99.0"), (4, "school_public", "N/D")], ["facility_id", "kind", "geo_point"])
+    stations = spark.createDataFrame([(1, "near", 19.0, -99.0), (2, "AAA", 19.1, -99.0), (3, "BBB", 19.1, -99.0), (4, "BBB", 20.0, -99.0),
+                                      (5, "CCC", None, -99.0)], ["station_id", "station_code", "latitude", "longitude"])
+    index = spark.createDataFrame([("AAA", 100), ("AAA", 40), ("BBB", 5), ("CCC", 5)], ["station_code", "imeca"])
+    found = {r.facility_id: r for r in facilities.school_exposure_frame(schools, stations, index).collect()}
+    assert set(found) == {1, 3} and tuple(found[1])[2::2] == ("AAA", 2) and found[1].unsatisfactory_share == 0.5
+    assert np.allclose([found[1].distance_km, found[3].distance_km], [6371 * np.radians(0.1), 6371 * np.radians(0.9)])
+    assert facilities.school_exposure_frame(schools, stations, index.limit(0)).count() == 0
