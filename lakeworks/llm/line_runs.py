@@ -2,22 +2,27 @@
 
 Positions are named by the lines that follow them, twice as many at each step of
 prefix doubling; equal names mean equal lines. Only positions whose name occurs
-again stay in play. Names of ``min_lines`` lines suffice, since every longer run
-is a chain of them: sorted by name, the positions are the part of the suffix
+again stay in play. A run goes when it has ``min_lines`` lines or more than
+``max_words`` words. Names of up to ``min_lines`` lines suffice, since every longer
+run is a chain of them: sorted by name, the positions are the part of the suffix
 array whose neighbours share a prefix of that length, and each group of equal
 names is one of its longest-common-prefix intervals.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.session import cut_lineage
 from lakeworks.sources.tables import read_table
 
-#: Shorter repeated runs stay.
+#: Repeated runs of fewer lines stay, unless they have more than ``MAX_WORDS`` words.
 MIN_LINES = 3
+MAX_WORDS = 50
 
 
 def _name(*parts: Column) -> Column:
@@ -34,12 +39,25 @@ def _lines() -> Column:
     return F.split(F.coalesce("text", F.lit("")), "\n")
 
 
-def line_names(docs: DataFrame) -> DataFrame:
-    """``(doc, at, line_no, name)``: each line that is not blank, numbered among those and among all lines."""
-    lines = F.filter(F.transform(_lines(), lambda line, i: F.struct(
-        i.alias("line_no"), F.when(line.rlike(r"\S"), _name(line)).alias("name"))), lambda x: x["name"].isNotNull())
-    return (docs.select(_text_key().alias("doc"), F.posexplode(lines).alias("at", "line"))
-            .select("doc", "at", "line.line_no", "line.name"))
+def line_names(docs: DataFrame, min_lines: int = MIN_LINES, max_words: int = MAX_WORDS) -> DataFrame:
+    """``(doc, at, name, enough)``: each line that is not blank, numbered among those.
+
+    A run that starts there goes if it repeats and has at least ``enough`` lines.
+    """
+    lines = F.filter(F.transform(_lines(), lambda line: F.struct(
+        F.when(line.rlike(r"\S"), _name(line)).alias("name"), F.regexp_count(line, F.lit(r"\S+")).alias("n_words"))),
+        lambda x: x["name"].isNotNull())
+
+    def enough(i: Column) -> Column:
+        found, n_words = F.lit(min_lines), [F.get("lines", i + k)["n_words"] for k in range(min_lines - 1)]
+        for n in range(min_lines - 1, 0, -1):
+            found = F.when(reduce(add, n_words[:n]) > max_words, n).otherwise(found)
+        return found
+
+    return (docs.select(_text_key().alias("doc"), lines.alias("lines"))
+            .select("doc", F.posexplode(F.transform("lines", lambda line, i: F.struct(
+                line["name"].alias("name"), enough(i).alias("enough")))).alias("at", "line"))
+            .select("doc", "at", "line.name", "line.enough"))
 
 
 def _repeated_only(positions: DataFrame) -> DataFrame:
@@ -47,42 +65,50 @@ def _repeated_only(positions: DataFrame) -> DataFrame:
     return cut_lineage(positions.join(names, "name", "left_semi"))
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """Maximal runs of at least ``min_lines`` lines that repeat an earlier run.
+def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, max_words: int = MAX_WORDS) -> DataFrame:
+    """Maximal runs of at least ``min_lines`` lines or more than ``max_words`` words that repeat an earlier run.
 
-    Returns ``(doc, first_line, last_line, at, n_lines, source, source_at)``; ``source``
-    is the document of the earliest copy, by id and line. Blank lines do not count
-    and do not break a run.
+    Returns ``(doc, at, n_lines, source, source_at)``; ``source`` is the document of
+    the earliest copy, by id and line. Blank lines do not count and do not break a run.
     """
-    positions, known = _repeated_only(line_names(docs)), 1
+    positions, known = _repeated_only(line_names(docs, min_lines, max_words)), 1
+    named = [positions.withColumn("size", F.lit(1))]
     while known < min_lines:
-        step = min(known, min_lines - known)
-        further = Window.partitionBy("doc").orderBy("at").rangeBetween(step, step)
-        positions = _repeated_only(
-            positions.withColumn("next", F.first("name").over(further)).where("next is not null")
-            .withColumn("name", _name("name", "next")).drop("next"))
-        known += step
-    first = positions.groupBy("name").agg(F.min(F.struct("doc", "at")).alias("first"))
-    later = (positions.join(first, "name").where(F.struct("doc", "at") > F.col("first"))
-             .select("doc", "at", F.col("first.doc").alias("source"), F.col("first.at").alias("source_at"))
+        # two names of ``known`` lines, which may overlap, name every length up to twice as many
+        for size in range(known + 1, min(2 * known, min_lines) + 1):
+            further = Window.partitionBy("doc").orderBy("at").rangeBetween(size - known, size - known)
+            longer = _repeated_only(
+                positions.withColumn("next", F.first("name").over(further)).where("next is not null")
+                .withColumn("name", _name("name", "next")).drop("next"))
+            named.append(longer.withColumn("size", F.lit(size)))
+        positions, known = longer, size
+    # equal lines have equal word counts, so all copies of a run stay or go here together
+    runs = reduce(DataFrame.unionByName, [x.where("size >= enough") for x in named])
+    first = runs.groupBy("name").agg(F.min(F.struct("doc", "at")).alias("first"))
+    shift = F.col("at") - F.col("source_at")
+    later = (runs.join(first, "name").where(F.struct("doc", "at") > F.col("first"))
+             .select("doc", "at", "size", F.col("first.doc").alias("source"), F.col("first.at").alias("source_at"))
              # a run may overlap its own first copy, which stays whole
-             .withColumn("skip", F.when(F.col("doc") == F.col("source"), F.greatest(
-                 F.lit(0), F.col("source_at") + min_lines - F.col("at"))).otherwise(0)))
-    same_pair = Window.partitionBy("doc", "source", F.col("at") - F.col("source_at")).orderBy("at")
-    return (later.withColumn("chain", F.col("at") - F.row_number().over(same_pair))
-            .groupBy("doc", "source", (F.col("at") - F.col("source_at")).alias("shift"), "chain")
-            .agg(F.min(F.col("at") + F.col("skip")).alias("at"), F.max(F.col("at") + min_lines).alias("end"),
-                 F.min("source_at").alias("source_at"))
+             .withColumn("start", F.when(F.col("doc") == F.col("source"), F.greatest(
+                 "at", F.col("source_at") + F.col("size"))).otherwise(F.col("at")))
+             .select("doc", "source", "source_at", shift.alias("shift"), "start",
+                     (F.col("at") + F.col("size")).alias("end")))
+    same_pair = Window.partitionBy("doc", "source", "shift").orderBy("start", "end")
+    return (later.withColumn("reached", F.max("end").over(same_pair.rowsBetween(Window.unboundedPreceding, -1)))
+            .withColumn("chain", F.count(F.when(F.col("start") > F.col("reached"), 1)).over(
+                same_pair.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("doc", "source", "shift", "chain")
+            .agg(F.min("start").alias("at"), F.max("end").alias("end"), F.min("source_at").alias("source_at"))
             .select("doc", "at", (F.col("end") - F.col("at")).alias("n_lines"), "source", "source_at"))
 
 
-def without_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def without_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, max_words: int = MAX_WORDS) -> DataFrame:
     """``(doc_id, text, n_lines, n_removed)`` for every row: the text without later copies of repeated runs.
 
     The earliest copy of every line stays. Null texts count as empty; rows that
     repeat both id and text are one document and get the same text.
     """
-    runs = repeated_runs(docs, min_lines)
+    runs = repeated_runs(docs, min_lines, max_words)
     removed = (runs.select("doc", F.explode(F.sequence("at", F.col("at") + F.col("n_lines") - 1)).alias("at"))
                .groupBy("doc").agg(F.collect_set("at").alias("removed")))
     lines = F.col("lines")

@@ -118,6 +118,34 @@ def test_repeated_line_runs_match_brute_force(documents, size):
     assert [found[i] for i in range(len(texts))] == removed_lines(texts, size)
 
 
+def removed_passages(texts, min_lines, max_words):
+    """Brute force: lines of every run, of any length, that occurs earlier and has enough lines or words."""
+    full = [[(i, x) for i, x in enumerate(t.split("\n")) if x.strip()] for t in texts]
+    spans = [(d, at, tuple(x for _, x in lines[at:end])) for d, lines in enumerate(full)
+             for at in range(len(lines)) for end in range(at + 1, len(lines) + 1)]
+    first, gone = {}, set()
+    for d, at, run in sorted(spans, key=lambda s: s[:2]):
+        source = first.setdefault(run, (d, at))
+        if source != (d, at) and (len(run) >= min_lines or len(" ".join(run).split()) > max_words):
+            start = max(at, source[1] + len(run)) if source[0] == d else at
+            gone |= {(d, full[d][i][0]) for i in range(start, at + len(run))}
+    return ["\n".join(x for i, x in enumerate(t.split("\n")) if (d, i) not in gone) for d, t in enumerate(texts)]
+
+
+@pytest.mark.parametrize("min_lines", [3, 5])
+def test_long_passages_of_few_lines_go_too(documents, min_lines):
+    random.seed(min_lines)
+    lines = ["a", "b b", "c c c", "d d d d d", "e " * 9, ""]
+    texts = ["\n".join(random.choice([*lines, f"only {i}", f"once {i}"]) for _ in range(random.randint(0, 9)))
+             for i in range(60)]
+    docs = documents(texts)
+    found = {r.doc_id: r.text for r in line_runs.without_repeated_runs(docs.union(docs), min_lines, 6).collect()}
+    assert [found[i] for i in range(len(texts))] == removed_passages(texts, min_lines, 6)
+    passage = "word " * 51
+    found = line_runs.without_repeated_runs(documents([passage + "\nx", "y\n" + passage, "word " * 50, "word " * 50]))
+    assert {r.doc_id: r.n_removed for r in found.collect()} == {0: 0, 1: 1, 2: 0, 3: 0}
+
+
 def test_line_runs_of_odd_texts(odd_documents):
     assert line_runs.without_repeated_runs(odd_documents).count() == odd_documents.count()
 
