@@ -24,8 +24,11 @@ HELD_OUT_FOLD, FOLDS = 2, 4
 LABELLED_PER_LABEL = 3000
 #: Terms in fewer training documents get no weight.
 MIN_DOCUMENTS = 4
-#: Nor do terms whose association with the label has a smaller chi-squared statistic, as chance alone gives.
+#: Nor do terms whose association with the label has a smaller chi-squared statistic, as chance alone gives,
 MIN_ASSOCIATION = 20.0
+#: unless they form a pair that tells more than its two terms do. As there are many more pairs, chance gives more.
+MIN_PAIR_ASSOCIATION, MIN_PAIR_DOCUMENTS = 50.0, 20
+PAIR_BLOCK = 1024
 FACTORS = 4
 EPOCHS, BATCH_ROWS, LEARNING_RATE, DECAY = 12, 64, 0.05, 1e-4
 TOXIC = 0.3
@@ -74,6 +77,39 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def in_telling_pairs(at: np.ndarray, row: np.ndarray, labels: np.ndarray, n_terms: int) -> np.ndarray:
+    """Which terms form a pair whose documents have other labels than the odds of its two terms alone suggest.
+
+    ``at`` and ``row`` are the term and the document of each occurrence.
+    """
+    documents = np.bincount(at, minlength=n_terms)
+    often = np.flatnonzero(documents >= MIN_PAIR_DOCUMENTS)
+    place = np.full(n_terms, -1)
+    place[often] = np.arange(len(often))
+    hit = place[at] >= 0
+    has = np.zeros((len(labels), len(often)), bool)
+    has[row[hit], place[at[hit]]] = True
+    toxic = labels > 0
+    log_odds = lambda positive, n: np.log((positive + 0.5) / (n - positive + 0.5))
+    base = log_odds(toxic.sum(), len(labels))
+    shift = log_odds(np.bincount(at[toxic[row]], minlength=n_terms)[often], documents[often]) - base
+    telling = np.zeros(n_terms, bool)
+    blocks = [slice(i, i + PAIR_BLOCK) for i in range(0, len(often), PAIR_BLOCK)]
+    for i, left in enumerate(blocks):
+        has_left = has[:, left].astype(np.float32)
+        for right in blocks[i:]:
+            has_right = has[:, right].astype(np.float32)
+            both, positive = has_left.T @ has_right, has_left[toxic].T @ has_right[toxic]
+            expected = sigmoid(base + shift[left, None] + shift[None, right]).astype(np.float32)
+            found = (both >= MIN_PAIR_DOCUMENTS) & ((positive - expected * both) ** 2 >= (
+                MIN_PAIR_ASSOCIATION * np.maximum(expected * (1 - expected) * both, 1)))
+            if left == right:
+                np.fill_diagonal(found, False)
+            telling[often[left][found.any(axis=1)]] = True
+            telling[often[right][found.any(axis=0)]] = True
+    return telling
+
+
 def fit_machine(rows: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> FactorizationMachine:
     """Fit by stochastic gradient descent with per-weight step sizes on the logistic loss."""
     random = np.random.default_rng(seed)
@@ -81,7 +117,8 @@ def fit_machine(rows: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Fa
     terms, own = np.unique(np.concatenate([np.empty(0, np.uint64), *rows]), return_inverse=True)
     documents, positive = np.bincount(own), np.bincount(own, np.repeat(labels, [len(r) for r in rows]))
     association = (positive - share * documents) ** 2 / (share * (1 - share) * np.maximum(documents, 1))
-    terms = terms[(documents >= MIN_DOCUMENTS) & (association >= MIN_ASSOCIATION)]
+    telling = in_telling_pairs(own, np.repeat(np.arange(len(rows)), [len(r) for r in rows]), labels, len(terms))
+    terms = terms[(documents >= MIN_DOCUMENTS) & (association >= MIN_ASSOCIATION) | telling]
     machine = FactorizationMachine(terms, float(np.log(share / (1 - share))), np.zeros(len(terms)),
                                    random.normal(0, 0.01, (len(terms), FACTORS)))
     known = [machine.known([r])[0] for r in rows]

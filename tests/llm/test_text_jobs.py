@@ -156,6 +156,19 @@ def test_pairs_of_terms_can_decide():
     assert ((machine.scores(rows) > 0.5) == (labels > 0)).mean() > 0.98
 
 
+def test_a_term_that_is_neutral_alone_counts_in_a_pair():
+    """Made-up rows: term 2 is as common in toxic as in clean rows, but makes the milder insult 1 toxic."""
+    def made_up(seed):
+        random, rows = np.random.default_rng(seed), []
+        for i in range(3000):
+            terms = {3} if i < 150 else {1, 2} if i < 210 else {1} if i < 510 else {2} if i < 1310 else set()
+            rows.append(np.sort(np.array([*terms, *random.integers(100, 2000, 30)], np.uint64)))
+        return rows
+    machine = toxicity.fit_machine(made_up(1), (np.arange(3000) < 210).astype(float))
+    found = machine.scores(made_up(2)) >= toxicity.TOXIC
+    assert found[150:210].all() and not found[210:1310].any()
+
+
 PAGE = """<head><title>T</title></head><body><header class="site"><a href=x>Home</a></header>
 <div class="sidebar"><p>Side, text, here.</p></div><article><header><h1>Title &amp; more</h1></header>
 <section><p>One,   two&nbsp;three.<p>See <a href="x">here</a> <img alt="x<3" src='a>b'>done a < b.</section>
