@@ -3,7 +3,7 @@
 Texts become latent-semantic vectors of the way they are written: pairs of
 neighbouring character classes and repeated words and lines. Every document is
 compared with all labelled vectors, and the nearest vote in proportion to their
-similarity.
+similarity and to the number of labelled documents that each stands for.
 """
 
 from __future__ import annotations
@@ -72,6 +72,7 @@ class LabelledVectors:
     projection: np.ndarray  # terms x latent dimensions, scaled by the terms' weights
     vectors: np.ndarray  # labelled documents x latent dimensions, of unit length
     labels: np.ndarray
+    weights: np.ndarray  # labelled documents that each one stands for
 
 
 def to_latent(terms: np.ndarray, projection: np.ndarray) -> np.ndarray:
@@ -82,23 +83,24 @@ def to_latent(terms: np.ndarray, projection: np.ndarray) -> np.ndarray:
 def learn_quality(docs: DataFrame, labels: DataFrame, per_label: int = LABELLED_PER_LABEL) -> LabelledVectors:
     """Latent vectors of about ``per_label`` documents of each label in ``labels(doc_id, quality)``."""
     rows = (labelled_sample(docs, labels, "quality", per_label)
-            .select("doc_id", "quality", term_vector(F.col("text")).alias("terms")).orderBy("doc_id").collect())
+            .select("doc_id", "quality", "weight", term_vector(F.col("text")).alias("terms")).orderBy("doc_id").collect())
     terms = np.array([np.frombuffer(r.terms, np.float32) for r in rows]).reshape(len(rows), N_TERMS)
     weights = np.log((1 + len(rows)) / (1 + (terms > 0).sum(axis=0))) + 1
     weighted = terms * weights
     _, directions = np.linalg.eigh(weighted.T @ weighted)
     projection = (weights[:, None] * directions[:, :-LATENT_DIMENSIONS - 1:-1]).astype(np.float32)
-    return LabelledVectors(projection, to_latent(terms, projection), np.array([r.quality for r in rows], np.float32))
+    return LabelledVectors(projection, to_latent(terms, projection), np.array([r.quality for r in rows], np.float32),
+                           np.array([r.weight for r in rows], np.float32))
 
 
 def vote(terms: np.ndarray, model: LabelledVectors, neighbours: int = NEIGHBOURS) -> np.ndarray:
-    """Share of label 1 among each row's nearest labelled vectors, weighted by cosine similarity."""
+    """Share of label 1 among each row's nearest labelled vectors, weighted by cosine similarity and sampling."""
     if not len(model.labels):
         return np.full(len(terms), 0.5)
     similar = to_latent(terms, model.projection) @ model.vectors.T
     k = min(neighbours, similar.shape[1])
     nearest = np.argpartition(-similar, k - 1, axis=1)[:, :k]
-    weights = np.maximum(np.take_along_axis(similar, nearest, axis=1), 1e-6)
+    weights = np.maximum(np.take_along_axis(similar, nearest, axis=1), 1e-6) * model.weights[nearest]
     return np.clip((weights * model.labels[nearest]).sum(axis=1) / weights.sum(axis=1), 0, 1)
 
 

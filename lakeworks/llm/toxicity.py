@@ -152,8 +152,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = LABELLED
         return pa.array([term_hashes(t.as_py()).tobytes() for t in texts.cast(pa.binary())], pa.binary())
 
     rows = (labelled_sample(docs, labels, "toxic", per_label)
-            .select("doc_id", "toxic", hashes("text").alias("terms")).orderBy("doc_id").collect())
-    return fit_machine([np.frombuffer(r.terms, np.uint64) for r in rows], np.array([r.toxic for r in rows], float))
+            .select("doc_id", "toxic", "weight", hashes("text").alias("terms")).orderBy("doc_id").collect())
+    machine = fit_machine([np.frombuffer(r.terms, np.uint64) for r in rows], np.array([r.toxic for r in rows], float))
+    weight = {r.toxic: r.weight for r in rows}
+    if len(weight) == 2:  # a sample with other label shares shifts the log-odds of every text by the same amount
+        machine.bias += float(np.log(weight[1] / weight[0]))
+    return machine
 
 
 def toxicity_score(text: Column, machine: FactorizationMachine, spark: SparkSession) -> Column:

@@ -131,6 +131,17 @@ def test_labelled_sample_is_bounded_and_takes_the_largest_label(spark, documents
     assert len(some) == 2 and all(130 < r["count"] < 270 for r in some)
 
 
+def test_scores_follow_the_label_shares_of_all_rows(documents):
+    """Made-up labels that do not depend on the text: any sample must give about their overall share."""
+    docs = documents(["same words in every text"] * 4000)
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 10 = 0 AS int) AS toxic", "cast(doc_id % 10 > 0 AS int) AS quality")
+    machine = toxicity.learn_toxicity(docs, labels, per_label=200)
+    assert abs(machine.scores([np.empty(0, np.uint64)])[0] - 0.1) < 0.03
+    model = quality_votes.learn_quality(docs, labels, per_label=200)
+    terms = np.array([quality_votes.text_terms(b"same words in every text")])
+    assert abs(quality_votes.vote(terms, model, neighbours=len(model.labels))[0] - 0.9) < 0.03
+
+
 def test_classifiers_on_held_out_rows(spark, medium):
     from lakeworks.sources.tables import read_table
     labels = read_table(spark, medium, "labels")
