@@ -49,6 +49,9 @@ NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|
 HIDDEN = re.compile(r"""(?<![\w-])(?:hidden(?![\w-])|aria-hidden\s*=\s*["']?true)""", re.I)
 QUOTED = re.compile(r"""(?<!aria-hidden=)(?:"[^"]*"|'[^']*')""")
 SIBLING_SHARE = 0.2
+#: Elements beside the best container that hold text themselves: long ones may hold some links, short ones none.
+TEXTS = HEADINGS | frozenset("p pre ul ol dl".split())
+LONG_TEXT, TEXT_LINK_SHARE = 80, 0.25
 LINK_LIST_SHARE = 0.5
 LINK_LISTS = frozenset("ul ol dl table div section".split())
 
@@ -154,8 +157,17 @@ class PageTree:
             self.pieces = []
 
 
+def is_prose(element: Element) -> bool:
+    """Whether a paragraph, heading or list reads as text by its length and its share of links."""
+    share = TEXT_LINK_SHARE if element.chars >= LONG_TEXT else 0
+    return element.tag in TEXTS and element.chars > 0 and element.link_chars <= share * element.chars
+
+
 def article_blocks(tree: PageTree) -> list[str]:
-    """Text blocks of the best container and of the siblings that score like it."""
+    """Text blocks of the best container, of the siblings that score like it and of the prose beside it.
+
+    Where the page marks its article, loose prose beside it is not part of it.
+    """
     elements = tree.elements
     for at, text in tree.blocks:
         while at > 0 and elements[at].tag not in HOLDERS:
@@ -178,7 +190,8 @@ def article_blocks(tree: PageTree) -> list[str]:
     enough = SIBLING_SHARE * score[best]
     inside = [False] * len(elements)
     for i, e in enumerate(elements):
-        sibling = best and e.parent == elements[best].parent and e.points and score[i] >= enough
+        sibling = best and e.parent == elements[best].parent and (
+            e.points and score[i] >= enough or at <= 0 and is_prose(e))
         link_list = e.tag in LINK_LISTS and e.links > 1 and e.link_chars > LINK_LIST_SHARE * e.chars
         inside[i] = i == best or (e.parent >= 0 and inside[e.parent] or bool(sibling)) and not link_list
     return [text for at, text in tree.blocks if inside[at]]

@@ -193,6 +193,14 @@ def test_page_text():
     assert html_text.main_text("plain text") == "plain text"
 
 
+def test_text_beside_the_best_container_stays():
+    body = "<p>" + "Word, word, word and more. " * 9 + "</p>"
+    page = (f"<div><h1>Title</h1><div>{body * 3}</div><ul><li>First point</ul><p>The end.</p>"
+            "<p><a href=x>Next page</a></p><ul><li><a href=x>One</a><li><a href=y>Two</a></ul></div>")
+    lines = html_text.main_text(page).split("\n")
+    assert [lines[0], *lines[4:]] == ["Title", "First point", "The end."]
+
+
 def test_broken_pages_take_linear_time():
     for text in ("<div>" * 50000 + "t", "<a" * 50000, '<a "<' * 50000, "<!--" * 50000, "<b>" * 50000 + "</i>" * 50000):
         html_text.main_text(text)
