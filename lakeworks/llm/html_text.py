@@ -41,11 +41,12 @@ FURNITURE = re.compile(
 PLAIN = HEADINGS | {"html", "body", "main"}
 #: Elements whose content is not markup.
 RAW = {tag: re.compile(f"</{tag}", re.I) for tag in "script style textarea title iframe xmp noembed noframes".split()}
-#: A tag: quoted values may hold ">". A tag that never ends gives way to the next one. Each character is
-#: looked at a bounded number of times, whatever is left open.
-TAG = re.compile(r"""<(/?)([a-z][^\s/<>]*+)((?:[^<>"']++|"[^"<]*+"|'[^'<]*+'|"[^"]{0,2000}+"|'[^']{0,2000}+')*+>|[^<>]*+>?)""",
-                 re.I)
-NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+#: A tag: quoted values may hold ">". Those that hold "<" are left to ``PageTree.tag_end``.
+TAG = re.compile(r"""<(/?)([a-z][^\s/<>]*+)((?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+>)?""", re.I)
+UNQUOTED = re.compile(r"""[^<>"']*+""")
+UP_TO_NEXT_TAG = re.compile(r"[^<>]*+>?")
+#: Names in class, id and role; other quoted values are passed over, as they may hold markup of their own.
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))|"[^"]*"|'[^']*'""", re.I)
 HIDDEN = re.compile(r"""(?<![\w-])(?:hidden(?![\w-])|aria-hidden\s*=\s*["']?true)""", re.I)
 QUOTED = re.compile(r"""(?<!aria-hidden=)(?:"[^"]*"|'[^']*')""")
 SIBLING_SHARE = 0.2
@@ -78,6 +79,8 @@ class PageTree:
         self.n_open: Counter[str] = Counter()
         self.blocks: list[tuple[int, str]] = []
         self.pieces: list[str] = []
+        self.last_quote = {mark: html.rfind(mark) for mark in "\"'"}
+        self.endless: set[int] = set()
         self.read(html)
         self.end_block()
 
@@ -86,11 +89,11 @@ class PageTree:
         while (start := html.find("<", at)) >= 0:
             self.add_text(html[at:start])
             if tag := TAG.match(html, start):
-                at, name = tag.end(), tag[2].lower()
+                at, name = tag.end() if tag[3] else self.tag_end(html, tag.end()), tag[2].lower()
                 if tag[1]:
                     self.end_tag(name)
                     continue
-                self.start_tag(name, tag[3])
+                self.start_tag(name, tag[3] or html[tag.end():at])
                 if name in RAW:
                     found = RAW[name].search(html, at)
                     at = found.start() if found else len(html)
@@ -103,6 +106,23 @@ class PageTree:
                 at = start + 1
         self.add_text(html[at:])
 
+    def tag_end(self, html: str, start: int) -> int:
+        """End of the tag whose attributes begin at ``start``. A tag that never ends gives way to the next one.
+
+        Places from which no end was found are remembered, so broken pages take linear time.
+        """
+        at, seen = start, []
+        while at not in self.endless:
+            seen.append(at)
+            at = UNQUOTED.match(html, at).end()
+            if html.startswith(">", at):
+                return at + 1
+            if at >= self.last_quote.get(html[at:at + 1], -1):
+                break
+            at = html.find(html[at], at + 1) + 1
+        self.endless.update(seen)
+        return UP_TO_NEXT_TAG.match(html, start).end()
+
     def start_tag(self, tag: str, attributes: str) -> None:
         if tag == "br":
             self.pieces.append(" ")

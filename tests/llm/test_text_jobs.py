@@ -201,8 +201,14 @@ def test_text_beside_the_best_container_stays():
     assert [lines[0], *lines[4:]] == ["Title", "First point", "The end."]
 
 
+def test_quoted_attributes_of_any_length_are_not_text():
+    for n in (1, 5000):
+        markup = "<p class='share'>Hidden, hidden, hidden.</p>" * n
+        assert html_text.main_text(f'<article><div data-more="{markup}" id=a><p>Shown.</p></div></article>') == "Shown."
+
+
 def test_broken_pages_take_linear_time():
-    for text in ("<div>" * 50000 + "t", "<a" * 50000, '<a "<' * 50000, "<!--" * 50000, "<b>" * 50000 + "</i>" * 50000):
+    for text in ('<a "<a" ' * 50000, "<a '\"<" * 50000, "<div>" * 50000 + "t", "<a" * 50000, '<a "<' * 50000, "<!--" * 50000, "<b>" * 50000 + "</i>" * 50000):
         html_text.main_text(text)
 
 
