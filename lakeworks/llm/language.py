@@ -40,8 +40,6 @@ SWITCH_PENALTY = 12.0
 #: Log-probability of a word in a language that does not use its script.
 FOREIGN_SCRIPT = -1e4
 CHARS_AT_ONCE = 1 << 20
-#: Share of a text's letters that its language must cover for the text to be kept.
-MIN_LANGUAGE_SHARE = 0.5
 
 
 @dataclass
@@ -216,13 +214,13 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumn("language", detect.asNondeterministic()(F.col("text")))
 
 
-def in_known_language(docs: DataFrame, min_share: float = MIN_LANGUAGE_SHARE) -> DataFrame:
+def in_known_language(docs: DataFrame) -> DataFrame:
     """The rows of ``docs(doc_id, text, lang, ...)`` in an identified language, which ``lang`` then holds.
 
-    Texts without letters go, and so do those of which no language covers ``min_share``.
+    Only texts without letters go. Mixed texts stay, under the language of most of their letters.
     """
     found = label_languages(docs, learn_languages(docs))
-    return (found.where((F.col("language.lang") != UNKNOWN) & (F.col("language.score") >= min_share))
+    return (found.where(F.col("language.lang") != UNKNOWN)
             .withColumn("lang", F.col("language.lang")).select(*docs.columns))
 
 

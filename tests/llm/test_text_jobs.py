@@ -90,6 +90,14 @@ def test_languages_of_whole_and_mixed_texts(documents):
     assert kept.count() == 80 and kept.columns == docs.columns
 
 
+def test_texts_in_three_languages_stay(documents):
+    dutch = "het huis en de tuin zijn nog waar wij ze vanmorgen hebben achtergelaten toen".split()
+    docs = documents([x for words in (ENGLISH, GERMAN, dutch) for x in sentences(words, 40)],
+                     lang=["en"] * 40 + ["de"] * 40 + ["nl"] * 40)
+    notice = documents([". ".join(sentences(words, 41)[-1] for words in (ENGLISH, GERMAN, dutch))], lang=[None])
+    assert language.in_known_language(docs.union(notice)).count() == 121
+
+
 def brute_path(scores, penalty):
     total = scores[0].astype(float)
     back = []
