@@ -6,6 +6,10 @@ in a small box around each other. For every pair of lengths that one edit can jo
 k-d trees search these boxes, and the order of the letters is checked for what they
 find. The upper part of the trees deals the words out to tasks, the lower part grows
 inside them.
+
+Counts are kept in unary: a bit for each letter that occurs and one for each that occurs
+again. Bits in which two points differ then give their distance, and a box is
+bounded by the bits that all of its points have and by those that any has.
 """
 
 from __future__ import annotations
@@ -31,11 +35,12 @@ FORM_RATIO = 10
 #: Letters are counted by code point modulo this, which keeps a to z apart.
 AXES = 32
 #: A task compares with about so many words, or fewer long ones.
-TASK_WORDS, TASK_LETTERS = 8192, 1 << 22
+TASK_WORDS, TASK_LETTERS = 1 << 15, 1 << 22
 #: The upper part of the trees is fitted to about this many words. It decides where words go, not what is found.
 SAMPLE_WORDS = 1 << 17
-#: Points below which a tree is not split further.
-BUCKET = 32
+#: Points below which a tree is not split further, and pairs of points that are compared at once.
+BUCKET, PAIRS_AT_ONCE = 64, 1 << 22
+ALL_BITS = np.uint64((1 << 64) - 1)
 
 
 def word_counts(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int = MIN_COUNT) -> DataFrame:
@@ -60,65 +65,66 @@ def letter_codes(words: list[str]) -> np.ndarray:
     return np.frombuffer("".join(words).encode("utf-32-le"), "<u4").reshape(len(words), -1)
 
 
-def letter_counts(codes: np.ndarray) -> np.ndarray:
+def letter_points(codes: np.ndarray) -> np.ndarray:
+    """Letter counts in unary: the first bits tell which letters occur, the others which occur again."""
     cells = np.arange(len(codes))[:, None] * AXES + codes % AXES
-    return np.bincount(cells.ravel(), minlength=len(codes) * AXES).reshape(-1, AXES)
+    counts = np.bincount(cells.ravel(), minlength=len(codes) * AXES).reshape(-1, AXES)
+    return np.packbits(np.hstack([counts >= 1, counts >= 2]), axis=1, bitorder="little").view("<u8").ravel()
 
 
-def in_reach(counts: np.ndarray, low: np.ndarray, high: np.ndarray, longer: int) -> np.ndarray:
+def in_reach(points: np.ndarray, low: np.uint64, high: np.uint64, longer: int) -> np.ndarray:
     """Which words one edit can bring into the box from ``low`` to ``high``, whose words have ``longer`` more letters."""
-    return ((np.maximum(low - counts, 0).sum(axis=1) <= (longer >= 0))
-            & (np.maximum(counts - high, 0).sum(axis=1) <= (longer <= 0)))
+    return ((np.bitwise_count(low & ~points) <= (longer >= 0)) & (np.bitwise_count(points & ~high) <= (longer <= 0)))
+
+
+def even_cut(points: np.ndarray) -> np.uint64:
+    """The bit that splits the points most evenly."""
+    n_set = np.unpackbits(points.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=int)
+    return np.uint64(1 << int(np.argmin(np.abs(2 * n_set - len(points)))))
 
 
 @dataclass
 class Branch:
-    """A cut of the upper tree, or a leaf whose words go to the tasks from ``first`` on."""
+    """A cut of the upper tree, or a leaf whose words go to ``parts`` tasks from ``first`` on."""
     first: int
     parts: int = 1
-    axis: int = 0
-    cut: int = 0
+    cut: np.uint64 = np.uint64(0)
     below: Branch | None = None
     above: Branch | None = None
 
     @classmethod
-    def grow(cls, counts: np.ndarray, n_words: float, task_words: int, first: int = 0) -> Branch:
+    def grow(cls, points: np.ndarray, n_words: float, task_words: int, first: int = 0) -> Branch:
         """Split a sample that stands for ``n_words`` words until each leaf fits a task."""
-        spread = np.ptp(counts, axis=0)
-        if n_words <= task_words or not spread.any():
+        if n_words <= task_words or (points == points[0]).all():
             # words with the same letters cannot be told apart by counts and are spread over several tasks
             return cls(first, max(1, -int(-n_words // task_words)))
-        axis = int(np.argmax(counts.var(axis=0)))
-        values = counts[:, axis]
-        cut = min(int(np.median(values)), int(values.max()) - 1)
-        low = values <= cut
-        below = cls.grow(counts[low], n_words * low.mean(), task_words, first)
-        above = cls.grow(counts[~low], n_words * (1 - low.mean()), task_words, first + below.parts)
-        return cls(first, below.parts + above.parts, axis, cut, below, above)
-
-    def homes(self, counts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        cut = even_cut(points)
+        high = points & cut > 0
+        below = cls.grow(points[~high], n_words * (1 - high.mean()), task_words, first)
+        above = cls.grow(points[high], n_words * high.mean(), task_words, first + below.parts)
+        return cls(first, below.parts + above.parts, cut, below, above)
+
+    def homes(self, points: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """The one task that holds each word."""
         if not self.below:
             return self.first + hashes % self.parts
-        low = counts[:, self.axis] <= self.cut
-        found = np.empty(len(counts), np.int64)
-        found[low] = self.below.homes(counts[low], hashes[low])
-        found[~low] = self.above.homes(counts[~low], hashes[~low])
+        high = points & self.cut > 0
+        found = np.empty(len(points), np.int64)
+        found[~high] = self.below.homes(points[~high], hashes[~high])
+        found[high] = self.above.homes(points[high], hashes[high])
         return found
 
-    def visits(self, counts: np.ndarray, rows: np.ndarray, longer: int, low: np.ndarray,
-               high: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    def visits(self, points: np.ndarray, rows: np.ndarray, longer: int, low: np.uint64 = np.uint64(0),
+               high: np.uint64 = ALL_BITS) -> Iterator[tuple[np.ndarray, int]]:
         """Rows of words and a task that can hold words near them."""
-        rows = rows[in_reach(counts[rows], low, high, longer)]
+        rows = rows[in_reach(points[rows], low, high, longer)]
         if not len(rows):
             return
         if not self.below:
             yield from ((rows, self.first + part) for part in range(self.parts))
             return
-        up_to, beyond = high.copy(), low.copy()
-        up_to[self.axis], beyond[self.axis] = self.cut, self.cut + 1
-        yield from self.below.visits(counts, rows, longer, low, up_to)
-        yield from self.above.visits(counts, rows, longer, beyond, high)
+        yield from self.below.visits(points, rows, longer, low, high & ~self.cut)
+        yield from self.above.visits(points, rows, longer, low | self.cut, high)
 
 
 def upper_trees(words: DataFrame, task_words: int, sample_words: int) -> dict[int, Branch]:
@@ -128,8 +134,8 @@ def upper_trees(words: DataFrame, task_words: int, sample_words: int) -> dict[in
     large = [length for length, n in sizes.items() if n > min(task_words, TASK_LETTERS // length)]
     picked = words.where(F.length("word").isin(large) & (F.pmod(F.xxhash64("word"), F.lit(1 << 30)) < int(
         min(1.0, share) * (1 << 30)))).select("word").toPandas()["word"]
-    samples = {length: letter_counts(letter_codes(list(part))) for length, part in picked.groupby(picked.str.len())}
-    return {length: Branch.grow(samples.get(length, np.zeros((1, AXES), int)), n,
+    samples = {length: letter_points(letter_codes(list(part))) for length, part in picked.groupby(picked.str.len())}
+    return {length: Branch.grow(samples.get(length, np.zeros(1, np.uint64)), n,
                                 max(1, min(task_words, TASK_LETTERS // length))) for length, n in sizes.items()}
 
 
@@ -138,15 +144,14 @@ def deal_out(words: DataFrame, trees: dict[int, Branch]) -> DataFrame:
     shared = words.sparkSession.sparkContext.broadcast(trees)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        edges = np.zeros(AXES, int), np.full(AXES, np.iinfo(int).max)
         for batch in batches:
             for length, part in batch.groupby(batch["word"].str.len()):
-                counts = letter_counts(letter_codes(list(part["word"])))
+                points = letter_points(letter_codes(list(part["word"])))
                 hashes = pd.util.hash_array(part["word"].to_numpy(object)) >> np.uint64(1)
-                yield part.assign(length=length, task=shared.value[length].homes(counts, hashes.astype(int)), longer=None)
+                yield part.assign(length=length, task=shared.value[length].homes(points, hashes.astype(int)), longer=None)
                 for longer in (-1, 0, 1):
                     if tree := shared.value.get(length + longer):
-                        for rows, task in tree.visits(counts, np.arange(len(part)), longer, *edges):
+                        for rows, task in tree.visits(points, np.arange(len(part)), longer):
                             yield part.iloc[rows].assign(length=length + longer, task=task, longer=longer)
 
     return words.select("word", "n").mapInPandas(deal, "word string, n long, length int, task long, longer int")
@@ -164,29 +169,25 @@ def one_edit_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def near_pairs(queries: np.ndarray, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Rows of ``queries`` and ``points`` (letter codes) that are one edit apart."""
-    query_counts, point_counts = letter_counts(queries), letter_counts(points)
+    query_points, own_points = letter_points(queries), letter_points(points)
     longer = points.shape[1] - queries.shape[1]
-    at_once = max(1, TASK_LETTERS // points.shape[1])
     waiting = [(np.arange(len(queries)), np.arange(len(points)))]
     while waiting:
         q, p = waiting.pop()
-        inside = point_counts[p]
-        low, high = inside.min(axis=0), inside.max(axis=0)
-        q = q[in_reach(query_counts[q], low, high, longer)]
-        if not len(q):
-            continue
-        if len(p) > BUCKET and (high > low).any():
-            axis = int(np.argmax(high - low))
-            cut = min(int(np.median(inside[:, axis])), int(high[axis]) - 1)
-            waiting += [(q, p[inside[:, axis] <= cut]), (q, p[inside[:, axis] > cut])]
+        inside = own_points[p]
+        low, high = np.bitwise_and.reduce(inside), np.bitwise_or.reduce(inside)
+        q = q[in_reach(query_points[q], low, high, longer)]
+        if len(q) and len(p) > BUCKET and low != high:
+            above = inside & even_cut(inside) > 0
+            waiting += [(q, p[~above]), (q, p[above])]
             continue
-        for start in range(0, len(q) * len(p), at_once):
-            pair = np.arange(start, min(start + at_once, len(q) * len(p)))
-            a, b = q[pair // len(p)], p[pair % len(p)]
-            close = np.abs(query_counts[a] - point_counts[b]).sum(axis=1) <= 2
-            a, b = a[close], b[close]
-            same = one_edit_apart(queries[a], points[b])
-            yield a[same], b[same]
+        for start in range(0, len(q), max(1, PAIRS_AT_ONCE // len(p))):
+            some = q[start:start + max(1, PAIRS_AT_ONCE // len(p))]
+            a, b = np.nonzero(np.bitwise_count(query_points[some][:, None] ^ inside) <= 2)
+            for first in range(0, len(a), at_once := max(1, TASK_LETTERS // points.shape[1])):
+                near_q, near_p = some[a[first:first + at_once]], p[b[first:first + at_once]]
+                same = one_edit_apart(queries[near_q], points[near_p])
+                yield near_q[same], near_p[same]
 
 
 def nearest_in_task(rows: pd.DataFrame) -> pd.DataFrame:
