@@ -40,7 +40,8 @@ def shingle_set(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> np.nd
     shingles = np.zeros(len(words) - width + 1 if width else 0, np.uint64)
     for i in range(width):
         shingles = shingles * np.uint64(_FACTOR) + words[i:len(words) - width + 1 + i]
-    return np.unique(shingles)
+    shingles = np.sort(shingles)
+    return shingles[np.diff(shingles, prepend=~shingles[:1]) > 0]
 
 
 class SignatureTree:
@@ -131,13 +132,12 @@ def named_sets(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     def describe(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts.cast(pa.binary()):
-            members, name = shingle_set(text.as_py(), shingle_words), None
-            if n := len(members):
-                name = np.uint64(xxhash.xxh64_intdigest(members.tobytes())).view(np.int64)
+            members = shingle_set(text.as_py(), shingle_words)
+            n = len(members)
             rare = n - -(-percent * n // 100) + 1 if n else 0
             last = is_in(members, common.value)
             ordered = np.concatenate([members[~last][:rare], members[last]])[:rare]
-            rows.append({"name": name, "n_shingles": n, "rare": ordered.view(np.int64)})
+            rows.append({"name": set_name(members) if n else None, "n_shingles": n, "rare": ordered.view(np.int64)})
         return pa.array(rows, fields)
 
     return docs.select("doc_id", describe("text").alias("found")).select("doc_id", "found.*")
@@ -156,16 +156,29 @@ def groups_to_compare(sets: DataFrame) -> DataFrame:
     return cut_lineage(rare.join(leaders, "shingle").select("leader", "name").distinct())
 
 
-def links_in_groups(groups: DataFrame, docs: DataFrame, shingle_words: int, percent: int, n_tasks: int) -> DataFrame:
-    """Links ``(a, b)`` between names that connect the similar sets of each of ``groups(leader, block, name)``."""
+def set_name(members: np.ndarray) -> int:
+    """A signed hash of a set."""
+    return np.uint64(xxhash.xxh64_intdigest(members.tobytes())).view(np.int64)
+
+
+def whole_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
+    """``(name, members)`` for the names in ``wanted(name)``, from one document each."""
 
-    @F.arrow_udf("binary")
-    def members(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_set(t.as_py(), shingle_words).tobytes() for t in texts.cast(pa.binary())], pa.binary())
+    @F.arrow_udf("name long, members binary")
+    def rebuild(texts: pa.Array) -> pa.Array:
+        found = [shingle_set(t.as_py(), shingle_words) for t in texts.cast(pa.binary())]
+        return pa.StructArray.from_arrays([pa.array(map(set_name, found), pa.int64()),
+                                           pa.array([s.tobytes() for s in found], pa.binary())], ["name", "members"])
 
-    @F.arrow_udf("long")
-    def name(sets: pa.Array) -> pa.Array:
-        return pa.array([np.uint64(xxhash.xxh64_intdigest(s.as_py())).view(np.int64) for s in sets], pa.int64())
+    holders = sets.join(wanted, "name", "left_semi").groupBy("name").agg(F.min(F.struct("doc_id")).alias("holder"))
+    ids = broadcast_if_small(holders.select(F.col("holder.doc_id").alias("id")).distinct(), 1_000_000)
+    # ids can repeat with other texts, so names are compared as well
+    return (docs.join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select(rebuild("text").alias("set"))
+            .select("set.*").join(holders.select("name"), "name", "left_semi").dropDuplicates(["name"]))
+
+
+def links_in_groups(groups: DataFrame, members: DataFrame, percent: int, n_tasks: int) -> DataFrame:
+    """Links ``(a, b)`` between names that connect the similar sets of each of ``groups(leader, block, name)``."""
 
     def link(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("leader", "ascending"), ("block", "ascending")])
@@ -180,10 +193,8 @@ def links_in_groups(groups: DataFrame, docs: DataFrame, shingle_words: int, perc
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    wanted = broadcast_if_small(groups.select("name").distinct(), 1_000_000)
-    sets = (docs.select(members("text").alias("members")).withColumn("name", name("members"))
-            .join(wanted, "name", "left_semi").dropDuplicates(["name"]))
-    return (groups.join(sets, "name").withColumn("task", F.pmod(F.xxhash64("leader", "block"), F.lit(n_tasks)))
+    return (groups.select("leader", "block", "name").join(members, "name")
+            .withColumn("task", F.pmod(F.xxhash64("leader", "block"), F.lit(n_tasks)))
             .groupBy("task").applyInArrow(link, "a long, b long"))
 
 
@@ -210,7 +221,8 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
                          .withColumn("all", F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
     dealt = blocks.withColumn("block", F.explode(F.when(F.col("name") == F.col("leader"), F.col("all"))
                                                  .otherwise(F.array("own"))))
-    links = cut_lineage(links_in_groups(dealt, docs, shingle_words, percent, n_tasks))
+    members = whole_sets(docs, sets, groups, shingle_words)
+    links = cut_lineage(links_in_groups(dealt, members, percent, n_tasks))
     roots = cut_lineage(components(links).distinct())
     # the others of a large group visit all of its blocks
     apart = (blocks.where("n_blocks > 1").join(roots.withColumnRenamed("node", "name"), "name", "left")
@@ -218,7 +230,7 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
              .withColumn("apart", ~F.coalesce("root", "name").eqNullSafe(F.coalesce("leader_root", "leader"))))
     if not apart.where("apart").isEmpty():
         visits = apart.withColumn("block", F.explode(F.when(F.col("apart"), F.col("all")).otherwise(F.array("own"))))
-        links = links.unionByName(cut_lineage(links_in_groups(visits, docs, shingle_words, percent, n_tasks)))
+        links = links.unionByName(cut_lineage(links_in_groups(visits, members, percent, n_tasks)))
         roots = components(links)
     rooted = sets.join(roots.withColumnRenamed("node", "name"), "name", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "name").alias("root"))
