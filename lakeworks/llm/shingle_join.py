@@ -1,6 +1,6 @@
 """Near copies by the Jaccard similarity of their word shingles, joined through signature trees.
 
-The shingles of each text form a set. Two sets can only be similar if they share one of
+The shingles of each text form a set. Two sets can only be similar if they share some of
 their rarest shingles, so those deal the sets out to groups. In each group a signature
 tree holds bitmaps of shingles, combined by OR towards the root, with the range of set
 sizes below. Two branches are followed together only if their bitmaps leave room for
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.llm.graph import components
@@ -28,6 +28,8 @@ SHINGLE_WORDS, PERCENT = 5, 80
 SAMPLE_DOCUMENTS, COMMON_SHINGLES = 1 << 13, 1 << 17
 #: Shingles that one task compares at a time; larger groups are cut into blocks.
 TASK_SHINGLES = 1 << 22
+#: Similar sets share one of their rarest shingles and one more for so many shingles of the smaller set.
+ONE_SHARED_IN = 16
 FANOUT = 16
 MAX_SIGNATURE_BITS = 1 << 15
 _FACTOR = 0x9E3779B97F4A7C15
@@ -123,7 +125,7 @@ def is_in(values: np.ndarray, table: np.ndarray) -> np.ndarray:
 def named_sets(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """``(doc_id, name, n_shingles, rare)`` for each document: a hash of its set and the shingles that deal it out.
 
-    Those are one more than a similar set can lack. ``name`` is null for texts without words.
+    Those are more than a similar set can lack, see ``ONE_SHARED_IN``. ``name`` is null for texts without words.
     """
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, shingle_words))
     fields = pa.struct([("name", pa.int64()), ("n_shingles", pa.int64()), ("rare", pa.list_(pa.int64()))])
@@ -134,7 +136,7 @@ def named_sets(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         for text in texts.cast(pa.binary()):
             members = shingle_set(text.as_py(), shingle_words)
             n = len(members)
-            rare = n - -(-percent * n // 100) + 1 if n else 0
+            rare = min(n, n - -(-percent * n // 100) + 1 + n // ONE_SHARED_IN)
             last = is_in(members, common.value)
             ordered = np.concatenate([members[~last][:rare], members[last]])[:rare]
             rows.append({"name": set_name(members) if n else None, "n_shingles": n, "rare": ordered.view(np.int64)})
@@ -143,17 +145,27 @@ def named_sets(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     return docs.select("doc_id", describe("text").alias("found")).select("doc_id", "found.*")
 
 
-def groups_to_compare(sets: DataFrame) -> DataFrame:
-    """``(leader, name)``: sets that share a rare shingle meet in a group.
+def groups_to_compare(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``(leader, name)``: groups in which all similar sets meet.
 
-    The sets with a shingle form a group under the smallest name among them. Groups with
-    one leader are one, so a set that shares many shingles with the same others is
-    in few groups.
+    The sets with a rare shingle form a group under the smallest name among them, and
+    groups with one leader are one. A set leaves the groups with which it shares least, as
+    long as that takes less than half of what it has to share with a similar set: two
+    sets that both do so still meet in one of the others.
     """
-    rare = sets.select("name", F.explode("rare").alias("shingle"))
+    rare = sets.select("name", "n_shingles", F.explode("rare").alias("shingle"))
     leaders = cut_lineage(rare.groupBy("shingle").agg(F.min("name").alias("leader"), F.max("name").alias("last"))
                           .where("leader != last").drop("last"))
-    return cut_lineage(rare.join(leaders, "shingle").select("leader", "name").distinct())
+    shared = rare.join(leaders, "shingle").groupBy("name", "leader").agg(
+        F.count("*").alias("n_shared"), F.first("n_shingles").alias("n_shingles"))
+    needed = 1 + F.floor(F.col("n_shingles") * percent / (100 * ONE_SHARED_IN))
+    so_far = F.sum("n_shared").over(Window.partitionBy("name").orderBy("n_shared", "leader"))
+    in_all = F.sum("n_shared").over(Window.partitionBy("name"))
+    members = cut_lineage(shared.withColumns({"so_far": so_far, "in_all": in_all})
+                          .where((F.col("in_all") >= needed) & (2 * F.col("so_far") >= needed)).select("leader", "name"))
+    firsts = members.groupBy("leader").agg(F.min("name").alias("first"), F.max("name").alias("last"))
+    return cut_lineage(members.join(firsts.where("first != last"), "leader")
+                       .select(F.col("first").alias("leader"), "name").distinct())
 
 
 def set_name(members: np.ndarray) -> int:
@@ -209,7 +221,7 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     """
     docs = docs.select("doc_id", "text")
     sets = cut_lineage(named_sets(docs, shingle_words, percent))
-    groups = groups_to_compare(sets)
+    groups = groups_to_compare(sets, percent)
     sizes = sets.select("name", "n_shingles").distinct()
     loads = cut_lineage(groups.join(sizes, "name").groupBy("leader").agg(F.sum("n_shingles").alias("load")))
     n_tasks = 1 + (loads.agg(F.sum("load")).first()[0] or 0) // task_shingles
