@@ -27,7 +27,9 @@ SHINGLE_WORDS, PERCENT = 5, 80
 #: They decide how sets are dealt out, not which ones are linked.
 SAMPLE_DOCUMENTS, COMMON_SHINGLES = 1 << 13, 1 << 17
 #: Shingles that one task compares at a time; larger groups are cut into blocks.
-TASK_SHINGLES = 1 << 22
+TASK_SHINGLES = 1 << 21
+#: Texts that a Python worker holds as sets at a time.
+TEXTS_AT_ONCE = 1 << 10
 #: Similar sets share one of their rarest shingles and one more for so many shingles of the smaller set.
 ONE_SHARED_IN = 16
 FANOUT = 16
@@ -117,6 +119,15 @@ def common_shingles(docs: DataFrame, shingle_words: int) -> np.ndarray:
     return np.sort(found["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
+def sets_of_texts(batches: Iterator[pa.RecordBatch],
+                  shingle_words: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """Ids and shingle sets of ``(doc_id, text)``, some rows at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            part = batch.slice(start, TEXTS_AT_ONCE)
+            yield part.column(0), [shingle_set(t.as_py(), shingle_words) for t in part.column(1).cast(pa.binary())]
+
+
 def is_in(values: np.ndarray, table: np.ndarray) -> np.ndarray:
     """Which values a sorted table holds."""
     return np.searchsorted(table, values, "right") > np.searchsorted(table, values)
@@ -128,21 +139,22 @@ def named_sets(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     Those are more than a similar set can lack, see ``ONE_SHARED_IN``. ``name`` is null for texts without words.
     """
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, shingle_words))
-    fields = pa.struct([("name", pa.int64()), ("n_shingles", pa.int64()), ("rare", pa.list_(pa.int64()))])
 
-    @F.arrow_udf("name long, n_shingles long, rare array<long>")
-    def describe(texts: pa.Array) -> pa.Array:
-        rows = []
-        for text in texts.cast(pa.binary()):
-            members = shingle_set(text.as_py(), shingle_words)
-            n = len(members)
-            rare = min(n, n - -(-percent * n // 100) + 1 + n // ONE_SHARED_IN)
-            last = is_in(members, common.value)
-            ordered = np.concatenate([members[~last][:rare], members[last]])[:rare]
-            rows.append({"name": set_name(members) if n else None, "n_shingles": n, "rare": ordered.view(np.int64)})
-        return pa.array(rows, fields)
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, found in sets_of_texts(batches, shingle_words):
+            names, sizes, rarest = [], [], []
+            for members in found:
+                n = len(members)
+                rare = min(n, n - -(-percent * n // 100) + 1 + n // ONE_SHARED_IN)
+                last = is_in(members, common.value)
+                names.append(set_name(members) if n else None)
+                sizes.append(n)
+                rarest.append(np.concatenate([members[~last][:rare], members[last]])[:rare].view(np.int64))
+            yield pa.record_batch([ids, pa.array(names, pa.int64()), pa.array(sizes, pa.int64()),
+                                   pa.array(rarest, pa.list_(pa.int64()))], ["doc_id", "name", "n_shingles", "rare"])
 
-    return docs.select("doc_id", describe("text").alias("found")).select("doc_id", "found.*")
+    return docs.select("doc_id", "text").mapInArrow(
+        describe, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, name long, n_shingles long, rare array<long>")
 
 
 def groups_to_compare(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -176,17 +188,16 @@ def set_name(members: np.ndarray) -> int:
 def whole_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
     """``(name, members)`` for the names in ``wanted(name)``, from one document each."""
 
-    @F.arrow_udf("name long, members binary")
-    def rebuild(texts: pa.Array) -> pa.Array:
-        found = [shingle_set(t.as_py(), shingle_words) for t in texts.cast(pa.binary())]
-        return pa.StructArray.from_arrays([pa.array(map(set_name, found), pa.int64()),
-                                           pa.array([s.tobytes() for s in found], pa.binary())], ["name", "members"])
+    def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, found in sets_of_texts(batches, shingle_words):
+            yield pa.record_batch([pa.array(map(set_name, found), pa.int64()),
+                                   pa.array([s.tobytes() for s in found], pa.binary())], ["name", "members"])
 
     holders = sets.join(wanted, "name", "left_semi").groupBy("name").agg(F.min(F.struct("doc_id")).alias("holder"))
     ids = broadcast_if_small(holders.select(F.col("holder.doc_id").alias("id")).distinct(), 1_000_000)
     # ids can repeat with other texts, so names are compared as well
-    return (docs.join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select(rebuild("text").alias("set"))
-            .select("set.*").join(holders.select("name"), "name", "left_semi").dropDuplicates(["name"]))
+    return (docs.join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select("doc_id", "text")
+            .mapInArrow(rebuild, "name long, members binary").join(holders.select("name"), "name", "left_semi").dropDuplicates(["name"]))
 
 
 def links_in_groups(groups: DataFrame, members: DataFrame, percent: int, n_tasks: int) -> DataFrame:
