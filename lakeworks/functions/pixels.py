@@ -85,7 +85,8 @@ def slic(img: np.ndarray, n_segments: int = 400, compactness: float = 10.0, iter
     Segments start as the cells of a regular grid of step S. Each round assigns
     every pixel to the best of the nine segments that began around its cell, by
     distance sqrt(dc^2 + (ds / S)^2 m^2), then moves centres to their members'
-    means. No connectivity pass.
+    means. At the end every connected piece is a segment of its own, unless it is
+    smaller than half of a cell and joins a neighbour.
     """
     h, w, channels = img.shape
     step = max(1.0, np.sqrt(h * w / float(n_segments)))
@@ -109,4 +110,59 @@ def slic(img: np.ndarray, n_segments: int = 400, compactness: float = 10.0, iter
                 distance = np.where(inside, ((points - centres[segment]) ** 2).sum(axis=1), np.inf)
                 labels = np.where(distance < nearest, segment, labels)
                 nearest = np.minimum(distance, nearest)
-    return np.unique(labels, return_inverse=True)[1].astype(np.int32)
+    pieces = connected_pieces(labels.reshape(h, w))
+    return join_small_pieces(pieces, img.reshape(-1, channels), step * step / 2).astype(np.int32)
+
+
+def connected_pieces(labels: np.ndarray) -> np.ndarray:
+    """Number the connected pieces of pixels with equal labels, from 0; pixels touch along an edge."""
+    pieces = np.arange(labels.size).reshape(labels.shape)
+    touching = [(np.s_[1:], np.s_[:-1]), (np.s_[:, 1:], np.s_[:, :-1])]
+    while True:
+        before = pieces.copy()
+        for one, other in touching:
+            lower = np.where(labels[one] == labels[other], np.minimum(pieces[one], pieces[other]), labels.size)
+            pieces[one] = np.minimum(pieces[one], lower)
+            pieces[other] = np.minimum(pieces[other], lower)
+        pieces = pieces.ravel()[pieces]
+        if (pieces == before).all():
+            return np.unique(pieces, return_inverse=True)[1].reshape(labels.shape)
+
+
+def join_small_pieces(pieces: np.ndarray, colours: np.ndarray, smallest: float) -> np.ndarray:
+    """A flat label per pixel: pieces of fewer than ``smallest`` pixels join the touching one of the nearest mean colour."""
+    flat = pieces.ravel()
+    sizes = np.bincount(flat).astype(float)
+    sums = np.stack([np.bincount(flat, c) for c in colours.T], axis=1)
+    sides = np.concatenate([np.stack([pieces[1:], pieces[:-1]], axis=-1).reshape(-1, 2),
+                            np.stack([pieces[:, 1:], pieces[:, :-1]], axis=-1).reshape(-1, 2)])
+    touching: dict[int, set[int]] = {i: set() for i in range(len(sizes))}
+    for a, b in np.unique(sides[sides[:, 0] != sides[:, 1]], axis=0).tolist():
+        touching[a].add(b)
+        touching[b].add(a)
+    joined = np.arange(len(sizes))
+    for piece in np.argsort(sizes, kind="stable").tolist():
+        if sizes[piece] >= smallest or not touching[piece]:
+            continue
+        near = sorted(touching[piece])
+        gaps = ((sums[near] / sizes[near, None] - sums[piece] / sizes[piece]) ** 2).sum(axis=1)
+        target = near[int(gaps.argmin())]
+        joined[joined == piece] = target
+        sizes[target] += sizes[piece]
+        sums[target] += sums[piece]
+        for other in touching.pop(piece):
+            touching[other].discard(piece)
+            if other != target:
+                touching[other].add(target)
+                touching[target].add(other)
+    return np.unique(joined[flat], return_inverse=True)[1]
+
+
+def smooth_segments(pixels: bytes, h: int, w: int, c: int) -> bytes:
+    """Blur every channel, segment the result, and give each pixel its segment's mean colour, cut to whole numbers."""
+    blurred = gaussian_blur(np.frombuffer(pixels, dtype=np.uint8).astype(np.float64).reshape(h, w, c))
+    segments = slic(blurred / 255.0)
+    sizes = np.bincount(segments)
+    means = np.stack([np.bincount(segments, channel) / sizes for channel in blurred.reshape(-1, c).T], axis=1)
+    # sums of equal values must not fall below them by rounding
+    return np.floor(means + 1e-9).astype(np.uint8)[segments].tobytes()

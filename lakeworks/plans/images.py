@@ -11,7 +11,8 @@ stratified splits, and blocked co-grouped distance search for neighbours.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -134,6 +135,11 @@ def slic_udf(pixels: pd.Series, h: pd.Series, w: pd.Series, c: pd.Series) -> pd.
                       for p, a, b, d in zip(pixels, h, w, c)])
 
 
+@F.pandas_udf(T.BinaryType())
+def smooth_segments_udf(pixels: pd.Series, h: pd.Series, w: pd.Series, c: pd.Series) -> pd.Series:
+    return pd.Series([px.smooth_segments(p, a, b, d) for p, a, b, d in zip(pixels, h, w, c)])
+
+
 # --------------------------------------------------------------------------- validation and features
 
 def _expected_bytes() -> F.Column:
@@ -150,7 +156,10 @@ def scan_label() -> F.Column:
 
 
 def features_frame(scans: DataFrame) -> DataFrame:
-    ok = valid_scans(scans)
+    return valid_features(valid_scans(scans))
+
+
+def valid_features(ok: DataFrame) -> DataFrame:
     return ok.select("scan_id", "modality", scan_label().alias("label"),
                      resized_grey_udf("pixels", "height", "width", "channels").alias("features"))
 
@@ -380,62 +389,82 @@ def stratified_split(spark: SparkSession, root: str, seed: int = 42, fraction: f
 
 def labelled_split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """(train, test) image features with non-null labels, split by the seeded hold-out."""
-    rows = write_parquet(features_frame(read_table(spark, root, "scans")).filter(F.col("label").isNotNull()),
-                         fresh_path(spark, "labelled-features"))
+    return split_labelled(features_frame(read_table(spark, root, "scans")))
+
+
+def split_labelled(features: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write the labelled rows of ``features`` and split them into (train, test)."""
+    rows = write_parquet(features.filter(F.col("label").isNotNull()),
+                         fresh_path(features.sparkSession, "labelled-features"))
     in_test = unit_hash(F.col("scan_id"), 42) < 0.3
     return rows.filter(~in_test), rows.filter(in_test)
 
 
 # --------------------------------------------------------------------------- neighbours
 
+NEIGHBOUR_SCHEMA = "query_id long, scan_id long, label string, d2 double"
+
+
 def knn_frame(train: DataFrame, test: DataFrame, k: int = 6, block_rows: int = 2048,
               vector: str = "features") -> DataFrame:
-    """Exact k nearest training rows per test row, by blocked co-grouped distance search.
+    """Exact k nearest training rows per test row.
 
-    Both sides are cut into hash blocks of about ``block_rows``; each (test
-    block, train block) pair meets in one task, which keeps only its k best
-    per test row (distance, then smaller scan_id). Only those candidates are
-    shuffled to the final per-row merge, never all pairs.
+    Training rows are shuffled once, into blocks of about ``block_rows``, and stay there.
+    The test rows visit every block in batches. A block keeps only its k best for each
+    (distance, then smaller scan_id), which are merged per test row.
     """
-    n_train, n_test = train.count(), test.count()
-    bt = max(1, math.ceil(n_train / block_rows))
-    bq = max(1, math.ceil(n_test / block_rows))
-    tr = train.select("scan_id", "label", F.col(vector).alias("v")) \
-        .withColumn("tb", F.pmod(F.xxhash64("scan_id"), F.lit(bt))) \
-        .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)).cast("array<bigint>")))
-    te = test.select(F.col("scan_id").alias("query_id"), F.col(vector).alias("v")) \
-        .withColumn("qb", F.pmod(F.xxhash64("query_id"), F.lit(bq))) \
-        .withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(bt - 1)).cast("array<bigint>")))
-    return nearest_in_groups(te, tr, k)
+    n_blocks = max(1, math.ceil(train.count() / block_rows))
+    own = F.pmod(F.xxhash64("scan_id"), F.lit(n_blocks)).cast("int")
+    rows = train.select(own.alias("block"), F.lit(False).alias("is_query"), "scan_id", "label", F.col(vector).alias("v")) \
+        .unionByName(test.select(F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"),
+                                 F.lit(True).alias("is_query"), "scan_id", "label", F.col(vector).alias("v")))
+
+    def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block, found = None, []
+        for batch in batches:
+            for (number, is_query), part in batch.groupby(["block", "is_query"]):
+                if number != block:
+                    block, found = number, []
+                if not is_query:
+                    found.append(part)
+                elif found:
+                    found = [pd.concat(found)]
+                    yield nearest_rows(part.rename(columns={"scan_id": "query_id"}), found[0], k)
+
+    best = rows.repartition(n_blocks, "block").sortWithinPartitions("block", "is_query").mapInPandas(visit, NEIGHBOUR_SCHEMA)
+    return merge_nearest(best, k)
+
+
+def nearest_rows(q: pd.DataFrame, t: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The k nearest of the rows ``t`` for each row of ``q``."""
+    if q.empty or t.empty:
+        return pd.DataFrame({"query_id": [], "scan_id": [], "label": [], "d2": []})
+    X, Q = (np.vstack(side["v"].to_numpy()).astype(float) for side in (t, q))
+    ids, labels = t["scan_id"].to_numpy(), t["label"].to_numpy()
+    squares = (X ** 2).sum(axis=1)
+    # less the query's own square, which does not change the order
+    rough = squares - 2 * Q @ X.T
+    kth = np.partition(rough, min(k, len(X)) - 1, axis=1)[:, min(k, len(X)) - 1]
+    # all that rounding could have kept from the k best; these are measured exactly
+    slack = 1e-9 * (squares.max() + (Q ** 2).sum(axis=1))
+    found = []
+    for i, qid in enumerate(q["query_id"].to_numpy()):
+        close = np.flatnonzero(rough[i] <= kth[i] + slack[i])
+        d2 = ((X[close] - Q[i]) ** 2).sum(axis=1)
+        best = np.lexsort((ids[close], d2))[:k]
+        found.append((np.full(len(best), qid), ids[close[best]], labels[close[best]], d2[best]))
+    return pd.DataFrame(dict(zip(("query_id", "scan_id", "label", "d2"), map(np.concatenate, zip(*found)))))
+
+
+def merge_nearest(found: DataFrame, k: int) -> DataFrame:
+    return found.groupBy("query_id").agg(
+        F.slice(F.array_sort(F.collect_list(F.struct("d2", "scan_id", "label"))), 1, k).alias("nn"))
 
 
 def nearest_in_groups(te: DataFrame, tr: DataFrame, k: int) -> DataFrame:
     """The k nearest rows of ``tr`` for each row of ``te`` among those that share a group ``(qb, tb)``."""
-    schema = "query_id long, scan_id long, label string, d2 double"
-
-    def nearest(q: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or t.empty:
-            return pd.DataFrame({"query_id": [], "scan_id": [], "label": [], "d2": []})
-        X, Q = (np.vstack(side["v"].to_numpy()).astype(float) for side in (t, q))
-        ids, labels = t["scan_id"].to_numpy(), t["label"].to_numpy()
-        squares = (X ** 2).sum(axis=1)
-        # less the query's own square, which does not change the order
-        rough = squares - 2 * Q @ X.T
-        kth = np.partition(rough, min(k, len(X)) - 1, axis=1)[:, min(k, len(X)) - 1]
-        # all that rounding could have kept from the k best; these are measured exactly
-        slack = 1e-9 * (squares.max() + (Q ** 2).sum(axis=1))
-        found = []
-        for i, qid in enumerate(q["query_id"].to_numpy()):
-            close = np.flatnonzero(rough[i] <= kth[i] + slack[i])
-            d2 = ((X[close] - Q[i]) ** 2).sum(axis=1)
-            best = np.lexsort((ids[close], d2))[:k]
-            found.append((np.full(len(best), qid), ids[close[best]], labels[close[best]], d2[best]))
-        return pd.DataFrame(dict(zip(("query_id", "scan_id", "label", "d2"), map(np.concatenate, zip(*found)))))
-
-    cand = te.groupBy("qb", "tb").cogroup(tr.groupBy("qb", "tb")).applyInPandas(nearest, schema)
-    top = cand.groupBy("query_id").agg(
-        F.slice(F.array_sort(F.collect_list(F.struct("d2", "scan_id", "label"))), 1, k).alias("nn"))
-    return top
+    return merge_nearest(te.groupBy("qb", "tb").cogroup(tr.groupBy("qb", "tb")).applyInPandas(
+        lambda q, t: nearest_rows(q, t, k), NEIGHBOUR_SCHEMA), k)
 
 
 def vote(neighbours: DataFrame) -> DataFrame:
@@ -648,7 +677,8 @@ def fourier_features(df: DataFrame, W: np.ndarray, b: np.ndarray) -> DataFrame:
     return df.withColumn("features", rff(F.col("features")))
 
 
-def svm_frame(train: DataFrame, test: DataFrame, components: int = 512, seed: int = 42) -> DataFrame:
+def svm_frame(train: DataFrame, test: DataFrame, components: int = 512, seed: int = 42,
+              tasks: Sequence[str] = ("two_class", "multi_class")) -> DataFrame:
     """Two-class (normal against the rest) and multi-class RBF-kernel SVMs via random Fourier features.
 
     gamma follows the usual 'scale' rule, 1 / (d * variance of all training values).
@@ -672,6 +702,8 @@ def svm_frame(train: DataFrame, test: DataFrame, components: int = 512, seed: in
     two = tr_f.withColumn("label", F.when(F.col("label") == "normal", "normal").otherwise("abnormal"))
     two_te = te_f.withColumn("label", F.when(F.col("label") == "normal", "normal").otherwise("abnormal"))
     for task, tr_df, te_df in [("two_class", two, two_te), ("multi_class", tr_f, te_f)]:
+        if task not in tasks:
+            continue
         tr, te, labs = _indexed(tr_df, te_df)
         if len(labs) < 2:
             pred = te_df.select("scan_id", "label", F.lit(labs[0] if labs else None).cast("string").alias("predicted"))
@@ -680,7 +712,7 @@ def svm_frame(train: DataFrame, test: DataFrame, components: int = 512, seed: in
             out = ovr.fit(tr).transform(te)
             pred = out.select("scan_id", "label", _named(out, labs).alias("predicted"))
         results.append(pred.withColumn("task", F.lit(task)))
-    return results[0].unionByName(results[1]).select("task", "scan_id", "label", "predicted")
+    return reduce(DataFrame.unionByName, results).select("task", "scan_id", "label", "predicted")
 
 
 def svm_classify(spark: SparkSession, root: str) -> DataFrame:
@@ -700,3 +732,36 @@ def batch_predict(spark: SparkSession, root: str) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out.select("model", "scan_id", "label", "predicted")
+
+
+def study_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
+    """``(model, label, predicted)`` of the held-out images under the neighbour, Bayes and support-vector models."""
+    models = {"knn": knn_predictions(train, test),
+              "svm": svm_frame(train, test, tasks=["multi_class"])}
+    models |= {f"{kind}_nb": nb_predictions(train, test, kind) for kind in ("gaussian", "multinomial", "bernoulli")}
+    return reduce(DataFrame.unionByName, (
+        rows.select(F.lit(name).alias("model"), "label", "predicted") for name, rows in models.items()))
+
+
+def report_by(predictions: DataFrame, *keys: str) -> DataFrame:
+    """Precision, recall, F1 and support of every true label within ``keys``; 0 where a denominator is empty."""
+    cells = cut_lineage(predictions.groupBy(*keys, "label", "predicted").agg(F.count("*").alias("n")))
+    actual = cells.groupBy(*keys, "label").agg(
+        F.sum("n").alias("support"), F.sum(F.when(F.col("label") == F.col("predicted"), F.col("n")).otherwise(0)).alias("hits"))
+    called = cells.groupBy(*keys, F.col("predicted").alias("label")).agg(F.sum("n").alias("called"))
+    share = lambda a, b: F.coalesce(F.try_divide(a, b), F.lit(0.0))
+    return actual.join(called, [*keys, "label"], "left").select(
+        *keys, "label", share(F.col("hits"), F.col("called")).alias("precision"),
+        share(F.col("hits"), F.col("support")).alias("recall"),
+        share(2 * F.col("hits"), F.coalesce("called", F.lit(0)) + F.col("support")).alias("f1"), "support")
+
+
+def smoothing_study(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out reports of five classifiers, trained on plain images and on images smoothed over superpixels."""
+    ok = valid_scans(read_table(spark, root, "scans"))
+    smoothed = ok.withColumn("pixels", smooth_segments_udf("pixels", "height", "width", "channels"))
+    variants = {"plain": ok, "smoothed": smoothed}
+    predictions = reduce(DataFrame.unionByName, (
+        study_predictions(*split_labelled(valid_features(scans))).withColumn("variant", F.lit(name))
+        for name, scans in variants.items()))
+    return report_by(predictions, "variant", "model")
