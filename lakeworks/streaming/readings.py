@@ -8,15 +8,14 @@ changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeworks.operators.io import is_folder
+from lakeworks.operators.io import is_folder, path_exists
 from lakeworks.plans.air_quality import READING_KEY, classify_readings, index_frame, pick_winners
 from lakeworks.session import cut_lineage, fresh_path
 from lakeworks.sources.tables import SCHEMAS, read_table, table_path
-from lakeworks.streaming.monthly_table import MonthlyTable, month_of
 
 CLEAN_SCHEMA = T.StructType([SCHEMAS["readings"][c] for c in (
     "measured_at", "station_code", "parameter", "unit", "value", "loaded_at")])
@@ -24,34 +23,55 @@ INDEX_SCHEMA = T.StructType([*(SCHEMAS["readings"][c] for c in ("measured_at", "
                              T.StructField("imeca", T.LongType()), T.StructField("band", T.StringType())])
 
 
-def clean_table(spark: SparkSession, out: str) -> MonthlyTable:
-    return MonthlyTable(spark, f"{out}/clean", CLEAN_SCHEMA)
+#: How stored tables are divided.
+MONTH = T.StructField("month", T.StringType())
 
 
-def index_table(spark: SparkSession, out: str) -> MonthlyTable:
-    return MonthlyTable(spark, f"{out}/index", INDEX_SCHEMA)
+def stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path`` with its months; empty before the first batch."""
+    schema = T.StructType([*schema, MONTH])
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def merge_batch(batch: DataFrame, stations: DataFrame, out: str, name: str, version: int | None = None,
+def clean_table(spark: SparkSession, out: str) -> DataFrame:
+    """The clean readings under ``out``."""
+    return stored(spark, f"{out}/clean", CLEAN_SCHEMA).select(*CLEAN_SCHEMA.names)
+
+
+def index_table(spark: SparkSession, out: str) -> DataFrame:
+    """The index and band of the readings under ``out``."""
+    return stored(spark, f"{out}/index", INDEX_SCHEMA).select(*INDEX_SCHEMA.names)
+
+
+def replace_parts(rows: DataFrame, path: str, by: str) -> None:
+    """Replace the folders of ``path`` for the values of ``by`` that ``rows`` has; others stay."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+
+
+def merge_batch(batch: DataFrame, stations: DataFrame, out: str, quarantine: Column | None = None,
                 with_index: bool = False) -> None:
     """Merge one batch of feed rows into the clean table, and on request into the index table.
 
-    Bad rows go to the quarantine folder of the batch's ``name``, replacing those of
-    an earlier run. ``version`` numbers the change; a stream passes its batch number,
-    so that a repeated batch starts from the table as it was before.
+    Each key keeps its latest row, so a batch that runs again changes nothing. Bad
+    rows go to quarantine, by date of arrival or by the value of ``quarantine``; a later run
+    replaces what an earlier one left under the same value.
     """
     spark = batch.sparkSession
-    table = clean_table(spark, out)
-    version = table.next_version() if version is None else version
     classified = cut_lineage(classify_readings(batch, stations))
-    classified.where("reason is not null").write.mode("overwrite").parquet(f"{out}/quarantine/batch={name}")
-    good = classified.where("reason is null").select(*CLEAN_SCHEMA.names)
-    months = [r.month for r in good.select(month_of(F.col("measured_at")).alias("month")).distinct().collect()]
+    named = F.to_date("loaded_at") if quarantine is None else quarantine
+    replace_parts(classified.where("reason is not null").withColumn("batch", named), f"{out}/quarantine", "batch")
+    month = F.date_format("measured_at", "yyyy-MM")
+    good = classified.where("reason is null").select(*CLEAN_SCHEMA.names, month.alias("month"))
+    months = [r.month for r in good.select("month").distinct().collect()]
     # ranges of the key, time first, split a heavy month and give each task few months to write
-    rows = table.read(months, before=version).unionByName(good).repartitionByRange(*READING_KEY)
-    table.replace_months(pick_winners(rows), months, version)
+    rows = (stored(spark, f"{out}/clean", CLEAN_SCHEMA).where(F.col("month").isin(months))
+            .unionByName(good).drop("month").repartitionByRange(*READING_KEY))
+    # the result is kept apart before the months that it came from are replaced
+    merged = cut_lineage(pick_winners(rows)).withColumn("month", month)
+    replace_parts(merged.select(*CLEAN_SCHEMA.names, "month"), f"{out}/clean", "month")
     if with_index:
-        index_table(spark, out).replace_months(index_frame(table.read(months)), months, version)
+        replace_parts(index_frame(merged).withColumn("month", month).select(*INDEX_SCHEMA.names, "month"),
+                      f"{out}/index", "month")
 
 
 # --------------------------------------------------------------------------- arrival batches
@@ -60,16 +80,15 @@ def readings_incremental_merge(spark: SparkSession, root: str, out: str | None =
     """Load the feed in batches by date of arrival into the clean table and return it.
 
     A first load takes a year of arrival days at a time, in order; the result does
-    not depend on where batches begin. Daily loads call ``merge_batch`` with a day.
+    not depend on where batches begin. Daily loads call ``merge_batch`` with a day. Bad rows
+    are kept by their day in either case.
     """
     out = out or fresh_path(spark, "readings_incremental_merge")
     readings, stations = read_table(spark, root, "readings"), read_table(spark, root, "stations")
     years = readings.select(F.year("loaded_at").alias("year")).distinct().orderBy("year").collect()
     for (year,) in years:
-        arrived = F.col("loaded_at") >= F.lit(f"{year}-01-01").cast("timestamp_ntz")
-        before = F.col("loaded_at") < F.lit(f"{year + 1}-01-01").cast("timestamp_ntz")
-        merge_batch(readings.where(arrived & before), stations, out, str(year))
-    return clean_table(spark, out).read()
+        merge_batch(readings.where(F.year("loaded_at").eqNullSafe(F.lit(year))), stations, out)
+    return clean_table(spark, out)
 
 
 # --------------------------------------------------------------------------- structured streaming
@@ -91,7 +110,7 @@ def run_stream_ingest(spark: SparkSession, path: str, stations: DataFrame, out:
     ``max_batches`` stops it earlier, as an interruption would.
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, stations, out, str(batch_id), batch_id, with_index)
+        merge_batch(batch, stations, out, F.lit(batch_id), with_index)
 
     writer = feed_stream(spark, path, max_files_per_trigger).writeStream.foreachBatch(each_batch) \
         .option("checkpointLocation", f"{out}/_checkpoint")
@@ -111,7 +130,7 @@ def readings_stream_ingest(spark: SparkSession, root: str, out: str | None = Non
     """Stream the feed through the cleaning rules into the clean table and return it."""
     out = out or fresh_path(spark, "readings_stream_ingest")
     run_stream_ingest(spark, table_path(root, "readings"), read_table(spark, root, "stations"), out)
-    return clean_table(spark, out).read()
+    return clean_table(spark, out)
 
 
 def air_quality_index_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -121,4 +140,4 @@ def air_quality_index_stream(spark: SparkSession, root: str, out: str | None = N
     """
     out = out or fresh_path(spark, "air_quality_index_stream")
     run_stream_ingest(spark, table_path(root, "readings"), read_table(spark, root, "stations"), out, with_index=True)
-    return index_table(spark, out).read()
+    return index_table(spark, out)

@@ -61,26 +61,17 @@ def test_stream_survives_stop_and_restart(spark):
     run(max_batches=2)
     run()
     run()
-    stored = rs.clean_table(spark, out).read()
+    stored = rs.clean_table(spark, out)
     batch = aq.clean_readings(spark.createDataFrame(rows, SCHEMAS["readings"]), stations)
     assert stored.count() == batch.count() == 41
     assert _same(stored, batch)
     assert stored.filter("measured_at = '2023-03-01 00:00:00'").first().value == 0.09
     reasons = {r.reason for r in spark.read.parquet(f"{out}/quarantine").collect()}
     assert reasons == {"null_value", "unknown_station"}
-    index = rs.index_table(spark, out).read()
+    index = rs.index_table(spark, out)
     assert index.count() == aq.index_frame(batch).count() and _same(index, aq.index_frame(batch))
 
 
-def test_a_repeated_batch_number_starts_from_the_state_before_it(spark):
-    readings, stations = spark.createDataFrame(_feed(), SCHEMAS["readings"]), _stations(spark)
-    out = tempfile.mkdtemp(prefix="merge-out-")
-    rs.merge_batch(readings.limit(20), stations, out, "0", 0)
-    for _ in range(2):
-        rs.merge_batch(readings, stations, out, "1", 1)
-    assert _same(rs.clean_table(spark, out).read(), aq.clean_readings(readings, stations))
-
-
 def test_stream_reads_one_file_or_a_folder_of_parts(spark):
     rows, stations = _feed(), _stations(spark)
     for n_files in (1, 3):
@@ -97,10 +88,11 @@ def test_merging_batches_again_changes_nothing(spark):
     out = tempfile.mkdtemp(prefix="merge-out-")
     days = [r[0] for r in readings.selectExpr("to_date(loaded_at) d").distinct().orderBy("d").collect()]
     for day in [*days, days[1]]:
-        rs.merge_batch(readings.where(f"to_date(loaded_at) = date'{day}'"), stations, out, str(day))
-    stored = rs.clean_table(spark, out).read()
+        rs.merge_batch(readings.where(f"to_date(loaded_at) = date'{day}'"), stations, out)
+    stored = rs.clean_table(spark, out)
     assert stored.count() == 41 and _same(stored, aq.clean_readings(readings, stations))
-    assert spark.read.parquet(f"{out}/quarantine").count() == 2
+    bad = spark.read.parquet(f"{out}/quarantine")
+    assert bad.count() == 2 and bad.where("batch != to_date(loaded_at)").count() == 0
 
 
 def test_a_feed_of_bad_rows_gives_empty_tables(spark):
@@ -108,5 +100,5 @@ def test_a_feed_of_bad_rows_gives_empty_tables(spark):
     clean = aq.ingest(bad, _stations(spark), out := tempfile.mkdtemp(prefix="bad-"))
     assert clean.count() == 0 and clean.columns == aq.CLEAN_COLUMNS
     assert spark.read.parquet(f"{out}/quarantine").count() == len(_feed())
-    rs.merge_batch(bad, _stations(spark), out + "/merge", "0")
-    assert rs.clean_table(spark, out + "/merge").read().count() == 0
+    rs.merge_batch(bad, _stations(spark), out + "/merge")
+    assert rs.clean_table(spark, out + "/merge").count() == 0
