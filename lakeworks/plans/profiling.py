@@ -1,16 +1,14 @@
 """Column profiles of whole tables: type, nulls, completeness and distinct values.
 
-All columns of a table are profiled in one aggregation pass. NaN counts as
-missing in floating columns. The approximate variant swaps exact distinct
-counts (a shuffle of every distinct value) for HyperLogLog++ sketches: each
-row is unpivoted into one hashed cell per column and the cells are grouped
-by column, so each task ships one small sketch per column and the
-aggregation buffer stays one sketch wide however many columns a table has.
+Each row is unpivoted into one cell per column. The exact profile counts the cells of
+each (column, value) first, so only that count is shuffled, never a row. The
+approximate one groups hashed cells by column: each task ships one small HyperLogLog++
+sketch per column. NaN counts as missing in floating columns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,40 +57,30 @@ def _present(df: DataFrame, name: str) -> Column:
     return c
 
 
-def profile_frame(df: DataFrame, table_name: str, exact: bool = True, rsd: float = 0.01) -> DataFrame:
-    if not exact:
-        return approx_profile_frame(df, table_name, rsd)
-    cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, name in enumerate(cols):
-        v = _present(df, name)
-        aggs.append(F.count(v).alias(f"_nn{i}"))
-        aggs.append(F.count_distinct(v).alias(f"_d{i}"))
-    agg = df.agg(*aggs)
-    entries = []
-    for i, name in enumerate(cols):
-        entries.append(F.struct(F.lit(i).alias("i"), (F.col("_rows") - F.col(f"_nn{i}")).alias("n_nulls"),
-                                F.col(f"_d{i}").alias("d")))
-    out = agg.select(F.col("_rows").alias("n_rows"), F.inline(F.array(*entries)))
-    return _finish(df, table_name, out)
+def _cells(df: DataFrame, value: Callable[[Column], Column]) -> DataFrame:
+    """``(i, v)``: for each row and column its number and ``value``, null where missing. Both zeros are one value."""
+    cells = []
+    for i, field in enumerate(df.schema.fields):
+        v = _present(df, field.name)
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            v = F.when(v == 0, F.lit(0.0).cast(field.dataType)).otherwise(v)
+        cells.append(F.struct(F.lit(i).alias("i"), F.when(v.isNotNull(), value(v)).alias("v")))
+    return df.select(F.inline(F.array(*cells)))
 
 
-def approx_profile_frame(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
-    cells = []
-    for i, name in enumerate(df.columns):
-        v = _present(df, name)
-        if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
-            v = F.when(v == 0, F.lit(0.0).cast(df.schema[name].dataType)).otherwise(v)
-        cells.append(F.struct(F.lit(i).alias("i"), F.when(v.isNotNull(), F.xxhash64(v)).alias("h")))
-    long = df.select(F.inline(F.array(*cells)))
-    stats = long.groupBy("i").agg(F.count(F.lit(1)).alias("n_rows"),
-                                  (F.count(F.lit(1)) - F.count("h")).alias("n_nulls"),
-                                  F.approx_count_distinct("h", rsd).alias("d"))
+def profile_frame(df: DataFrame, table_name: str, exact: bool = True, rsd: float = 0.01) -> DataFrame:
+    if exact:
+        values = _cells(df, lambda v: v.cast("string").cast("binary")).groupBy("i", "v").agg(F.count("*").alias("n"))
+        stats = values.groupBy("i").agg(
+            F.sum("n").alias("n_rows"), F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("n_nulls"),
+            F.count("v").alias("d"))
+    else:
+        stats = _cells(df, F.xxhash64).groupBy("i").agg(
+            F.count("*").alias("n_rows"), (F.count("*") - F.count("v")).alias("n_nulls"),
+            F.approx_count_distinct("v", rsd).alias("d"))
     # One row per column even for an empty table; the column list is the schema.
     columns = df.sparkSession.range(len(df.columns)).select(F.col("id").cast("int").alias("i"))
-    out = columns.join(F.broadcast(stats), "i", "left").select(
-        F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "i",
-        F.coalesce("n_nulls", F.lit(0)).alias("n_nulls"), F.coalesce("d", F.lit(0)).alias("d"))
+    out = columns.join(F.broadcast(stats), "i", "left").fillna(0, ["n_rows", "n_nulls", "d"])
     return _finish(df, table_name, out)
 
 
@@ -140,3 +128,17 @@ def non_null_counts_frame(df: DataFrame, by: str) -> DataFrame:
 def scan_non_null_counts(spark: SparkSession, root: str) -> DataFrame:
     """Non-null count of every scan column per imaging modality."""
     return non_null_counts_frame(read_table(spark, root, "scans"), "modality")
+
+
+def complete_columns(df: DataFrame) -> DataFrame:
+    """``df`` without the columns that miss a value in any row; an empty table keeps all.
+
+    Which columns stay depends on the data, so one aggregate runs before the result is planned.
+    """
+    missing = df.agg(*(F.count_if(_present(df, c).isNull()).alias(c) for c in df.columns)).first()
+    return df.select(*(F.col(f"`{c}`") for c, n in zip(df.columns, missing) if n == 0))
+
+
+def drop_null_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The scans' metadata without the columns that have a missing value."""
+    return complete_columns(read_table(spark, root, "scans").drop("pixels", "mask"))

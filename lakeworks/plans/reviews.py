@@ -17,11 +17,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.functions.text import (ENGLISH_STOP_WORDS, clean_text, clean_words, vocabulary_terms,
                                       without_words, word_tokens)
+from lakeworks.session import cut_lineage
 from lakeworks.sources.tables import read_table
 
 # Cleaning, stop-word removal, vocabulary and TF-IDF in plain SQL over `reviews`:
@@ -237,6 +238,59 @@ def gramian(rows: DataFrame, d: int) -> np.ndarray:
     return np.array([r["line"].toArray() for r in sums]) if sums else np.zeros((d, d))
 
 
+#: Larger vocabularies are handled without a matrix of all pairs of terms.
+GRAM_TERMS = 4096
+#: Vectors that are multiplied at once, beyond the topics asked for, and how often.
+SPARE_VECTORS, PASSES = 11, 10
+
+
+def gram_times(rows: DataFrame, vectors: np.ndarray) -> np.ndarray:
+    """AᵀA times ``vectors`` in one pass over the sparse rows ``(j, weight)`` of A."""
+    shared = rows.sparkSession.sparkContext.broadcast(vectors)
+    d, width = vectors.shape
+
+    def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width, d))
+        for batch in batches:
+            for start in range(0, len(batch), GRAM_ROWS):
+                columns, weights = (batch[name][start:start + GRAM_ROWS] for name in ("j", "weight"))
+                row = np.repeat(np.arange(len(columns)), columns.value_lengths().to_numpy())
+                column, weight = columns.flatten().to_numpy(), weights.flatten().to_numpy()
+                for i, vector in enumerate(shared.value.T):
+                    product = np.bincount(row, weight * vector[column], len(columns))
+                    total[i] += np.bincount(column, weight * product[row], d)
+        seen = np.flatnonzero(total.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(list(total.T[seen]), pa.list_(
+            pa.float64()))], names=["i", "line"])
+
+    parts = rows.select("j", "weight").mapInArrow(partial_product, "i int, line array<double>")
+    product = np.zeros((d, width))
+    for r in parts.groupBy("i").agg(Summarizer.sum(array_to_vector("line")).alias("line")).toLocalIterator():
+        product[r["i"]] = r["line"].toArray()
+    return product
+
+
+def leading_eigen(rows: DataFrame, d: int, k: int, passes: int = PASSES, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` largest eigenvalues of AᵀA with their vectors, from a random start and a few passes over A.
+
+    The start and its products with AᵀA span a space that holds the leading vectors
+    ever more closely; the small matrix within that space gives the values.
+    """
+    width = min(d, k + SPARE_VECTORS)
+    block = np.linalg.qr(np.random.default_rng(seed).standard_normal((d, width)))[0]
+    basis, products = np.empty((d, 0)), np.empty((d, 0))
+    for _ in range(passes):
+        product = gram_times(rows, block)
+        basis, products = np.hstack([basis, block]), np.hstack([products, product])
+        if basis.shape[1] + width > d:
+            break
+        for _ in range(2):  # once more, for what rounding left
+            product = product - basis @ (basis.T @ product)
+        block = np.linalg.qr(product)[0]
+    values, vectors = np.linalg.eigh((inner := basis.T @ products) / 2 + inner.T / 2)
+    return values[::-1][:k], basis @ vectors[:, ::-1][:, :k]
+
+
 def svd_topics(tfidf: DataFrame, k: int = 21, terms: Sequence[str] | None = None):
     """(singular values, terms, V) of the uncentred document-by-term matrix, top ``k``.
 
@@ -252,13 +306,13 @@ def svd_topics(tfidf: DataFrame, k: int = 21, terms: Sequence[str] | None = None
     idx = spark.createDataFrame(list(enumerate(terms)), "j int, term string")
     rows = tfidf.join(F.broadcast(idx), "term").groupBy("review_id").agg(
         F.collect_list("j").alias("j"), F.collect_list("weight").alias("weight"))
-    # The d x d Gramian (d <= vocabulary cap) comes from one pass; its eigen-decomposition
-    # on the driver gives the singular values and V.
-    gram = gramian(rows, len(terms))
-    evals, evecs = np.linalg.eigh(gram)
-    order = np.argsort(evals)[::-1][:k]
-    s = [float(math.sqrt(max(evals[i], 0.0))) for i in order]
-    return s, terms, evecs[:, order]
+    if len(terms) > GRAM_TERMS:
+        values, vectors = leading_eigen(cut_lineage(rows), len(terms), k)
+    else:
+        # the Gramian comes from one pass and is decomposed on the driver
+        values, vectors = np.linalg.eigh(gramian(rows, len(terms)))
+        values, vectors = values[::-1][:k], vectors[:, ::-1][:, :k]
+    return [math.sqrt(max(v, 0.0)) for v in values.tolist()], terms, vectors
 
 
 def _topic_svd(spark: SparkSession, root: str, k: int, max_terms: int = 1000):
@@ -274,9 +328,9 @@ def _topic_svd(spark: SparkSession, root: str, k: int, max_terms: int = 1000):
     return svd_topics(weights_frame(tf, vocab, n_docs), k, [r["term"] for r in vocab_rows])
 
 
-def lsa_topics(spark: SparkSession, root: str, k: int = 21) -> DataFrame:
+def lsa_topics(spark: SparkSession, root: str, k: int = 21, max_terms: int = 1000) -> DataFrame:
     """The ``k`` largest singular values of the review TF-IDF matrix."""
-    s, _, _ = _topic_svd(spark, root, k)
+    s, _, _ = _topic_svd(spark, root, k, max_terms)
     rows = [(i + 1, v) for i, v in enumerate(s) if v > 1e-9 * (s[0] if s else 1)]
     return spark.createDataFrame(rows, "topic int, singular_value double")
 
@@ -320,3 +374,25 @@ def class_codes(spark: SparkSession, root: str) -> DataFrame:
     """Code-to-name dictionary of review classes (0-based, ascending by name)."""
     return class_codes_frame(_reviews(spark, root))
 
+
+ONE_HOT_SQL = """
+WITH classes AS (SELECT list(DISTINCT trim(class_name) ORDER BY trim(class_name)) AS names FROM reviews
+                 WHERE class_name IS NOT NULL)
+SELECT review_id, list_transform(names, lambda name: CAST(coalesce(name = trim(class_name), false) AS INTEGER)) AS encoded
+FROM reviews CROSS JOIN classes
+"""
+
+
+def indicators(column: str, values: Sequence[str]) -> Column:
+    """An array with a 1 where the trimmed ``column`` equals the entry of ``values``; all 0 for null and unknown ones."""
+    if not values:
+        return F.array().cast("array<int>")
+    return F.transform(F.array(*map(F.lit, values)), lambda value: F.trim(column).eqNullSafe(value).cast("int"))
+
+
+def one_hot(spark: SparkSession, root: str, values: Sequence[str] | None = None) -> DataFrame:
+    """The class of every review as 0/1 indicators, one for each of ``values`` or of the classes in the table."""
+    reviews = _reviews(spark, root)
+    if values is None:
+        values = [r.class_name for r in class_codes_frame(reviews).orderBy("code").collect()]
+    return reviews.select("review_id", indicators("class_name", values).alias("encoded"))
