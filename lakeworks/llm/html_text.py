@@ -26,8 +26,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = HOLDERS | HEADINGS | frozenset(
     "p pre ul ol li dl dt dd table thead tbody tfoot tr caption figcaption address summary hr "
     "nav header footer aside form menu dialog".split())
-#: Elements that never hold article text.
-SKIPPED = frozenset("head title script style noscript template nav footer aside form button select textarea "
+#: Elements that never hold article text. A form does so only if the whole page is in it.
+SKIPPED = frozenset("head title script style noscript template nav footer aside button select textarea "
                     "iframe object svg math canvas audio video menu dialog".split())
 #: Opening one of these closes an open element of the same group.
 CLOSED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -37,6 +37,9 @@ FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
     r"footer|gdpr|header|login|masthead|menu|modal|nav\w*|newsletter|notices?|pager|pagination|popup|promo\w*|related|"
     r"replies|respond|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Class names that tell how a page is laid out or what it allows, not what the element is.
+STATE = re.compile(r"(?:^|(?<=\s))(?:(?:has|no|with|without|is|show|hide)[_-]\S+|"
+                   r"\S+[_-](?:open|opened|closed|enabled|disabled|on|off|visible|hidden|active))(?=\s|$)", re.I)
 #: Elements that a class name cannot mark as furniture.
 PLAIN = HEADINGS | {"html", "body", "main"}
 #: Elements whose content is not markup.
@@ -62,6 +65,7 @@ class Element:
     tag: str
     parent: int
     skipped: bool = False
+    doubtful: bool = False
     in_link: bool = False
     in_article: bool = False
     points: float = 0.0
@@ -136,11 +140,12 @@ class PageTree:
         above = self.elements[self.open[-1]]
         names = " ".join(map("".join, NAMES.findall(attributes))) if "=" in attributes else ""
         hidden = "hidden" in attributes and HIDDEN.search(QUOTED.sub("", attributes))
-        skipped = (above.skipped or tag in SKIPPED or bool(hidden) or tag == "header" and not above.in_article
-                   or tag not in PLAIN and bool(names and FURNITURE.search(names)))
+        skipped = above.skipped or tag in SKIPPED or bool(hidden) or tag == "header" and not above.in_article
+        doubtful = tag == "form" or tag not in PLAIN and bool(
+            names and FURNITURE.search(names) and FURNITURE.search(STATE.sub("", names)))
         above.links += tag == "a"
         self.n_open[tag] += 1
-        self.elements.append(Element(tag, self.open[-1], skipped, above.in_link or tag == "a",
+        self.elements.append(Element(tag, self.open[-1], skipped, doubtful, above.in_link or tag == "a",
                                      above.in_article or tag in ("article", "main")))
         self.open.append(len(self.elements) - 1)
 
@@ -183,11 +188,32 @@ def is_prose(element: Element) -> bool:
     return element.tag in TEXTS and element.chars > 0 and element.link_chars <= share * element.chars
 
 
+def drop_furniture(tree: PageTree) -> None:
+    """Take out forms and elements with names of page furniture.
+
+    Those stay that hold most of the page's text, if it is a form or has the main heading or part in it.
+    """
+    elements = tree.elements
+    chars, holds_main = [e.chars for e in elements], [e.tag in ("h1", "main") for e in elements]
+    for i in range(len(elements) - 1, 0, -1):
+        chars[elements[i].parent] += chars[i]
+        holds_main[elements[i].parent] |= holds_main[i]
+    dropped = [False] * len(elements)
+    for i, e in enumerate(elements[1:], 1):
+        wraps_page = 2 * chars[i] > chars[0] and (e.tag == "form" or holds_main[i])
+        dropped[i] = dropped[e.parent] or e.doubtful and not wraps_page
+        if dropped[i]:
+            elements[e.parent].links -= e.tag == "a" and not dropped[e.parent]
+            e.chars = e.link_chars = e.links = 0
+    tree.blocks = [(at, text) for at, text in tree.blocks if not dropped[at]]
+
+
 def article_blocks(tree: PageTree) -> list[str]:
     """Text blocks of the best container, of the siblings that score like it and of the prose beside it.
 
-    Where the page marks its article, loose prose beside it is not part of it.
+    Where the page marks its article, loose prose beside it is not part of it, and lists of links in it are.
     """
+    drop_furniture(tree)
     elements = tree.elements
     for at, text in tree.blocks:
         while at > 0 and elements[at].tag not in HOLDERS:
@@ -212,7 +238,7 @@ def article_blocks(tree: PageTree) -> list[str]:
     for i, e in enumerate(elements):
         sibling = best and e.parent == elements[best].parent and (
             e.points and score[i] >= enough or at <= 0 and is_prose(e))
-        link_list = e.tag in LINK_LISTS and e.links > 1 and e.link_chars > LINK_LIST_SHARE * e.chars
+        link_list = at <= 0 and e.tag in LINK_LISTS and e.links > 1 and e.link_chars > LINK_LIST_SHARE * e.chars
         inside[i] = i == best or (e.parent >= 0 and inside[e.parent] or bool(sibling)) and not link_list
     return [text for at, text in tree.blocks if inside[at]]
 
