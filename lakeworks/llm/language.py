@@ -2,7 +2,8 @@
 
 The scripts of a word narrow the candidate languages, character trigrams score
 the word under each, and a Viterbi pass with a penalty for switching languages
-labels spans. A document takes the language that covers most of its letters.
+labels spans. A document takes the language that covers most of its letters, the first
+in alphabetical order of several.
 """
 
 from __future__ import annotations
@@ -94,16 +95,21 @@ def segments(text: str) -> Iterator[tuple[int, str]]:
     yield start, text[start:]
 
 
-def count_trigrams(rows: pd.DataFrame) -> pd.DataFrame:
-    """Trigram and script counts of one language's training texts."""
-    counts, scripts = np.zeros(TRIGRAM_SLOTS, np.int64), np.zeros(len(SCRIPTS), np.int64)
+def count_trigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Trigrams and letters by script in training texts: ``(lang, slot, n)``, scripts after the last trigram slot."""
     lower, script = character_tables()
-    for text in rows["text"]:
-        for _, part in segments(text):
-            counts += np.bincount(word_trigrams(part)[0], minlength=TRIGRAM_SLOTS)
-            codes = np.frombuffer(part.encode("utf-32-le", "surrogatepass"), "<u4")
-            scripts += np.bincount(script[codes[lower[codes] > 0]], minlength=len(SCRIPTS))
-    return pd.DataFrame({"lang": rows["lang"].iloc[:1], "trigrams": [counts.tobytes()], "scripts": [scripts.tobytes()]})
+    for batch in batches:
+        for lang, rows in batch.groupby("lang"):
+            counts = np.zeros(TRIGRAM_SLOTS + len(SCRIPTS), np.int64)
+            for text in rows["text"]:
+                for _, part in segments(text):
+                    counts[:TRIGRAM_SLOTS] += np.bincount(word_trigrams(part)[0], minlength=TRIGRAM_SLOTS)
+                    codes = np.frombuffer(part.encode("utf-32-le", "surrogatepass"), "<u4")
+                    counts[TRIGRAM_SLOTS:] += np.bincount(script[codes[lower[codes] > 0]], minlength=len(SCRIPTS))
+            slots = np.flatnonzero(counts)
+            yield pd.DataFrame({"lang": lang, "slot": slots, "n": counts[slots]})
+            if not len(slots):
+                yield pd.DataFrame({"lang": [lang], "slot": [0], "n": [0]})
 
 
 def learn_languages(labelled: DataFrame, per_language: int = TRAINING_DOCUMENTS) -> LanguageModel:
@@ -112,10 +118,14 @@ def learn_languages(labelled: DataFrame, per_language: int = TRAINING_DOCUMENTS)
     Rows without text or language are left out.
     """
     rows = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    found = (bounded_sample(rows, "lang", per_language).groupBy("lang")
-             .applyInPandas(count_trigrams, "lang string, trigrams binary, scripts binary").orderBy("lang").collect())
-    counts = np.array([np.frombuffer(r.trigrams, np.int64) for r in found]).reshape(len(found), TRIGRAM_SLOTS) + 0.5
-    scripts = np.array([np.frombuffer(r.scripts, np.int64) for r in found]).reshape(len(found), len(SCRIPTS))
+    found = (bounded_sample(rows, "lang", per_language).select("lang", "text")
+             .mapInPandas(count_trigrams, "lang string, slot int, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n"))
+             .groupBy("lang").agg(F.collect_list("slot").alias("slots"), F.collect_list("n").alias("n"))
+             .orderBy("lang").collect())
+    all_counts = np.zeros((len(found), TRIGRAM_SLOTS + len(SCRIPTS)))
+    for line, r in zip(all_counts, found):
+        line[r.slots] = r.n
+    counts, scripts = all_counts[:, :TRIGRAM_SLOTS] + 0.5, all_counts[:, TRIGRAM_SLOTS:]
     return LanguageModel([r.lang for r in found],
                          np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32),
                          scripts > SCRIPT_SHARE * scripts.sum(axis=1, keepdims=True))
@@ -147,21 +157,22 @@ def best_paths(scores: list[np.ndarray], penalty: float = SWITCH_PENALTY) -> lis
     """
     lengths = np.array([len(x) for x in scores])
     steps, n_languages = lengths.max(), scores[0].shape[1]
+    number = np.min_scalar_type(n_languages)
     running = np.searchsorted(-lengths, -np.arange(steps), side="left")
     begins = np.concatenate([[0], np.cumsum(running)])
     by_step = np.empty((begins[-1], n_languages), np.float32)
     for i, x in enumerate(scores):
         by_step[begins[:len(x)] + i] = x
-    total, stays, best = by_step[:running[0]].copy(), np.ones(by_step.shape, bool), np.zeros(begins[-1], np.uint8)
+    total, stays, best = by_step[:running[0]].copy(), np.ones(by_step.shape, bool), np.zeros(begins[-1], number)
     for t in range(1, steps):
         n, here = running[t], slice(begins[t], begins[t + 1])
         top = total[:n].argmax(axis=1)
         switched = total[np.arange(n), top][:, None] - penalty
         best[here], stays[here] = top, total[:n] >= switched
         total[:n] = by_step[here] + np.maximum(total[:n], switched)
-    paths = [np.empty(n, np.uint8) for n in lengths]
+    paths = [np.empty(n, number) for n in lengths]
     label = total.argmax(axis=1)
-    flat = np.empty(begins[-1], np.uint8)
+    flat = np.empty(begins[-1], number)
     for t in range(steps - 1, -1, -1):
         n, here = running[t], slice(begins[t], begins[t + 1])
         flat[here] = label[:n]
@@ -172,7 +183,10 @@ def best_paths(scores: list[np.ndarray], penalty: float = SWITCH_PENALTY) -> lis
 
 
 def identify(texts: list[str | None], model: LanguageModel) -> list[tuple[str, float, list[dict]]]:
-    """Language, its share of the letters, and the labelled spans of each text."""
+    """Language, how sure it is, and the labelled spans of each text.
+
+    A prediction is as sure as the share of letters in words that fit the language best by themselves.
+    """
     found: list = [(UNKNOWN, 0.0, [])] * len(texts)
     if not model.languages:
         return found
@@ -184,20 +198,21 @@ def identify(texts: list[str | None], model: LanguageModel) -> list[tuple[str, f
             chars += len(texts[taken[-1]])
         scored = [(i, *word_scores(texts[i], model)) for i in taken]
         scored = sorted((x for x in scored if len(x[1])), key=lambda x: -len(x[1]))
-        for (i, _, first, end), path in zip(scored, best_paths([x[1] for x in scored]) if scored else []):
+        for (i, alone, first, end), path in zip(scored, best_paths([x[1] for x in scored]) if scored else []):
             letters = np.bincount(path, end - first, len(model.languages))
             turns = np.concatenate([[0], np.flatnonzero(np.diff(path)) + 1])
             lasts = np.concatenate([turns[1:], [len(path)]]) - 1
             spans = [{"start": int(first[a]), "end": int(end[b]), "lang": model.languages[path[a]]}
                      for a, b in zip(turns, lasts)]
-            found[i] = (model.languages[letters.argmax()], float(letters.max() / letters.sum()), spans)
+            fits = alone[:, letters.argmax()] >= alone.max(axis=1)
+            found[i] = (model.languages[letters.argmax()], float((end - first)[fits].sum() / letters.sum()), spans)
     return found
 
 
 def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``language``: struct of ``lang``, ``score`` and ``spans`` (start, end, lang) to ``docs(text, ...)``.
 
-    ``score`` is the share of the text's letters in that language. Null texts and
+    ``score`` is the share of letters in words that fit that language best by themselves. Null texts and
     texts without a letter are ``und`` with score 0 and no spans. A column of that
     name is replaced.
     """
@@ -218,8 +233,12 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     """The rows of ``docs(doc_id, text, lang, ...)`` in an identified language, which ``lang`` then holds.
 
     Only texts without letters go. Mixed texts stay, under the language of most of their letters.
+    Where no row has a language to learn from, texts with letters stay as they are.
     """
-    found = label_languages(docs, learn_languages(docs))
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = label_languages(docs, model)
     return (found.where(F.col("language.lang") != UNKNOWN)
             .withColumn("lang", F.col("language.lang")).select(*docs.columns))
 

@@ -123,7 +123,7 @@ def test_without_labels_nothing_is_known(documents):
     unlabelled = docs.withColumns({"quality": F.lit(None).cast("int"), "toxic": F.lit(None).cast("int"),
                                    "lang": F.lit(None).cast("string")})
     assert language.learn_languages(unlabelled).languages == []
-    assert language.in_known_language(unlabelled).count() == 0
+    assert [r.text for r in language.in_known_language(unlabelled).collect()] == ["some text"]
     for score in (quality_votes.quality_score(F.col("text"), quality_votes.learn_quality(docs, unlabelled), docs.sparkSession),
                   toxicity.toxicity_score(F.col("text"), toxicity.learn_toxicity(docs, unlabelled), docs.sparkSession)):
         assert [r[0] for r in docs.select(score).collect()] == [0.5, 0.5]
@@ -255,3 +255,51 @@ def test_pipeline_stages_pass_documents_on(spark, small):
         docs = stage(spark, docs, small)
         assert docs.columns == columns and 0 < docs.count() <= before, name
     assert corpus_pipeline.run(spark, small).where("size(token_ids) > 0").count() > 0
+
+
+PROSE = "<p>" + "The river rose in the night, and by morning, the fields were under water. " * 4 + "</p>"
+
+
+def page_text(body):
+    from lakeworks.llm.html_text import main_text
+    return main_text(f"<html><body>{body}</body></html>")
+
+
+@pytest.mark.parametrize("around", [
+    '<div class="has-sidebar">{}</div>', '<div class="layout no-sidebar">{}</div>', '<article class="post comments-open">{}</article>',
+    '<form action="page.aspx"><input type="hidden"><div>{}</div></form>', '<div id="search-page"><main>{}</main></div>'])
+def test_wrappers_keep_their_article(around):
+    extra = '<div class="sidebar"><p>Other stories, of all kinds</p></div><div class="comments"><p>Nice one, thanks</p></div>'
+    text = page_text(around.format("<h1>Flood</h1>" + PROSE * 3 + extra))
+    assert text.startswith("Flood\nThe river") and text.count("The river") == 12
+    assert "Other stories" not in text and "Nice one" not in text
+
+
+def test_linked_sources_belong_to_an_article():
+    links = "<ul><li><a href='a'>Gauge data</a></li><li><a href='b'>Weather office</a></li></ul>"
+    text = page_text(f"<article>{PROSE}{links}</article><form><p>Write to us</p></form>")
+    assert text.endswith("Gauge data\nWeather office")
+    assert "Gauge" not in page_text(f"<article>{PROSE}<div class='related'>{links}</div></article>")
+
+
+def test_three_hundred_languages(documents):
+    # made-up languages of a few words each
+    rng = random.Random(8)
+    words = [["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(4)] for _ in range(300)]
+    docs = documents([" ".join(w * 3) for w in words], lang=[f"l{i:03}" for i in range(300)])
+    found = language.label_languages(docs, language.learn_languages(docs)).selectExpr("lang", "language.*").collect()
+    assert [r[0] for r in found] == [r[1] for r in found]
+
+
+def test_unsure_predictions_score_lower(documents):
+    docs = documents(sentences(ENGLISH, 20) + sentences(GERMAN, 20), lang=["en"] * 20 + ["de"] * 20)
+    model = language.learn_languages(docs)
+    (_, sure, _), (_, unsure, _) = language.identify([" ".join(ENGLISH), "haus garden xyzzy the noch plugh morgen"], model)
+    assert sure > 0.9 > unsure > 0
+
+
+def test_repeats_of_a_very_long_text(documents):
+    rng = np.random.default_rng(2)
+    words = [f"{w:x}" for w in rng.permutation(1_000_000)] + ["a", "b", "c"] * 2
+    counted = quality_rules.with_text_counts(documents([" ".join(words)]))
+    assert counted.first().n_repeat_words == 6
