@@ -284,9 +284,9 @@ def leading_eigen(rows: DataFrame, d: int, k: int, passes: int = PASSES, seed: i
         basis, products = np.hstack([basis, block]), np.hstack([products, product])
         if basis.shape[1] + width > d:
             break
-        for _ in range(2):  # once more, for what rounding left
-            product = product - basis @ (basis.T @ product)
-        block = np.linalg.qr(product)[0]
+        for _ in range(3):  # again, for what rounding left; it is all there is once the space holds every row
+            product = np.linalg.qr(product - basis @ (basis.T @ product))[0]
+        block = product
     values, vectors = np.linalg.eigh((inner := basis.T @ products) / 2 + inner.T / 2)
     return values[::-1][:k], basis @ vectors[:, ::-1][:, :k]
 
