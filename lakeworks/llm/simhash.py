@@ -1,15 +1,15 @@
 """Near-duplicate documents by SimHash fingerprints.
 
 A fingerprint sums up a text's word shingles in 64 bits; texts whose
-fingerprints differ in few bits are near copies. The distances of every
-fingerprint to a fixed set of reference fingerprints are computed once. By the
-triangle inequality two fingerprints can only be close if all these distances
-are, so the table discards most candidate pairs before the exact comparison.
+fingerprints differ in few bits are near copies. Fingerprints that agree on some
+of their bits meet in groups. Each group picks reference fingerprints among its
+members and computes every member's distances to them once. By the triangle
+inequality two fingerprints can only be close if all these distances are, so the
+table discards most pairs before any are formed, and only survivors are compared.
 """
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeworks.llm.graph import components
-from lakeworks.session import cut_lineage
+from lakeworks.session import broadcast_if_small, cut_lineage
 from lakeworks.sources.tables import read_table
 
 HASH_SEED = 42
-#: Reference fingerprints: fixed bit patterns that are pairwise 32 bits apart.
-REFERENCES = (0x5555555555555555, 0x3333333333333333, 0x0F0F0F0F0F0F0F0F, 0x00FF00FF00FF00FF,
-              0x0000FFFF0000FFFF, 0x00000000FFFFFFFF, 0x6666666666666666, 0x3C3C3C3C3C3C3C3C)
+#: References in the distance table that fingerprints are compared by, beside the nearest one.
+REFERENCES = 16
+#: Fingerprints that are compared at once; larger groups are split, and their parts meet in pairs.
+GROUP_PART = 2048
 #: Shingles whose bits are counted at once, which bounds memory for long texts.
 SHINGLES_AT_ONCE = 1 << 16
 
@@ -56,15 +57,56 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     return simhash(text)
 
 
-def close_links(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
-    """Links ``(a, b)`` that connect all distinct fingerprints at most ``max_bits`` apart.
+def nearest_references(prints: np.ndarray, max_bits: int) -> np.ndarray:
+    """Position of each fingerprint's reference, at most ``max_bits`` away.
+
+    Whatever no earlier reference covers becomes one itself.
+    """
+    reference = np.full(len(prints), -1)
+    for i in range(len(prints)):
+        if reference[i] < 0:
+            reference[(reference < 0) & (np.bitwise_count(prints ^ prints[i]) <= max_bits)] = i
+    return reference
+
+
+def links_between(a: np.ndarray, b: np.ndarray, max_bits: int) -> np.ndarray:
+    """Pairs of close fingerprints that connect whatever close pairs connect.
+
+    Compares ``a`` with itself if ``b`` is empty, else only across the two. Fingerprints
+    under one reference are linked to it alone, and those that are already connected
+    are not compared again, so there are fewer links than fingerprints.
+    """
+    prints, across = np.concatenate([a, b]), len(b) > 0
+    reference = np.concatenate([nearest_references(a, max_bits), len(a) + nearest_references(b, max_bits)])
+    group, places = reference.copy(), np.arange(len(prints))
+    covered = np.flatnonzero(reference != places)
+    links = [] if across else [np.stack([prints[covered], prints[reference[covered]]], axis=1)]
+    references = np.unique(reference[:len(a)])
+    table = np.bitwise_count(prints[:, None] ^ prints[references[:REFERENCES]]).astype(np.int8)
+    for at in references:
+        distance = np.bitwise_count(prints ^ prints[at])
+        own = np.flatnonzero(reference == at)
+        others = np.flatnonzero((distance <= distance[own].max() + max_bits) & (group != group[at])
+                                & (places >= len(a) if across else reference > at))
+        if len(others):
+            low, high = table[own].min(axis=0) - max_bits, table[own].max(axis=0) + max_bits
+            others = others[((table[others] >= low) & (table[others] <= high)).all(axis=1)]
+        close = np.bitwise_count(prints[own][:, None] ^ prints[others]) <= max_bits
+        hit = np.flatnonzero(close.any(axis=0))
+        joined, first = np.unique(group[others[hit]], return_index=True)
+        if len(joined):
+            partner = own[close[:, hit[first]].argmax(axis=0)]
+            links.append(np.stack([prints[partner], prints[others[hit[first]]]], axis=1))
+            group[np.isin(group, joined)] = group[at]
+    return np.concatenate([np.empty((0, 2), prints.dtype), *links])
+
+
+def groups_to_compare(fingerprints: DataFrame, max_bits: int) -> DataFrame:
+    """``(a, b)``: lists of fingerprints such that each close pair meets within an ``a`` or across ``a`` and ``b``.
 
     Cut into ``max_bits + 2`` blocks, two close fingerprints agree on at least two
-    whole blocks, so every close pair shares a pair of blocks and is found. In each
-    group that shares one, members close to the group's smallest fingerprint are
-    linked to it alone; only pairs with a member further off are compared, first by
-    their distances to the references and then bit by bit. The links therefore keep
-    every connection without listing all pairs of a large group of near copies.
+    whole blocks, so they share a group. Groups of over ``GROUP_PART`` are dealt into
+    parts by hash, and each pair of parts is a row of its own.
     """
     fp, n_blocks = F.col("fingerprint"), max_bits + 2
     edges = [64 * i // n_blocks for i in range(n_blocks + 1)]
@@ -73,25 +115,41 @@ def close_links(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     keys = F.array(*(F.struct(F.lit(i * n_blocks + j).alias("pair"), blocks[i].alias("x"), blocks[j].alias("y"))
                      for i, j in combinations(range(n_blocks), 2)))
     keyed = fingerprints.select("fingerprint", F.explode(keys).alias("blocks"))
-    groups = (keyed.groupBy("blocks").agg(F.min("fingerprint").alias("first"), F.count("*").alias("n"))
-              .where("n > 1").drop("n"))
-    distance = lambda a, b: F.bit_count(a.bitwiseXOR(b))
-    signed = lambda bits: F.lit(bits if bits < 1 << 63 else bits - (1 << 64))
-    members = cut_lineage(
-        keyed.join(groups, "blocks")
-        .withColumn("near_first", distance(fp, F.col("first")) <= max_bits)
-        .withColumns({f"to_{i}": distance(fp, signed(r)) for i, r in enumerate(REFERENCES)}))
-    stars = members.where("near_first and fingerprint != first").select(
-        F.col("fingerprint").alias("a"), F.col("first").alias("b"))
-    a, b = members.alias("a"), members.alias("b")
-    within_reach = reduce(Column.__and__, (
-        F.abs(F.col(f"a.to_{i}") - F.col(f"b.to_{i}")) <= max_bits for i in range(len(REFERENCES))))
-    others = a.join(b, (F.col("a.blocks") == F.col("b.blocks"))
-                    & (F.col("a.fingerprint") < F.col("b.fingerprint"))
-                    & ~(F.col("a.near_first") & F.col("b.near_first"))
-                    & within_reach
-                    & (distance(F.col("a.fingerprint"), F.col("b.fingerprint")) <= max_bits))
-    return stars.unionByName(others.select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")))
+    large = cut_lineage(keyed.groupBy("blocks").agg(F.ceil(F.count("*") / GROUP_PART).cast("int").alias("parts"))
+                        .where("parts > 1"))
+    parts = cut_lineage(
+        keyed.join(broadcast_if_small(large), "blocks", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+        .withColumn("part", F.pmod(F.xxhash64("fingerprint"), "parts").cast("int"))
+        .repartition("blocks", "part")
+        .groupBy("blocks", "parts", "part").agg(F.sort_array(F.collect_list("fingerprint")).alias("a"))
+        .where("parts > 1 or size(a) > 1"))
+    none = F.array().cast("array<bigint>")
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
+    pairs = (parts.where("parts > 1").select("blocks", "part", "a", other)
+             .groupBy("blocks", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+             .agg(F.sort_array(F.collect_list(F.struct("part", "a"))).alias("lists"))
+             .where("i = j or size(lists) = 2")
+             .select(F.col("lists")[0]["a"].alias("a"), F.coalesce(F.get("lists", F.lit(1))["a"], none).alias("b")))
+    return parts.where("parts = 1").select("a", none.alias("b")).unionByName(pairs)
+
+
+def close_links(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
+    """Links ``(a, b)`` that connect all distinct fingerprints at most ``max_bits`` apart.
+
+    Every link is such a pair, but not every pair is listed: a group gives fewer
+    links than it has members.
+    """
+
+    @F.arrow_udf("array<struct<a: bigint, b: bigint>>")
+    def links(a: pa.Array, b: pa.Array) -> pa.Array:
+        unsigned = lambda prints: prints.values.to_numpy().view(np.uint64)
+        found = [links_between(unsigned(x), unsigned(y), max_bits) for x, y in zip(a, b)]
+        pairs = np.concatenate([np.empty((0, 2), np.uint64), *found]).view(np.int64)
+        offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(
+            [pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"]))
+
+    return groups_to_compare(fingerprints, max_bits).select(F.explode(links("a", "b")).alias("link")).select("link.*")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:

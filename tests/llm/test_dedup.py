@@ -56,6 +56,43 @@ def test_a_group_of_near_copies_is_not_listed_pair_by_pair(spark):
     assert len(links) < 61 * 60 / 2 / 2
 
 
+def near_copies(n, seed):
+    """``n`` made-up fingerprints a few bits from one another, and ten unrelated smaller ones that share blocks."""
+    rng, base, found = random.Random(seed), 0x5DEECE66D1234567, set()
+    while len(found) < n:
+        found.add(base ^ sum(1 << bit for bit in rng.sample(range(26, 62), rng.randint(0, 4))))
+    return sorted(found | {rng.getrandbits(36) << 26 & (1 << 60) - 1 | base & (1 << 26) - 1 for _ in range(10)})
+
+
+def test_links_grow_with_the_number_of_near_copies(spark):
+    counts = [simhash.close_links(spark.createDataFrame([(v,) for v in near_copies(n, 1)], "fingerprint long"))
+              .distinct().count() for n in (500, 1000)]
+    assert counts[1] < 2.5 * counts[0] and counts[1] < 10 * 1010
+
+
+def test_parts_of_large_groups_meet(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "GROUP_PART", 16)
+    values = near_copies(300, 2)
+    rows = {(r.a, r.b) for r in simhash.close_links(
+        spark.createDataFrame([(v,) for v in values], "fingerprint long")).collect()}
+    assert all((a ^ b).bit_count() <= 3 for a, b in rows)
+    brute = [(a, b) for a in values for b in values if a < b and (a ^ b).bit_count() <= 3]
+    assert closest_roots(values, rows) == closest_roots(values, brute)
+
+
+def test_fingerprints_of_long_texts(monkeypatch):
+    """Every bit is the majority over all shingles, also when they are counted in several parts."""
+    import xxhash
+    monkeypatch.setattr(simhash, "SHINGLES_AT_ONCE", 100)
+    rng = random.Random(4)
+    for n in (4, 5, 99, 1234):
+        words = [rng.choice("ab cd EF gé 12".split()) for _ in range(n)]
+        lower = [w.lower() for w in words]
+        hashes = [xxhash.xxh64_intdigest(" ".join(lower[i:i + 3]), 42) for i in range(n - 2)]
+        bits = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert simhash.text_fingerprint(" \n".join(words).encode(), 3) & (1 << 64) - 1 == bits
+
+
 def test_near_duplicate_groups_of_odd_texts(odd_documents):
     rows = simhash.near_duplicate_groups(odd_documents).collect()
     assert len(rows) == odd_documents.count()
