@@ -2,20 +2,26 @@
 
 The index is a table bucketed and sorted by digest. A new batch is reduced to
 one row per digest, compared with the index by a sort-merge anti-join that
-never moves the index, and what is new is appended.
+never moves the index, and what is new is appended. The number of buckets is
+chosen when the index is created and kept beside it.
 """
 
 from __future__ import annotations
 
-import zlib
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.session import cut_lineage, fresh_path
 from lakeworks.sources.tables import read_table
 
-INDEX_BUCKETS = 64
+#: A new index has a bucket for this many digests of its first batch, and at least ``MIN_BUCKETS``.
+DIGESTS_PER_BUCKET = 2_000_000
+MIN_BUCKETS = 64
 
 
 def text_digest(text: Column) -> Column:
@@ -23,30 +29,49 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
-def open_index(spark: SparkSession, path: str, buckets: int = INDEX_BUCKETS) -> str:
-    """Name of the catalogue table over the index in folder ``path``, which may be new."""
-    table = f"text_digests_{zlib.crc32(path.encode()):08x}"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (digest BINARY, keep_id BIGINT) USING parquet "
-              f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'")
-    return table
+def index_buckets(spark: SparkSession, path: str, wanted: int) -> int:
+    """Number of buckets of the index in folder ``path``; a new index gets the ``wanted`` number."""
+    layout = f"{path}/layout"
+    try:
+        return spark.read.parquet(layout).first()["buckets"]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    spark.range(1).select(F.lit(wanted).alias("buckets")).write.parquet(layout)
+    return wanted
 
 
-def index_batch(digests: DataFrame, path: str, buckets: int = INDEX_BUCKETS) -> DataFrame:
+@contextmanager
+def open_index(spark: SparkSession, path: str, buckets: int) -> Iterator[str]:
+    """Name of a catalogue table over the index in folder ``path``, which leaves the catalogue afterwards."""
+    table = f"text_digests_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE TABLE {table} (digest BINARY, keep_id BIGINT) USING parquet "
+              f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}/digests'")
+    try:
+        yield table
+    finally:
+        spark.sql(f"DROP TABLE {table}")  # the files of a table with a location stay
+
+
+def index_batch(digests: DataFrame, path: str, buckets: int | None = None) -> DataFrame:
     """Add a batch ``(doc_id, digest)`` to the index; return ``(digest, keep_id, group_size)``.
 
     Of equal texts in the batch the largest ``doc_id`` stays; a text that the index
     already holds keeps the document it came with, so running a batch again changes
-    nothing. ``group_size`` counts the batch's rows with that text.
+    nothing. ``group_size`` counts the batch's rows with that text. ``buckets`` is for
+    a new index that will grow far beyond its first batch.
     """
     spark = digests.sparkSession
-    table = open_index(spark, path, buckets)
-    groups = cut_lineage(digests.groupBy("digest")
-                         .agg(F.max("doc_id").alias("batch_id"), F.count("*").alias("group_size"))
-                         .repartition(buckets, "digest"))
-    new = groups.join(spark.table(table).hint("merge"), "digest", "left_anti")
-    (new.select("digest", F.col("batch_id").cast("long").alias("keep_id")).repartition(buckets, "digest")
-     .write.format("parquet").mode("append").bucketBy(buckets, "digest").sortBy("digest").saveAsTable(table))
-    return groups.join(spark.table(table).hint("merge"), "digest").select("digest", "keep_id", "group_size")
+    buckets = index_buckets(spark, path, buckets or max(MIN_BUCKETS, digests.count() // DIGESTS_PER_BUCKET))
+    with open_index(spark, path, buckets) as table:
+        groups = cut_lineage(digests.groupBy("digest")
+                             .agg(F.max("doc_id").alias("batch_id"), F.count("*").alias("group_size"))
+                             .repartition(buckets, "digest"))
+        new = groups.join(spark.table(table).hint("merge"), "digest", "left_anti")
+        (new.select("digest", F.col("batch_id").cast("long").alias("keep_id")).repartition(buckets, "digest")
+         .write.format("parquet").mode("append").bucketBy(buckets, "digest").sortBy("digest").saveAsTable(table))
+        return cut_lineage(groups.join(spark.table(table).hint("merge"), "digest")
+                           .select("digest", "keep_id", "group_size"))
 
 
 def duplicate_groups(docs: DataFrame, index_path: str) -> DataFrame:
@@ -56,7 +81,7 @@ def duplicate_groups(docs: DataFrame, index_path: str) -> DataFrame:
     one document and are all marked as kept. An empty table gives an empty result.
     """
     digests = cut_lineage(docs.select("doc_id", text_digest(F.col("text")).alias("digest")))
-    groups = cut_lineage(index_batch(digests, index_path))
+    groups = index_batch(digests, index_path)
     return (digests.join(groups, "digest")
             .select("doc_id", "digest", "keep_id", "group_size",
                     F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")))

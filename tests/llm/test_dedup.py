@@ -126,6 +126,17 @@ def test_later_batches_lose_to_the_index(spark, documents):
     assert groups == {10: (2, False), 11: (12, False), 12: (12, True)}
 
 
+def test_an_index_keeps_its_buckets_and_leaves_no_table(spark, documents):
+    path, before = fresh_path(spark, "digests"), len(spark.catalog.listTables())
+    digests = documents([f"text {i}" for i in range(50)]).select("doc_id", exact_dedup.text_digest(F.col("text")).alias("digest"))
+    assert exact_dedup.index_batch(digests, path, buckets=3).count() == 50
+    assert exact_dedup.index_buckets(spark, path, 64) == 3
+    again = exact_dedup.index_batch(digests.withColumn("doc_id", F.col("doc_id") + 100), path)
+    assert again.agg(F.max("keep_id")).first()[0] == 49
+    assert spark.read.parquet(f"{path}/digests").count() == 50
+    assert len(spark.catalog.listTables()) == before
+
+
 def test_identical_rows_leave_one(spark, documents):
     docs = documents(["a"]).union(documents(["a"]))
     assert exact_dedup.unique_texts(docs, fresh_path(spark, "digests")).count() == 1
