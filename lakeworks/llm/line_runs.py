@@ -61,7 +61,8 @@ def line_names(docs: DataFrame, min_lines: int = MIN_LINES, max_words: int = MAX
 
 
 def _repeated_only(positions: DataFrame) -> DataFrame:
-    names = positions.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
+    # names are written first: a join with an aggregate of its own other side could not split a very common name
+    names = cut_lineage(positions.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name"))
     return cut_lineage(positions.join(names, "name", "left_semi"))
 
 
@@ -84,7 +85,7 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, max_words: int =
         positions, known = longer, size
     # equal lines have equal word counts, so all copies of a run stay or go here together
     runs = reduce(DataFrame.unionByName, [x.where("size >= enough") for x in named])
-    first = runs.groupBy("name").agg(F.min(F.struct("doc", "at")).alias("first"))
+    first = cut_lineage(runs.groupBy("name").agg(F.min(F.struct("doc", "at")).alias("first")))
     shift = F.col("at") - F.col("source_at")
     later = (runs.join(first, "name").where(F.struct("doc", "at") > F.col("first"))
              .select("doc", "at", "size", F.col("first.doc").alias("source"), F.col("first.at").alias("source_at"))
