@@ -136,8 +136,8 @@ def groups_to_compare(fingerprints: DataFrame, max_bits: int) -> DataFrame:
 def close_links(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct fingerprints at most ``max_bits`` apart.
 
-    Every link is such a pair, but not every pair is listed: a group gives fewer
-    links than it has members.
+    Every link is such a pair, but not every pair is listed: each comparison of lists gives fewer
+    links than they have members.
     """
 
     @F.arrow_udf("array<struct<a: bigint, b: bigint>>")
