@@ -11,7 +11,7 @@ stratified splits, and blocked co-grouped distance search for neighbours.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -96,7 +96,26 @@ SELECT scan_id, y, x, value, label FROM (
 
 # --------------------------------------------------------------------------- pandas UDFs
 
-@F.pandas_udf(_DOUBLES)
+#: Rows that a kernel turns into arrays at a time. Images grow eightfold and more as lists of numbers.
+KERNEL_ROWS = 64
+
+
+def column_kernel(return_type: T.DataType | str):
+    """Make a UDF of a function on pandas columns that hands back its result a few rows at a time.
+
+    Spark fills a batch by the size of its input. The result of a whole batch would be many times as large.
+    """
+    def wrap(kernel: Callable[..., pd.Series]):
+        def run(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+            for batch in batches:
+                columns = batch if isinstance(batch, tuple) else (batch,)
+                for i in range(0, len(columns[0]), KERNEL_ROWS):
+                    yield kernel(*(c.iloc[i:i + KERNEL_ROWS] for c in columns))
+        return F.pandas_udf(run, return_type)
+    return wrap
+
+
+@column_kernel(_DOUBLES)
 def grey_udf(pixels: pd.Series, h: pd.Series, w: pd.Series, c: pd.Series) -> pd.Series:
     return pd.Series([px.to_grey(p, a, b, d).ravel() for p, a, b, d in zip(pixels, h, w, c)])
 
@@ -113,7 +132,7 @@ def gaussian_udf(grey: pd.Series, h: pd.Series, w: pd.Series) -> pd.Series:
                       for g, a, b in zip(grey, h, w)])
 
 
-@F.pandas_udf(_DOUBLES)
+@column_kernel(_DOUBLES)
 def box_udf(grey: pd.Series, h: pd.Series, w: pd.Series) -> pd.Series:
     return pd.Series([px.box_blur(np.asarray(g, dtype=float).reshape(a, b), 5).ravel()
                       for g, a, b in zip(grey, h, w)])

@@ -1,4 +1,6 @@
 import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from lakeworks.functions import pixels as px
@@ -219,3 +221,13 @@ def test_logit_metrics_and_report(spark):
     curves = {r.epoch: r for r in tl.learning_curves_frame(tl.logit_metrics_frame(logs)).collect()}
     assert curves[1].train_loss is None and curves[2].train_acc == 100.0
     assert F is not None
+
+
+@pytest.mark.parametrize("kernel, arguments", [
+    (images.box_udf, [np.zeros(36), 6, 6]),
+    (images.grey_udf, [bytes(36), 6, 6, 1])])
+def test_kernels_return_a_few_rows_at_a_time(kernel, arguments):
+    """A batch holds thousands of small images, whose results together would not fit in memory."""
+    columns = tuple(pd.Series([a] * 150) for a in arguments)
+    parts = [len(part) for part in kernel.func(iter([columns if len(columns) > 1 else columns[0]]))]
+    assert sum(parts) == 150 and max(parts) <= 64
