@@ -510,10 +510,8 @@ def random_projection(df: DataFrame, dims: int, out_dims: int = 256, seed: int =
     """Gaussian random projection (Johnson-Lindenstrauss) of a vector column, scaled to keep distances."""
     R = np.random.default_rng(seed).standard_normal((dims, out_dims)) / math.sqrt(out_dims)
 
-    @F.pandas_udf(_DOUBLES)
+    @column_kernel(_DOUBLES)
     def project(v: pd.Series) -> pd.Series:
-        if len(v) == 0:
-            return pd.Series([], dtype=object)
         return pd.Series(list(np.vstack(v.to_numpy()).astype(float) @ R))
 
     return df.withColumn("projected", project(F.col(vector)))
@@ -621,10 +619,8 @@ def nb_predictions(train: DataFrame, test: DataFrame, kind: str) -> DataFrame:
     score = nb_scorer(kind, labels, stats)
     names = np.array(labels, dtype=object)
 
-    @F.pandas_udf(T.StringType())
+    @column_kernel(T.StringType())
     def predict(v: pd.Series) -> pd.Series:
-        if len(v) == 0:
-            return pd.Series([], dtype=object)
         X = np.vstack(v.to_numpy()).astype(float)
         return pd.Series(names[np.argmax(score(X), axis=1)])
 
