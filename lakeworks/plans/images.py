@@ -424,34 +424,34 @@ def split_labelled(features: DataFrame) -> tuple[DataFrame, DataFrame]:
 NEIGHBOUR_SCHEMA = "query_id long, scan_id long, label string, d2 double"
 
 
-def knn_frame(train: DataFrame, test: DataFrame, k: int = 6, block_rows: int = 2048,
-              vector: str = "features") -> DataFrame:
+def knn_frame(train: DataFrame, test: DataFrame, k: int = 6, block_rows: int = 4096,
+              vector: str = "features", query_rows: int = 16384) -> DataFrame:
     """Exact k nearest training rows per test row.
 
-    Training rows are shuffled once, into blocks of about ``block_rows``, and stay there.
-    The test rows visit every block in batches. A block keeps only its k best for each
-    (distance, then smaller scan_id), which are merged per test row.
+    Training rows are dealt into blocks of about ``block_rows`` and test rows into parts of about
+    ``query_rows``. Each part meets each block in a task of its own, in batches. A task keeps only the
+    k best for each test row (distance, then smaller scan_id), which are merged per test row.
     """
-    n_blocks = max(1, math.ceil(train.count() / block_rows))
-    own = F.pmod(F.xxhash64("scan_id"), F.lit(n_blocks)).cast("int")
-    rows = train.select(own.alias("block"), F.lit(False).alias("is_query"), "scan_id", "label", F.col(vector).alias("v")) \
-        .unionByName(test.select(F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"),
-                                 F.lit(True).alias("is_query"), "scan_id", "label", F.col(vector).alias("v")))
+    n_blocks, n_parts = (max(1, math.ceil(df.count() / n)) for df, n in ((train, block_rows), (test, query_rows)))
+    own = lambda n: F.pmod(F.xxhash64("scan_id"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    rows = reduce(DataFrame.unionByName, (
+        df.select(block.alias("block"), part.alias("part"), F.lit(is_query).alias("is_query"), "scan_id", "label", F.col(vector).alias("v"))
+        for df, block, part, is_query in ((train, own(n_blocks), every(n_parts), False), (test, every(n_blocks), own(n_parts), True))))
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block, found = None, []
+        found = []
         for batch in batches:
-            for (number, is_query), part in batch.groupby(["block", "is_query"]):
-                if number != block:
-                    block, found = number, []
+            for is_query, rows in batch.groupby("is_query"):
                 if not is_query:
-                    found.append(part)
+                    found.append(rows)
                 elif found:
-                    found = [pd.concat(found)]
-                    yield nearest_rows(part.rename(columns={"scan_id": "query_id"}), found[0], k)
+                    found = [pd.concat(found)] if len(found) > 1 else found
+                    yield nearest_rows(rows.rename(columns={"scan_id": "query_id"}), found[0], k)
 
-    best = rows.repartition(n_blocks, "block").sortWithinPartitions("block", "is_query").mapInPandas(visit, NEIGHBOUR_SCHEMA)
-    return merge_nearest(best, k)
+    # by number instead of by hash, which would put several blocks into one task
+    placed = rows.repartitionById(n_blocks * n_parts, F.col("block") * n_parts + F.col("part"))
+    return merge_nearest(placed.sortWithinPartitions("is_query").mapInPandas(visit, NEIGHBOUR_SCHEMA), k)
 
 
 def nearest_rows(q: pd.DataFrame, t: pd.DataFrame, k: int) -> pd.DataFrame:

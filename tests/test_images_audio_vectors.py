@@ -232,3 +232,11 @@ def test_kernels_return_a_few_rows_at_a_time(kernel, arguments):
     columns = tuple(pd.Series([a] * 150) for a in arguments)
     parts = [len(part) for part in kernel.func(iter([columns if len(columns) > 1 else columns[0]]))]
     assert sum(parts) == 150 and max(parts) <= 64
+
+
+def test_query_parts_do_not_change_neighbours(spark):
+    train, _ = _vectors(spark, 50, 4, 3)
+    test, _ = _vectors(spark, 15, 4, 4)
+    one, many = ({r.query_id: [x.scan_id for x in r.nn] for r in images.knn_frame(train, test, 6, block_rows=20, query_rows=n).collect()}
+                 for n in (1000, 4))
+    assert len(one) == 15 and one == many
