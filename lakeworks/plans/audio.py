@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeworks.operators.io import write_parquet
+from lakeworks.plans.images import column_kernel
 from lakeworks.session import fresh_path
 from lakeworks.sources.tables import read_table
 
@@ -41,7 +42,7 @@ def db_spectrogram(samples: np.ndarray, length: int = CLIP_SAMPLES, n_fft: int =
     return np.maximum(np.where(np.isfinite(db), db, -np.inf), peak - top_db)
 
 
-@F.pandas_udf(T.ArrayType(T.ArrayType(T.DoubleType())))
+@column_kernel(T.ArrayType(T.ArrayType(T.DoubleType())))
 def spectrogram_udf(samples: pd.Series) -> pd.Series:
     return pd.Series([list(db_spectrogram(s)) for s in samples])
 
