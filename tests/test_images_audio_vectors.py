@@ -225,6 +225,7 @@ def test_logit_metrics_and_report(spark):
 
 @pytest.mark.parametrize("kernel, arguments", [
     (images.box_udf, [np.zeros(36), 6, 6]),
+    (images.gaussian_udf, [np.zeros(36), 6, 6]),
     (images.grey_udf, [bytes(36), 6, 6, 1]),
     (images.resized_grey_udf, [bytes(36), 6, 6, 1]),
     (audio.spectrogram_udf, [np.ones(400)])])
