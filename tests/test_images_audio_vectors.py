@@ -224,13 +224,10 @@ def test_logit_metrics_and_report(spark):
 
 
 @pytest.mark.parametrize("kernel, arguments", [
-    (images.box_udf, [np.zeros(36), 6, 6]),
-    (images.gaussian_udf, [np.zeros(36), 6, 6]),
-    (images.grey_udf, [bytes(36), 6, 6, 1]),
-    (images.resized_grey_udf, [bytes(36), 6, 6, 1]),
-    (images.block_means_udf, [bytes(36), 6, 6, 1]),
-    (images.slic_udf, [bytes(36), 6, 6, 1]),
-    (audio.spectrogram_udf, [np.ones(400)])])
+    (images.box_udf, [np.zeros(36), 6, 6]), (images.gaussian_udf, [np.zeros(36), 6, 6]),
+    (images.grey_udf, [bytes(36), 6, 6, 1]), (images.resized_grey_udf, [bytes(36), 6, 6, 1]),
+    (images.block_means_udf, [bytes(36), 6, 6, 1]), (images.slic_udf, [bytes(36), 6, 6, 1]),
+    (images.bytes_udf, [bytes(36)]), (audio.spectrogram_udf, [np.ones(400)])])
 def test_kernels_return_a_few_rows_at_a_time(kernel, arguments):
     """A batch holds thousands of small images, whose results together would not fit in memory."""
     columns = tuple(pd.Series([a] * 150) for a in arguments)
