@@ -110,3 +110,13 @@ def test_sample_is_smallest_md5(spark):
     want = sorted(ids, key=lambda i: hashlib.md5(str(i).encode()).hexdigest())[:5]
     assert got == want
     assert F is not None
+
+
+def test_tasks_grow_with_pairs_of_queries_and_images(spark, monkeypatch):
+    """An image meets all queries, so its pairs need room that the size of the index does not show."""
+    monkeypatch.setattr(im, "PAIRS_PER_TASK", 10)
+    bags = _bags(spark, [(i, f"4 1:1 2:1 3:1 {i}:1") for i in range(10, 50)])
+    queries = spark.createDataFrame([(q,) for q in (10, 20, 30, 40)], "image_id long")
+    found = im.pair_overlaps(im.postings_frame(bags), queries)
+    sizes = found.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 4 * 39 and len(sizes) > 8
