@@ -120,3 +120,11 @@ def test_tasks_grow_with_pairs_of_queries_and_images(spark, monkeypatch):
     found = im.pair_overlaps(im.postings_frame(bags), queries)
     sizes = found.groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in sizes) == 4 * 39 and len(sizes) > 8
+
+
+def test_tasks_grow_with_the_rows_of_the_index(spark, monkeypatch):
+    """Bags are short as text; the tasks that write them out as rows must not follow their bytes."""
+    monkeypatch.setattr(im, "BAG_CHARS_PER_TASK", 40, raising=False)
+    bags = _bags(spark, [(i, f"4 1:1 2:1 3:1 {i}:1") for i in range(10, 50)])
+    sizes = im.postings_frame(bags).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 4 * 40 and len(sizes) > 8
