@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeworks.operators.io import is_folder, path_exists
-from lakeworks.plans.air_quality import READING_KEY, classify_readings, index_frame, pick_winners
-from lakeworks.session import cut_lineage, fresh_path
+from lakeworks.operators.io import is_folder, path_exists, write_parquet
+from lakeworks.plans.air_quality import classify_readings, index_frame, pick_winners
+from lakeworks.session import fresh_path
 from lakeworks.sources.tables import SCHEMAS, read_table, table_path
 
 CLEAN_SCHEMA = T.StructType([SCHEMAS["readings"][c] for c in (
@@ -25,6 +25,8 @@ INDEX_SCHEMA = T.StructType([*(SCHEMAS["readings"][c] for c in ("measured_at", "
 
 #: How stored tables are divided.
 MONTH = T.StructField("month", T.StringType())
+#: The key of a reading, time first.
+BY_TIME = ["measured_at", "station_code", "parameter"]
 
 
 def stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -57,21 +59,25 @@ def merge_batch(batch: DataFrame, stations: DataFrame, out: str, quarantine: Col
     replaces what an earlier one left under the same value.
     """
     spark = batch.sparkSession
-    classified = cut_lineage(classify_readings(batch, stations))
+    # all that follows reads this copy, of which Parquet hands out only the columns that it needs
+    classified = write_parquet(classify_readings(batch, stations), fresh_path(spark, "classified"))
     named = F.to_date("loaded_at") if quarantine is None else quarantine
-    replace_parts(classified.where("reason is not null").withColumn("batch", named), f"{out}/quarantine", "batch")
+    # a day has few bad rows but a file of its own: all cores share the days, and a heavy day is split
+    bad = classified.where("reason is not null").withColumn("batch", named).repartitionByRange(
+        spark.sparkContext.defaultParallelism, "batch", "loaded_at", *BY_TIME)
+    replace_parts(bad, f"{out}/quarantine", "batch")
     month = F.date_format("measured_at", "yyyy-MM")
-    good = classified.where("reason is null").select(*CLEAN_SCHEMA.names, month.alias("month"))
-    months = [r.month for r in good.select("month").distinct().collect()]
+    good = classified.where("reason is null").select(*CLEAN_SCHEMA.names)
+    months = [r.month for r in good.select(F.trunc("measured_at", "month").alias("first")).distinct()
+              .select(F.date_format("first", "yyyy-MM").alias("month")).collect()]
+    touched = lambda path, schema: stored(spark, path, schema).where(F.col("month").isin(months)).select(*schema.names)
     # ranges of the key, time first, split a heavy month and give each task few months to write
-    rows = (stored(spark, f"{out}/clean", CLEAN_SCHEMA).where(F.col("month").isin(months))
-            .unionByName(good).drop("month").repartitionByRange(*READING_KEY))
-    # the result is kept apart before the months that it came from are replaced
-    merged = cut_lineage(pick_winners(rows)).withColumn("month", month)
-    replace_parts(merged.select(*CLEAN_SCHEMA.names, "month"), f"{out}/clean", "month")
+    rows = touched(f"{out}/clean", CLEAN_SCHEMA).unionByName(good).repartitionByRange(*BY_TIME)
+    # the months that this reads are replaced only once all new files are written
+    replace_parts(pick_winners(rows).select(*CLEAN_SCHEMA.names, month.alias("month")), f"{out}/clean", "month")
     if with_index:
-        replace_parts(index_frame(merged).withColumn("month", month).select(*INDEX_SCHEMA.names, "month"),
-                      f"{out}/index", "month")
+        index = index_frame(touched(f"{out}/clean", CLEAN_SCHEMA))
+        replace_parts(index.select(*INDEX_SCHEMA.names, month.alias("month")), f"{out}/index", "month")
 
 
 # --------------------------------------------------------------------------- arrival batches

@@ -102,3 +102,13 @@ def test_a_feed_of_bad_rows_gives_empty_tables(spark):
     assert spark.read.parquet(f"{out}/quarantine").count() == len(_feed())
     rs.merge_batch(bad, _stations(spark), out + "/merge")
     assert rs.clean_table(spark, out + "/merge").count() == 0
+
+
+def test_bad_rows_of_a_day_share_a_file(spark):
+    """A day of a batch that many tasks read must not get a file from each of them."""
+    t0, days = dt.datetime(2023, 3, 1), 20
+    bad = [(t0, "AAA", "Uno", "O3", "Ozono", "ppm", None, t0 + dt.timedelta(days=i % days, seconds=i)) for i in range(16 * days)]
+    out = tempfile.mkdtemp(prefix="days-")
+    rs.merge_batch(spark.createDataFrame(bad, SCHEMAS["readings"]).repartition(16), _stations(spark), out)
+    stored = spark.read.parquet(f"{out}/quarantine")
+    assert stored.count() == len(bad) and len(stored.inputFiles()) <= days + spark.sparkContext.defaultParallelism
