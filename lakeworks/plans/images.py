@@ -517,42 +517,47 @@ def random_projection(df: DataFrame, dims: int, out_dims: int = 256, seed: int =
     return df.withColumn("projected", project(F.col(vector)))
 
 
-def approx_knn_frame(train: DataFrame, test: DataFrame, k: int = 6, probes: int = 8, candidates: int = 10,
-                     max_cells: int = 4096) -> DataFrame:
+#: Rows of either side that meet in one group of a cell.
+CELL_ROWS = 2048
+
+
+def approx_knn_frame(train: DataFrame, test: DataFrame, k: int = 6, probes: int = 8, max_cells: int = 4096) -> DataFrame:
     """About the k nearest training rows per test row, found through an index of coarse cells.
 
     Cells are centred on about sqrt(n) training rows, at most ``max_cells``, picked by
-    hash. A test row is compared with the rows of its ``probes`` nearest cells in a
-    random projection, and the best ``candidates`` x k are ranked by full distance.
+    hash. A test row goes to its ``probes`` nearest cells in a random projection and is
+    compared there with all training rows by full distance, so features travel once for
+    each cell and not for each pair. Large cells are divided into groups.
     """
     spark, n_cells = train.sparkSession, min(max_cells, max(1, math.isqrt(train.count())))
-    near, far = (cut_lineage(random_projection(df, SIDE * SIDE)) for df in (train, test))
-    centres = [r[0] for r in near.orderBy(F.xxhash64("scan_id"), "scan_id").limit(n_cells).select("projected").collect()]
+    picked = train.select("scan_id").orderBy(F.xxhash64("scan_id"), "scan_id").limit(n_cells)
+    centres = [r[0] for r in random_projection(train.join(F.broadcast(picked), "scan_id", "left_semi"), SIDE * SIDE)
+               .select("projected").collect()]
     if not centres:
         return spark.createDataFrame([], "query_id long, nn array<struct<d2: double, scan_id: long, label: string>>")
     shared = spark.sparkContext.broadcast(np.array(centres))
 
-    def cells(n: int):
-        @F.pandas_udf("array<long>")
+    def in_cells(df: DataFrame, n: int) -> DataFrame:
+        @column_kernel("array<long>")
         def nearest_cells(v: pd.Series) -> pd.Series:
             X, C = np.vstack(v.to_numpy()), shared.value
             d2 = (C ** 2).sum(axis=1) - 2 * X @ C.T
             return pd.Series(list(np.argsort(d2, axis=1, kind="stable")[:, :n]))
-        return F.explode(nearest_cells("projected"))
-
-    tr = near.select("scan_id", "label", F.col("projected").alias("v"), F.lit(0).alias("qb"), cells(1).alias("tb"))
-    te = far.select(F.col("scan_id").alias("query_id"), F.col("projected").alias("v"), F.lit(0).alias("qb"),
-                    cells(probes).alias("tb"))
-    found = nearest_in_groups(te, tr, candidates * k).select("query_id", F.explode("nn.scan_id").alias("scan_id"))
-    pairs = (found.join(train.select("scan_id", "label", F.col("features").alias("a")), "scan_id")
-             .join(test.select(F.col("scan_id").alias("query_id"), F.col("features").alias("b")), "query_id"))
-
-    @F.pandas_udf("double")
-    def distance(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([float(((np.asarray(x, float) - np.asarray(y, float)) ** 2).sum()) for x, y in zip(a, b)])
-
-    ranked = pairs.select("query_id", F.struct(distance("a", "b").alias("d2"), "scan_id", "label").alias("n"))
-    return ranked.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list("n")), 1, k).alias("nn"))
+        placed = random_projection(df, SIDE * SIDE).withColumn("cells", nearest_cells("projected"))
+        return placed.select("scan_id", "label", F.col("features").alias("v"), F.explode("cells").alias("cell"))
+
+    tr, te = in_cells(train, 1), in_cells(test, probes)
+    parts = lambda df, name: df.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / CELL_ROWS).cast("int").alias(name))
+    # one row for each cell
+    sizes = F.broadcast(cut_lineage(parts(tr, "blocks").join(parts(te, "shares"), "cell")))
+    own = lambda n: F.pmod(F.xxhash64("scan_id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    group = F.struct("cell", "block").alias("tb")
+    tr = tr.join(sizes, "cell").withColumn("block", own("blocks")).select(
+        "scan_id", "label", "v", every("shares").alias("qb"), group)
+    te = te.join(sizes, "cell").withColumn("block", every("blocks")).select(
+        F.col("scan_id").alias("query_id"), "v", own("shares").alias("qb"), group)
+    return nearest_in_groups(te, tr, k)
 
 
 def approx_knn_classify(spark: SparkSession, root: str, k: int = 6) -> DataFrame:

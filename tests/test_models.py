@@ -46,6 +46,17 @@ def test_approximate_neighbours_agree_with_exact_ones(spark, data_root):
     assert right("predicted") >= right("exact") - 0.02
 
 
+def test_neighbours_are_exact_when_all_cells_are_searched(spark, monkeypatch):
+    """Every row of a searched cell is ranked by its full distance, also where large cells are divided."""
+    monkeypatch.setattr(images, "CELL_ROWS", 7, raising=False)
+    made_up = np.random.default_rng(3).random((300, images.SIDE ** 2))
+    rows = spark.createDataFrame([(i, "ab"[i % 2], v.tolist()) for i, v in enumerate(made_up)],
+                                 "scan_id long, label string, features array<double>")
+    train, test = rows.where("scan_id >= 20"), rows.where("scan_id < 20")
+    near = lambda found: {r.query_id: [n.scan_id for n in r.nn] for r in found.collect()}
+    assert near(images.approx_knn_frame(train, test, probes=17)) == near(images.knn_frame(train, test))
+
+
 def test_every_model_scores_every_held_out_image(spark, small):
     rows = images.batch_predict(spark, small).collect()
     models, scans = {r.model for r in rows}, {r.scan_id for r in rows}
