@@ -96,12 +96,26 @@ SELECT scan_id, y, x, value, label FROM (
 
 # --------------------------------------------------------------------------- pandas UDFs
 
-#: Rows that a kernel turns into arrays at a time. Images grow eightfold and more as lists of numbers.
+#: Rows, and values in them, that a kernel turns into arrays at a time. Images grow eightfold and more as lists of numbers.
 KERNEL_ROWS = 64
+KERNEL_VALUES = 1 << 20
+
+
+def few_rows(column: pd.Series) -> Iterator[slice]:
+    """Cut a column of images or vectors at ``KERNEL_ROWS`` rows or ``KERNEL_VALUES`` values; a larger row stands alone."""
+    start = held = 0
+    for i, values in enumerate(column):
+        size = 0 if values is None else len(values)
+        if i > start and (i - start == KERNEL_ROWS or held + size > KERNEL_VALUES):
+            yield slice(start, i)
+            start, held = i, 0
+        held += size
+    if len(column):
+        yield slice(start, len(column))
 
 
 def column_kernel(return_type: T.DataType | str):
-    """Make a UDF of a function on pandas columns that hands back its result a few rows at a time.
+    """Make a UDF of a function on pandas columns, images or vectors first, that hands back its result a few rows at a time.
 
     Spark fills a batch by the size of its input. The result of a whole batch would be many times as large.
     """
@@ -109,8 +123,8 @@ def column_kernel(return_type: T.DataType | str):
         def run(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
             for batch in batches:
                 columns = batch if isinstance(batch, tuple) else (batch,)
-                for i in range(0, len(columns[0]), KERNEL_ROWS):
-                    yield kernel(*(c.iloc[i:i + KERNEL_ROWS] for c in columns))
+                for rows in few_rows(columns[0]):
+                    yield kernel(*(c.iloc[rows] for c in columns))
         return F.pandas_udf(run, return_type)
     return wrap
 

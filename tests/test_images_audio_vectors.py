@@ -50,6 +50,15 @@ def test_image_validation_and_labels(spark):
     assert masks == {1: [0, 1, 0, 0], 2: [0, 0, 1, 0], 3: [0, 0, 0, 1]}
 
 
+def test_large_images_leave_the_grey_conversion_one_at_a_time():
+    side = 1024
+    pixels = [bytes([v]) * (side * side) for v in (0, 51, 255)] + [bytes([102])] * 70
+    sides = pd.Series([side] * 3 + [1] * 70)
+    parts = list(images.grey_udf.func(iter([(pd.Series(pixels), sides, sides, pd.Series([1] * 73))])))
+    assert [len(p) for p in parts] == [1, 1, 1, 64, 6]
+    assert [float(g.mean()) for p in parts for g in p] == pytest.approx([0, 0.2, 1] + [0.4] * 70)
+
+
 def _vectors(spark, n, d, seed, labels=("a", "b", "c")):
     rng = np.random.default_rng(seed)
     rows = []
