@@ -108,6 +108,25 @@ def test_gaussian_nb_matches_numpy(spark):
         assert got[sid] == labels[int(np.argmax(scores))]
 
 
+@pytest.mark.parametrize("kind", ["gaussian"])
+def test_naive_bayes_scores_a_few_images_at_a_time(spark, monkeypatch, kind):
+    rows, _ = _vectors(spark, 300, 4, 12)
+    scorer = images.nb_scorer
+
+    def watched(*fitted):
+        score = scorer(*fitted)
+
+        def few(X):
+            if len(X) > 64:
+                raise ValueError(f"{len(X)} images at once")
+            return score(X)
+        return few
+
+    monkeypatch.setattr(images, "nb_scorer", watched)
+    found = images.nb_predictions(rows, rows.coalesce(1), kind).collect()
+    assert len(found) == 300 and all(r.predicted for r in found)
+
+
 def test_multinomial_and_bernoulli_nb_match_numpy(spark):
     train, tr_rows = _vectors(spark, 45, 4, 7)
     test, te_rows = _vectors(spark, 12, 4, 8)
