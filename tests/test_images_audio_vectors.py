@@ -108,7 +108,7 @@ def test_gaussian_nb_matches_numpy(spark):
         assert got[sid] == labels[int(np.argmax(scores))]
 
 
-@pytest.mark.parametrize("kind", ["gaussian"])
+@pytest.mark.parametrize("kind", ["gaussian", "bernoulli"])
 def test_naive_bayes_scores_a_few_images_at_a_time(spark, monkeypatch, kind):
     rows, _ = _vectors(spark, 300, 4, 12)
     scorer = images.nb_scorer
