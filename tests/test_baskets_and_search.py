@@ -128,3 +128,35 @@ def test_tasks_grow_with_the_rows_of_the_index(spark, monkeypatch):
     bags = _bags(spark, [(i, f"4 1:1 2:1 3:1 {i}:1") for i in range(10, 50)])
     sizes = im.postings_frame(bags).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in sizes) == 4 * 40 and len(sizes) > 8
+
+
+def _positional(a, b):
+    """Both scores of two id lists, the shorter one filled with zeros."""
+    n = max(len(a), len(b))
+    pairs = list(zip(a + [0] * (n - len(a)), b + [0] * (n - len(b))))
+    norms = (sum(x * x for x in a) * sum(y * y for y in b)) ** 0.5
+    most = sum(max(p) for p in pairs)
+    return (sum(x * y for x, y in pairs) / norms if norms else None, sum(min(p) for p in pairs) / most if most else None)
+
+
+def test_positional_similarity_of_a_table_with_odd_bags(spark, tmp_path):
+    """Copies of a bag count once; empty, missing and malformed bags pair with nothing by themselves."""
+    ids = {i: [1 + (i * k) % 7 for k in range(1, 2 + i % 6)] for i in range(1, 25)}
+    lines = [(i, f"{len(v)} " + " ".join(f"{f}:2" for f in v)) for i, v in ids.items()]
+    odd = [(90, "0"), (91, ""), (92, None), (93, "3 x:1 5 :2"), (94, "4 1:1 junk 2:1 3:1")]
+    rows = [(i, f"img_{i}.jpg", line) for i, line in lines + lines[:9] + [lines[4]] * 30 + odd]
+    spark.createDataFrame(rows, "image_id long, image_name string, bag string").write.parquet(f"{tmp_path}/feature_bags.parquet")
+    ids[94] = [1, 2, 3]
+    want = {(q, i): _positional(ids[q], ids[i]) for q in ids for i in ids if q != i and len({*ids[q]} & {*ids[i]}) >= 3}
+    found = im.positional_similarity(spark, str(tmp_path)).collect()
+    assert len(found) == len(want) > 100
+    for r in found:
+        assert all(abs(x - y) < 1e-9 for x, y in zip((r.cosine, r.minmax), want[r.query_id, r.image_id], strict=True))
+
+
+def test_pairs_form_where_the_bags_lie(spark, tmp_path):
+    """Bags are shuffled as text, to find copies and to deal them; their many index rows and pairs never are."""
+    _bags(spark, [(i, f"4 1:1 2:1 3:1 {i}:1") for i in range(10, 50)]).write.parquet(f"{tmp_path}/feature_bags.parquet")
+    for job, readers in ((im.overlap_candidates, 1), (im.positional_similarity, 2)):
+        plan = job(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 2 * readers
