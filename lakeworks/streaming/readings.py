readings_incremental_merge: open only the files that hold a year

Symptom: Loading a feed of 3.7 million rows read 56.8 million.
Evidence: Each of the seven yearly batches scanned the whole feed, since Parquet statistics on a time without zone skip nothing in Spark. Every further year of data would add another full scan.
Fix: The pass that lists the years also notes which files hold each of them, and a batch reads only those.
Effect: at 1 GB of input CPU 1103 -> 1080 s, shuffle 1.15 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 3.28 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3981 -> 3964 s, shuffle 6.85 -> 6.85 GB, spill 0.00 -> 0.00 GB, read 35.46 -> 20.73 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 638 -> 671 MB; with hot keys, at 1 GB of input CPU 1174 -> 1021 s, shuffle 1.15 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 3.28 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -91,9 +91,12 @@ def readings_incremental_merge(spark: SparkSession, root: str, out: str | None =
     """
     out = out or fresh_path(spark, "readings_incremental_merge")
     readings, stations = read_table(spark, root, "readings"), read_table(spark, root, "stations")
-    years = readings.select(F.year("loaded_at").alias("year")).distinct().orderBy("year").collect()
-    for (year,) in years:
-        merge_batch(readings.where(F.year("loaded_at").eqNullSafe(F.lit(year))), stations, out)
+    # files arrive in the course of time, so a year lies in few of them; the others are not opened for it
+    file = F.col("_metadata.file_path")
+    years = readings.select(F.year("loaded_at").alias("year"), file.alias("file")).groupBy("year") \
+        .agg(F.collect_set("file").alias("files")).orderBy("year").collect()
+    for year, files in years:
+        merge_batch(readings.where(file.isin(files) & F.year("loaded_at").eqNullSafe(F.lit(year))), stations, out)
     return clean_table(spark, out)
 
 

@@ -112,3 +112,23 @@ def test_bad_rows_of_a_day_share_a_file(spark):
     rs.merge_batch(spark.createDataFrame(bad, SCHEMAS["readings"]).repartition(16), _stations(spark), out)
     stored = spark.read.parquet(f"{out}/quarantine")
     assert stored.count() == len(bad) and len(stored.inputFiles()) <= days + spark.sparkContext.defaultParallelism
+
+
+def test_a_year_of_arrivals_opens_only_its_files(spark, monkeypatch, tmp_path):
+    """A feed in many files must not be read in full for each of its years."""
+    row = lambda year, value: (dt.datetime(2019, 1, 1), "AAA", "Uno", "O3", "Ozono", "ppm", value, year and dt.datetime(year, 5, 1))
+    for years in ((2019,), (2020,), (2020, 2021), (2021, None)):
+        rows = [row(year, float(i)) for i, year in enumerate(years)]
+        spark.createDataFrame(rows, SCHEMAS["readings"]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/readings.parquet")
+    _stations(spark).write.parquet(f"{tmp_path}/stations.parquet")
+    seen = []
+
+    def note(batch, *_):
+        rows, scan = batch.collect(), batch._jdf.queryExecution().executedPlan()
+        while scan.children().size():
+            scan = scan.children().apply(0)
+        seen.append((rows[0].loaded_at and rows[0].loaded_at.year, len(rows), scan.metrics().get("numFiles").get().value()))
+
+    monkeypatch.setattr(rs, "merge_batch", note)
+    rs.readings_incremental_merge(spark, str(tmp_path))
+    assert seen == [(None, 1, 1), (2019, 1, 1), (2020, 2, 2), (2021, 2, 2)]
