@@ -160,3 +160,29 @@ def test_pairs_form_where_the_bags_lie(spark, tmp_path):
     for job, readers in ((im.overlap_candidates, 1), (im.positional_similarity, 2)):
         plan = job(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange hashpartitioning") == 2 * readers
+
+
+def test_only_words_of_queries_are_shuffled_for_pairs(spark):
+    """Most words of a large index are in no query; their rows stay where they are."""
+    rows = [(word, i, 1) for i in range(10, 50) for word in (1, 2, 3, i)]
+    postings = spark.createDataFrame(rows, "feature_id long, image_id long, freq long")
+    found = im.pair_overlaps(postings, spark.createDataFrame([(10,), (20,)], "image_id long"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan[plan.index("REPARTITION_BY_NUM"):]
+    assert {(r.query_id, r.image_id): r.shared for r in found.collect()} == {
+        (q, i): 3 for q in (10, 20) for i in range(10, 50) if i != q}
+
+
+def test_search_of_a_table_with_odd_bags(spark, tmp_path):
+    """Copies count once, ties go to the smaller id, and empty or missing bags match nothing."""
+    words = {i: {1 + (i * k) % 11 for k in range(1, 3 + i % 7)} for i in range(1, 25)}
+    rows = [(i, f"img_{i}.jpg", f"{len(v)} " + " ".join(f"{f}:1" for f in v)) for i, v in words.items()]
+    rows += rows[:9] + [rows[4]] * 30 + [(90, "img_90.jpg", "0"), (91, "img_91.jpg", None), (92, None, "2 x:1 5")]
+    spark.createDataFrame(rows, "image_id long, image_name string, bag string").write.parquet(f"{tmp_path}/feature_bags.parquet")
+    want = {}
+    for q, a in words.items():
+        near = [(-len(a & b) / len(a | b), i) for i, b in words.items() if i != q and len(a & b) >= 3]
+        if near:
+            want[q] = (min(near)[1], f"img_{min(near)[1]}.jpg")
+    found = im.similarity_search(spark, str(tmp_path), f"{tmp_path}/out").where("metric = 'jaccard'").collect()
+    assert {r.query_id: (r.image_id, r.image_name) for r in found} == want and len(found) == len(want) > 10
